@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.joins import Lookup
 from reelkin.operators.ratings import PAIR
-from reelkin.workspace import checkpoint, checkpoint_measured
+from reelkin.workspace import checkpoint
 
 _BIAS_ROW_BYTES = 24
 
@@ -20,24 +20,21 @@ def fit_biases(usable: DataFrame, sweeps: int = 10, shrinkage: float = 10.0) ->
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
-    pairs, seen = checkpoint_measured(
-        usable.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
-        mean=F.try_divide(F.sum("total"), F.sum("n")),
-        **{key: F.approx_count_distinct(key) for key in PAIR},
-    )
+    ratings = usable.select(*PAIR, "rating")
+    id_counts = [F.approx_count_distinct(key).alias(key) for key in PAIR]
+    seen = ratings.agg(F.avg("rating").alias("mean"), *id_counts).first()
     mean = F.lit(seen["mean"]).cast("double")
-    lookups = {key: Lookup(pairs, key) for key in PAIR}
+    lookups = {key: Lookup(ratings, key) for key in PAIR}
+    rating_count = F.count("*").alias("rating_count")
+    residual = F.col("rating") - mean - F.col("bias")
+    bias = (F.sum(residual) / (F.count("*") + shrinkage)).alias("bias")
 
     def refit(key: str, other_key: str, other_biases: DataFrame | None) -> DataFrame:
         if other_biases is None:
-            rows = pairs.withColumn("bias", F.lit(0.0))
+            rows = ratings.withColumn("bias", F.lit(0.0))
         else:
-            size = seen[other_key] * _BIAS_ROW_BYTES
-            rows = lookups[other_key].join(other_biases.select(other_key, "bias"), size=size)
-        residual = F.sum(F.col("total") - F.col("n") * (mean + F.col("bias")))
-        return rows.groupBy(key).agg(
-            F.sum("n").alias("rating_count"), (residual / (F.sum("n") + shrinkage)).alias("bias")
-        )
+            rows = lookups[other_key].join(other_biases, size=seen[other_key] * _BIAS_ROW_BYTES)
+        return rows.groupBy(key).agg(rating_count, bias)
 
     users = None
     for _ in range(sweeps):

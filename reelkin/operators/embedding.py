@@ -7,14 +7,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import all_finite, is_nonzero
 from reelkin.operators.arrays import (
     chunks,
     list_lengths,
+    narrowed_norms,
     positions_in,
+    row_dots,
     run_starts,
     to_matrix,
     to_vectors,
@@ -39,6 +41,25 @@ def usable_vectors(rows: DataFrame, width: int = VECTOR_WIDTH, strict: bool = Fa
     return rows.where(F.when(fits, all_finite("features") & is_nonzero("features")))
 
 
+def pair_measures(x: Column | str, y: Column | str) -> Column:
+    """A struct of the ``dot`` product of two vectors, their ``norm`` and ``neighbor_norm``.
+
+    For hundreds of values, Arrow batches are several times faster than Spark's array lambdas.
+    The struct is null where either vector is.
+    """
+
+    def measure(left: pa.Array, right: pa.Array) -> pa.Array:
+        present = np.asarray(pc.and_(left.is_valid(), right.is_valid()))
+        values = np.zeros((3, len(present)))
+        if present.any():
+            a, b = to_matrix(left.filter(present)), to_matrix(right.filter(present))
+            values[:, present] = row_dots(a, b), narrowed_norms(a), narrowed_norms(b)
+        names = ["dot", "norm", "neighbor_norm"]
+        return pa.StructArray.from_arrays(list(values), names, mask=pa.array(~present))
+
+    return F.arrow_udf(measure, "dot double, norm double, neighbor_norm double")(x, y)
+
+
 def sum_vectors(rows: DataFrame, key: str) -> DataFrame:
     """Add up ``features`` per non-null ``key``, in doubles.
 
@@ -91,9 +112,9 @@ class TagEmbedder:
             fields = {"known_count": known, "features": to_vectors(means)}
             return pa.record_batch(fields).to_struct_array()
 
-        mean = F.arrow_udf(mean_of, "known_count int, features array<double>")
         # Declared so, or a filter on the result would be pushed down as a second call.
-        embedded = videos.withColumn("_mean", mean.asNondeterministic()("tags"))
+        mean = F.arrow_udf(mean_of, "known_count int, features array<double>").asNondeterministic()
+        embedded = videos.withColumn("_mean", mean(F.coalesce("tags", F.array())))
         return embedded.select("*", "_mean.*").drop("_mean")
 
     def _by_join(self, videos: DataFrame) -> DataFrame:

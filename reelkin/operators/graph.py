@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import broadcast_if_small, lookup
 from reelkin.operators.links import as_unordered, mirror_pairs
 from reelkin.workspace import checkpoint, checkpoint_counted, checkpoint_measured, scratch_table
 
@@ -53,20 +53,20 @@ def pagerank(
     A node without links shares its value among all nodes. That share and the random jumps are
     the same for everyone, so they are carried as one number instead of as rows.
     """
-    targets = links.groupBy("id").agg(F.collect_list("neighbor_id").alias("targets"))
-    graph, size = checkpoint_counted(nodes.select("id").join(targets, "id", "left"))
-    values = graph.withColumn("pagerank", F.lit(1 / max(size, 1)))
-    for _ in range(steps if size else 0):
-        share = damping * F.col("pagerank") / F.size("targets")
-        sent = values.select(F.explode("targets").alias("id"), share.alias("share"))
+    graph = _Adjacency(nodes, links)
+    values = graph.rows.select("id", F.lit(1 / max(graph.count, 1)).alias("pagerank"))
+    # Each node also sends nothing to itself, so that nodes without incoming links stay listed.
+    recipients = F.posexplode(F.array_prepend("targets", F.col("id"))).alias("place", "recipient")
+    share = F.when(F.col("place") > 0, damping * F.col("pagerank") / F.col("degree")).otherwise(0)
+    for _ in range(steps if graph.count else 0):
+        senders = graph.of(values, graph.count)
+        sent = senders.select("pagerank", F.size("targets").alias("degree"), recipients)
         received, seen = checkpoint_measured(
-            sent.groupBy("id").agg(F.sum("share").alias("received")), total=F.sum("received")
+            sent.groupBy("recipient").agg(F.sum(share).alias("received")), total=F.sum("received")
         )
-        for_everyone = (1 - (seen["total"] or 0)) / size
-        values = graph.join(received, "id", "left").withColumn(
-            "pagerank", F.coalesce("received", F.lit(0.0)) + for_everyone
-        )
-    return values.select("id", "pagerank")
+        value = F.col("received") + (1 - seen["total"]) / graph.count
+        values = received.select(F.col("recipient").alias("id"), value.alias("pagerank"))
+    return values
 
 
 def hops_from(starts: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -74,21 +74,46 @@ def hops_from(starts: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFram
 
     The search goes breadth first until it finds nothing new. Unreached nodes get nulls.
     """
-    links = scratch_table(links)
-    frontier = checkpoint(starts.selectExpr("id", "0 AS hops", "id AS start_id"))
-    reached = frontier
+    graph = _Adjacency(nodes, links)
+    frontier, found = checkpoint_counted(starts.selectExpr("id", "0 AS hops", "id AS start_id"))
+    reached, reached_count = frontier, found
     for step in count(1):
-        arrivals = links.join(frontier, "id").groupBy(F.col("neighbor_id").alias("id"))
-        nearest = arrivals.agg(F.lit(step).alias("hops"), F.min("start_id").alias("start_id"))
-        frontier, found = checkpoint_counted(nearest.join(reached, "id", "left_anti"))
+        arrivals = graph.of(frontier, found).withColumn("id", F.explode("targets"))
+        nearest = arrivals.groupBy("id").agg(
+            (F.min("hops") + 1).alias("hops"), F.min("start_id").alias("start_id")
+        )
+        known = broadcast_if_small(reached, graph.bytes_for(reached_count))
+        frontier, found = checkpoint_counted(nearest.join(known, "id", "left_anti"))
         if not found:
             break
-        reached = reached.unionByName(frontier)
+        reached, reached_count = reached.unionByName(frontier), reached_count + found
         if step % _FRONTIERS_PER_TABLE == 0:
             reached = scratch_table(reached.hint("rebalance"))
     return nodes.select("id").join(reached, "id", "left")
 
 
+class _Adjacency:
+    """Every node with the array of its ``targets``, which is no longer than its neighbor list."""
+
+    def __init__(self, nodes: DataFrame, links: DataFrame) -> None:
+        ends = links.unionByName(nodes.select("id"), allowMissingColumns=True)
+        self.rows, seen = checkpoint_measured(
+            ends.groupBy("id").agg(F.collect_list("neighbor_id").alias("targets")),
+            count=F.count("*"),
+            longest_id=F.max(F.octet_length("id")),
+        )
+        self.count: int = seen["count"]
+        self._row_bytes = 2 * (seen["longest_id"] or 0) + 32
+
+    def bytes_for(self, nodes: int) -> int:
+        """An upper bound on the size of a state table with that many nodes."""
+        return nodes * self._row_bytes
+
+    def of(self, state: DataFrame, nodes: int) -> DataFrame:
+        """Add the ``targets`` to a state table with that many nodes."""
+        return self.rows.join(broadcast_if_small(state, self.bytes_for(nodes)), "id")
+
+
 def _lowest_hashed_neighbor(pairs: DataFrame, seed: int) -> DataFrame:
     """``(id, leader)`` for every paired node. A node may be its own leader."""
     own, other = (F.xxhash64(F.lit(seed), name) for name in ("id", "neighbor_id"))

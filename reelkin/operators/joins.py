@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.slots import hash_slot
 from reelkin.workspace import checkpoint, estimated_bytes
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 UNSALTED_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000_000
 # Bounds the broadcast of hot keys. Keys beyond it are joined unsalted, and each of them
@@ -18,18 +18,25 @@ ROWS_PER_SALT = 1_000_000
 MAX_SALTED_KEYS = 100_000
 
 
+def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
+    """Mark a table of a measured ``size`` in bytes for broadcast, if it is small enough."""
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 class Lookup:
     """Joins ``facts`` to tables that hold one row per ``key``.
 
     A table is broadcast only if its size allows it. Otherwise the hot keys of large facts are
     counted, once for all joins, and their rows are salted while their table rows are repeated.
     Set ``costly`` for facts that should be checkpointed rather than computed again for that count.
+    An inner join may also meet about ``fan_out`` rows per key, and is then salted more finely.
     """
 
-    def __init__(self, facts: DataFrame, key: str, costly: bool = False) -> None:
+    def __init__(self, facts: DataFrame, key: str, costly: bool = False, fan_out: int = 1) -> None:
         self._facts = facts
         self._key = key
         self._costly = costly
+        self._fan_out = fan_out
 
     def join(self, table: DataFrame, how: str = "inner", size: int | None = None) -> DataFrame:
         """Run an ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with ``table``.
@@ -38,7 +45,7 @@ class Lookup:
         """
         if (estimated_bytes(table) if size is None else size) <= BROADCAST_BYTES:
             return self._facts.join(F.broadcast(table), self._key, how)
-        if estimated_bytes(self._facts) <= UNSALTED_BYTES:
+        if estimated_bytes(self._facts) * self._fan_out <= UNSALTED_BYTES:
             return self._facts.join(table, self._key, how)
         salted_facts, hot_keys = self._salted
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
@@ -50,7 +57,7 @@ class Lookup:
         facts = checkpoint(self._facts) if self._costly else self._facts
         hot_keys = checkpoint(
             facts.groupBy(F.col(self._key).alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+            .agg(F.ceil(F.count("*") * self._fan_out / ROWS_PER_SALT).alias("_salts"))
             .where("_salts > 1")
             .orderBy(F.desc("_salts"), "_hot_key")
             .limit(MAX_SALTED_KEYS)

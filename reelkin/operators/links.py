@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.entries import entry_score, entry_target
-from reelkin.functions.vectors import dot, l2_norm, round_score
+from reelkin.functions.vectors import round_score
+from reelkin.operators.embedding import pair_measures
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import with_rank
 from reelkin.operators.tags import tag_set
@@ -80,12 +81,11 @@ def explain(documents: DataFrame) -> DataFrame:
 
 def rescore(documents: DataFrame, vectors: DataFrame) -> DataFrame:
     """Score and rank the stored links under ``vectors``, dropping those without both ends."""
-    measured = vectors.select("id", "features", l2_norm("features").alias("norm"))
-    neighbors = measured.toDF("neighbor_id", "neighbor_features", "neighbor_norm")
-    pairs = lookup(on_all_cores(links(documents), "id"), neighbors, "neighbor_id")
-    products = pairs.join(measured, "id").withColumn("dot", dot("features", "neighbor_features"))
-    score = round_score(F.expr("dot / (norm * neighbor_norm)")).alias("score")
-    scored = products.select("id", "neighbor_id", "dot", "norm", "neighbor_norm", score)
+    neighbors = vectors.selectExpr("id AS neighbor_id", "features AS theirs")
+    pairs = lookup(links(documents), neighbors, "neighbor_id").join(vectors, "id")
+    measured = pairs.select("id", "neighbor_id", pair_measures("features", "theirs").alias("pair"))
+    score = round_score(F.expr("pair.dot / (pair.norm * pair.neighbor_norm)")).alias("score")
+    scored = measured.select("id", "neighbor_id", "pair.*", score)
     return with_rank(scored, ["id"], [F.desc("score"), "neighbor_id"])
 
 
@@ -122,7 +122,7 @@ def _targets() -> Column:
 
 def _mentions(documents: DataFrame, *carried: str) -> DataFrame:
     """Each document's distinct targets other than itself, with the first place they hold."""
-    listed = documents.select("id", *carried, _targets().alias("targets"))
+    listed = on_all_cores(documents, "id").select("id", *carried, _targets().alias("targets"))
     others = F.array_except("targets", F.array("id", F.lit(None)))
     rank = F.array_position("targets", F.col("neighbor_id")).cast("int")
     mentioned = listed.withColumn("neighbor_id", F.explode(others))

@@ -48,7 +48,7 @@ def changed_lists(stored: DataFrame, old: VectorSet, new: VectorSet, k: int) ->
     ``stored`` holds the lists among the old vectors, so pairs of those are not scored again.
     """
     offered = top_matches(old, new, k).join(stored.toDF("id", "earlier"), "id", "left")
-    merged = best_matches(F.concat(F.coalesce("earlier", F.array()), "matches"), k)
+    merged = best_matches(F.array_union(F.coalesce("earlier", F.array()), "matches"), k)
     changed = offered.withColumn("matches", merged).where("NOT matches <=> earlier")
     fresh = top_matches(new, old.union(new), k, exclude_self=True)
     return changed.drop("earlier").unionByName(fresh)

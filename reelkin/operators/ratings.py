@@ -62,7 +62,11 @@ def by_side(ratings: DataFrame) -> DataFrame:
 
 def counts_by_side(ratings: DataFrame, name: str = "rating_count") -> DataFrame:
     """Count the rows of every user and every movie."""
-    return by_side(ratings).groupBy("side", "id").agg(F.count("*").alias(name))
+    users, movies = (
+        ratings.groupBy(F.col(f"{side}_id").alias("id")).count().select(F.lit(side), "*")
+        for side in ("user", "movie")
+    )
+    return users.union(movies).toDF("side", "id", name)
 
 
 def newer_documents(current: DataFrame | None, documents: DataFrame) -> DataFrame:

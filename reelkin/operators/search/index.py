@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +26,13 @@ from reelkin.operators.search.vector_set import Sizing, VectorSet
 from reelkin.operators.tiles import map_tiles
 from reelkin.workspace import checkpoint
 
-# These two bound everything that a search collects or broadcasts.
+# These two bound everything that a search collects, or sends along with its tasks.
 MAX_CELLS = 4096
 MAX_SAMPLE_VALUES = 2**24
 _SAMPLE_PER_CELL = 24
 # Comparing a score costs about as much as this many multiplications.
-_PAIR_OVERHEAD = 20
-_MIN_TASK_WORK = 2 * 10**8
+_PAIR_OVERHEAD = 60
+_MIN_TASK_WORK = 5 * 10**8
 
 
 @dataclass(frozen=True)
@@ -55,9 +54,10 @@ class Atlas:
         metric = self.cells.metric
         center_scores, lag = self.outlook(vectors)
         extent = (narrowed_norms(self.cells.centers) + self.radius).max()
-        margin = (self.radius + float32_slack(vectors.shape[1]) * extent).astype(np.float32)
+        ceilings = self.cells.ceilings(center_scores, np.arange(len(self.radius)), self.radius)
+        ceilings += float32_slack(vectors.shape[1]) * extent
         scale = 1.0 if metric.cosine else narrowed_norms(vectors)
-        promising = (center_scores + margin[:, None]) * scale >= floor - metric.half_step
+        promising = ceilings * scale >= floor - metric.half_step
         cell, row = np.nonzero(promising & ((lag <= reach) | (floor == -np.inf)))
         shards = spans(self.first_shard[cell], self.shard_count[cell])
         visits = np.zeros((len(vectors), shards.max(initial=0) + 1), dtype=bool)
@@ -82,7 +82,7 @@ class CandidateIndex:
     sizing: Sizing
     rows: DataFrame
     shards: int = 1
-    atlas: Broadcast[Atlas] | None = None
+    atlas: Atlas | None = None
 
     @classmethod
     def build(
@@ -99,9 +99,8 @@ class CandidateIndex:
             rows = candidates.rows.withColumns({"cell": F.lit(0), "shard": F.lit(0)})
             return cls(candidates, metric, sizing, rows)
 
-        context = candidates.rows.sparkSession.sparkContext
         cells = _learn_cells(candidates, metric)
-        placed = candidates.rows.withColumn("place", _place(context.broadcast(cells)))
+        placed = candidates.rows.withColumn("place", _place(cells))
         placed = checkpoint(placed.select(*candidates.rows.columns, "place.*"))
         size, radius = np.zeros(len(cells.centers), dtype=np.int64), np.zeros(len(cells.centers))
         for cell, *extent in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
@@ -118,7 +117,7 @@ class CandidateIndex:
         position = slot_value(start, cell) + hash_slot(slot_value(size, cell), "id")
         shard = F.call_function("div", position, F.lit(shard_rows))
         rows = placed.withColumn("shard", shard).drop("distance")
-        return cls(candidates, metric, sizing, rows, shards, context.broadcast(atlas))
+        return cls(candidates, metric, sizing, rows, shards, atlas)
 
     def home_shard(self) -> Column:
         """The shard around the best cell for a query's ``features``."""
@@ -183,12 +182,11 @@ class CandidateIndex:
         if exclusions is not None:
             needed = exclusions.where(lane_count > 0)
             sides["excluded"] = needed.withColumn("tile", query_tile).drop("shard")
-        metric, atlas = self.metric, self.atlas
+        metric, cells = self.metric, self.atlas.cells if self.atlas else None
 
         def kernel(queries, candidates, excluded=None):
             if queries.num_rows and candidates.num_rows:
-                shard = Shard(candidates, metric, atlas.value.cells if atlas else None)
-                yield from search(queries, shard, excluded)
+                yield from search(queries, Shard(candidates, metric, cells), excluded)
 
         return map_tiles(kernel, schema, max(1, int(lanes.sum())), **sides)
 
@@ -207,7 +205,7 @@ class CandidateIndex:
             columns = [to_matrix(features), *map(np.asarray, others)]
             parts = chunks(len(features), CHUNK_ROWS // 4)
             return pa.concat_arrays(
-                [compute(atlas.value, *(column[part] for column in columns)) for part in parts]
+                [compute(atlas, *(column[part] for column in columns)) for part in parts]
             )
 
         return F.arrow_udf(in_chunks, result)("features", *inputs)
@@ -220,16 +218,18 @@ def sample_of(vectors: VectorSet, size: int) -> DataFrame:
 
 def _learn_cells(candidates: VectorSet, metric: Metric) -> Cells:
     most = min(MAX_CELLS, MAX_SAMPLE_VALUES // candidates.width // _SAMPLE_PER_CELL)
-    count = max(2, min(most, math.isqrt(candidates.count)))
+    # The best dot products lie on the rims of cells, so large cells, whose insides can be
+    # skipped, serve them better than many small ones.
+    useful = math.isqrt(candidates.count) if metric.cosine else candidates.count // 4096
+    count = max(2, min(most, useful))
     sample = sample_of(candidates, count * _SAMPLE_PER_CELL).select("features").toArrow()
     return Cells.learn(to_matrix(sample["features"]), count, metric)
 
 
-def _place(shared_cells: Broadcast[Cells]) -> Column:
+def _place(cells: Cells) -> Column:
     """The ``cell`` of a candidate's ``features`` and its ``distance`` to the center."""
 
     def place(features: pa.Array) -> pa.Array:
-        cells = shared_cells.value
         sketches = sketch(cells.metric.points(to_matrix(features)), cells.basis)
         cell = cells.nearest(sketches)
         fields = {"cell": cell, "distance": cells.distances(sketches, cell)}

@@ -7,6 +7,7 @@ are scored one by one in doubles, so a pair gets the same score in any tile and
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ class Shard:
         opens_segment = run_places(cell[self._order]) % max(512, 16 * sketches.shape[1]) == 0
         self._segments = list(runs(np.cumsum(opens_segment)))
         self._segment_cell = cell[self._order[opens_segment]]
-        self._segment_radius = distance[self._order[opens_segment]].astype(np.float32)
+        self._segment_radius = distance[self._order[opens_segment]]
 
     def scores(self, vectors: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The exact score of each pair of a query row and a candidate position."""
@@ -76,9 +77,9 @@ class Shard:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield the rows, positions and score ceilings of the pairs that may attain ``floor``.
 
-        The caller may raise ``floor`` in place between steps. Given ``depth``, it is also raised
-        to what that many candidates of the query's best segment attain. Cells that lag by more
-        than ``reach`` are skipped as soon as a query has a floor.
+        The caller may raise ``floor`` in place between steps. Given ``depth``, a floor that lets
+        too much through is also raised, to what that many candidates of the segment attain. Cells
+        that lag by more than ``reach`` are skipped as soon as a query has a floor.
         """
         lengths = narrowed_norms(vectors)
         scale = np.where(self.metric.cosine | (lengths == 0), 1.0, lengths)
@@ -86,35 +87,40 @@ class Shard:
         points = directions(vectors)
         sketches = sketch(points, self._cells.basis)
         center_scores, lag = (side[self._segment_cell] for side in self._cells.outlook(sketches))
-        best_segment = lag.argmin(axis=0)
+        ceilings = self._cells.ceilings(center_scores, self._segment_cell, self._segment_radius)
+        home = lag.argmin(axis=0)
 
         def bar(rows):
             lowest = (floor[rows] - self.metric.half_step) / scale[rows] - slack[rows]
             return lowest.astype(np.float32)
 
-        def passing(rows, segment, screen):
-            found = np.flatnonzero(screen >= bar(rows)[:, None])
-            row, column = rows[found // screen.shape[1]], found % screen.shape[1]
-            ceilings = (screen.ravel()[found] + slack[row]) * scale[row]
-            return row, self._order[segment][column], ceilings
-
-        for number, segment in enumerate(self._segments):
-            for rows in _batches(best_segment == number):
-                screen = points[rows] @ self._points[segment].T
-                if depth is not None:
-                    attained = (_nth_largest(screen, depth[rows]) - slack[rows]) * scale[rows]
-                    floor[rows] = np.maximum(floor[rows], attained - self.metric.half_step)
-                yield passing(rows, segment, screen)
-
-        for number, segment in enumerate(self._segments):
-            promising = center_scores[number] + self._segment_radius[number] >= bar(slice(None))
-            in_reach = (lag[number] <= reach) | (floor == -np.inf)
-            for rows in _batches(promising & in_reach & (best_segment != number)):
-                found = passing(rows, segment, sketches[rows] @ self._sketches[segment].T)
-                screened = len(rows) * (segment.stop - segment.start)
-                if sketches is not points and len(found[0]) * _REFINE_RATIO > screened:
-                    found = passing(rows, segment, points[rows] @ self._points[segment].T)
-                yield found
+        def screened(rows, products):
+            lowest = bar(rows)
+            live = np.flatnonzero(products.max(axis=1) >= lowest)
+            products = products[live]
+            return rows[live], products, products >= lowest[live, None]
+
+        def visit(rows, segment):
+            rows, products, passed = screened(rows, sketches[rows] @ self._sketches[segment].T)
+            if sketches is not points and np.count_nonzero(passed) * _REFINE_RATIO > passed.size:
+                rows, products, passed = screened(rows, points[rows] @ self._points[segment].T)
+            elif sketches is not points:
+                return rows, products, passed
+            if depth is not None and np.count_nonzero(passed) > 2 * depth[rows].sum():
+                attained = (_nth_largest(products, depth[rows]) - slack[rows]) * scale[rows]
+                floor[rows] = np.maximum(floor[rows], attained - self.metric.half_step)
+                passed = products >= bar(rows)[:, None]
+            return rows, products, passed
+
+        for at_home, (number, segment) in product((True, False), enumerate(self._segments)):
+            promising = ceilings[number] >= bar(slice(None))
+            in_reach = at_home | (lag[number] <= reach) | (floor == -np.inf)
+            for batch in _batches(promising & in_reach & ((home == number) == at_home)):
+                rows, products, passed = visit(batch, segment)
+                place, column = np.divmod(np.flatnonzero(passed), passed.shape[1])
+                row = rows[place]
+                ceiling = (products[place, column] + slack[row]) * scale[row]
+                yield row, self._order[segment][column], ceiling
 
 
 class Exclusions:

@@ -105,14 +105,26 @@ class Cells:
         return np.sqrt(row_dots(offsets, offsets))
 
     def outlook(self, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two cell-by-query matrices: the score of the center, and its lag behind the best cell.
-
-        No member of a cell scores more than the center's score plus its distance to the center.
-        """
+        """Two cell-by-query matrices: the center's score, and its lag behind the best cell."""
         scores = self.centers @ sketches.T
         appeal = scores - self._half_squares()[:, None] if self.metric.cosine else scores
         return scores, appeal.max(axis=0) - appeal
 
+    def ceilings(self, scores: np.ndarray, cell: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """The most that sketches within ``radius`` of each ``cell`` can score, given its center's.
+
+        In general that is the center's score plus the radius. Under a cosine all sketches have
+        length 1, so they lie in a cone around the center, which bounds them more tightly.
+        """
+        if not self.metric.cosine:
+            return scores + radius[:, None].astype(np.float32)
+        slack = float32_slack(self.centers.shape[1])
+        length = np.maximum(narrowed_norms(self.centers[cell]), 1e-20)
+        rim = np.clip(((1 + length**2 - radius**2) / 2 - slack) / length, -1, 1)
+        rim, rim_sine, length = np.float32([rim, np.sqrt(1 - rim**2), length])[:, :, None]
+        axis = np.clip(scores / length + np.float32(slack), -1, rim)
+        return axis * rim + np.sqrt((1 - axis) * (1 + axis)) * rim_sine
+
     def _half_squares(self) -> np.ndarray:
         return (row_dots(self.centers, self.centers) / 2).astype(np.float32)
 

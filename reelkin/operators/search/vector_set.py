@@ -60,7 +60,7 @@ class Sizing:
     """
 
     tile_values: int = 2**25
-    direct_work: int = 4 * 10**11
+    direct_work: int = 2 * 10**11
     untrimmed_pairs: int = 2 * 10**8
     parallelism: int | None = None
 

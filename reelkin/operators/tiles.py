@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def map_tiles(
@@ -19,18 +19,30 @@ def map_tiles(
     fit a task. Unlike a cogroup, this needs no sort, gives every tile a task of its own and
     lets the kernel stream its output.
     """
-    names = list(sides)
-    tagged = [
-        side.select(F.col("tile").cast("int"), F.struct(*side.drop("tile").columns).alias(name))
-        for name, side in sides.items()
-    ]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    layout = {side: dict(rows.drop("tile").dtypes) for side, rows in sides.items()}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = [[batch[name].drop_null() for name in names] for batch in batches]
-        if received:
-            tables = [pa.Table.from_struct_array(pa.concat_arrays(side)) for side in zip(*received)]
-            received.clear()
-            yield from kernel(**dict(zip(names, tables)))
+    def padded(number: int, own: str) -> DataFrame:
+        columns = [
+            f"{f'`{name}`' if side == own else _blank(kind)} AS {side}_{name}"
+            for side, kinds in layout.items()
+            for name, kind in kinds.items()
+        ]
+        return sides[own].selectExpr("int(tile) AS tile", f"{number}Y AS side", *columns)
 
-    return rows.repartitionById(tiles, "tile").mapInArrow(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = {side: [] for side in layout}
+        for batch in batches:
+            for number, (side, names) in enumerate(layout.items()):
+                own = pa.record_batch({name: batch[f"{side}_{name}"] for name in names})
+                received[side].append(own.filter(pc.equal(batch["side"], number)))
+        if any(received.values()):
+            tables = {side: pa.table(pa.concat_batches(received.pop(side))) for side in layout}
+            yield from kernel(**tables)
+
+    rows = reduce(DataFrame.union, [padded(number, side) for number, side in enumerate(layout)])
+    return rows.repartitionById(tiles, "tile").drop("tile").mapInArrow(run, schema)
+
+
+def _blank(kind: str) -> str:
+    """Filler for another side's column. Arrow's writer is quadratic in a run of null lists."""
+    return f"cast({'array()' if kind.startswith('array') else 'NULL'} AS {kind})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.ratings import select_users
 from reelkin.operators.recommend import (
@@ -12,6 +12,7 @@ from reelkin.operators.recommend import (
     answer_requests,
     explode_recommendations,
     recommend_for_subset,
+    recommend_products,
 )
 from reelkin.operators.titles import attach_titles, title_string, untitled_movies
 from reelkin.sources.csv_files import (
@@ -80,6 +81,15 @@ def titled_products(
     return titled.select("request_id", "rank", "user_id", "movie_id", "title", "score")
 
 
+def titled_products_for_user(
+    spark: SparkSession, movies_csv: str, legacy_model_path: str, user_id: int, k: int
+) -> DataFrame:
+    """One user's ``k`` best ``(title, score)`` in order. An unknown user or title is an error."""
+    ranked = recommend_products(load_legacy_factors(spark, legacy_model_path), user_id, k)
+    movies = movie_titles(parse_movie_lines(read_lines(spark, movies_csv)))
+    return attach_titles(ranked, movies, strict=True).orderBy("rank").select("title", "score")
+
+
 def _write_reports(output_dir: str, **tables: DataFrame) -> None:
     writes = [partial(write_table, rows, f"{output_dir}/{name}") for name, rows in tables.items()]
     concurrently(next(iter(tables.values())).sparkSession, *writes)

@@ -14,26 +14,24 @@ from reelkin.operators.ratings import PAIR, usable_ratings
 from reelkin.streaming.job import Feed, StreamJob, awaits, write_once
 from reelkin.workspace import checkpoint, on_all_cores
 
+# The penalty on a vector's squared distance from its start. A trained vector already sums up many
+# ratings, so it takes much more evidence to move than the guess for a new id.
+TRAINED_ANCHOR = 20.0
+NEW_ANCHOR = 2.0
+
 
 class ModelRefreshStream(StreamJob):
     """Updates a factor model by recursive least squares, one servable version per batch.
 
     Every id keeps the sums of its normal equations, so a batch never rereads older ratings. Its
-    users are solved against the current movies, and then its movies against those users. Vectors
-    are pulled towards where they started with the weight ``anchor``. A new id starts at the mean
-    of its side. Version 1 is the starting model.
+    users are solved against the current movies, and then its movies against those users. Each
+    vector is anchored to where it started; a new id starts at the mean of its side. Version 1 is
+    the starting model.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        ratings: Feed,
-        start: FactorModel,
-        anchor: float = 2.0,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, ratings: Feed, start: FactorModel) -> None:
         super().__init__(spark, folder)
-        self._ratings, self._start, self._anchor = ratings, start, anchor
+        self._ratings, self._start = ratings, start
         self._state = self.store("model", "side", "id")
 
     def source(self) -> DataFrame:
@@ -47,6 +45,7 @@ class ModelRefreshStream(StreamJob):
                     {
                         "features": F.col("features").cast("array<float>"),
                         "rating_count": F.lit(0).cast("bigint"),
+                        "anchor": F.lit(TRAINED_ANCHOR),
                         "gram": unlearned,
                         "moment": unlearned,
                     }
@@ -93,15 +92,17 @@ class ModelRefreshStream(StreamJob):
                 moment_sums(self._start.rank).alias("new_moment"),
             )
         )
-        pull = F.transform(self._features_or_mean(side), lambda value: value * self._anchor)
+        anchor = F.coalesce("anchor", F.lit(NEW_ANCHOR))
+        pull = F.transform(self._features_or_mean(side), lambda value: value * anchor)
         summed = evidence.join(state.where(F.col("side") == side), "id", "left").select(
             F.lit(side).alias("side"),
             "id",
             F.expr("coalesce(rating_count, 0) + new_count AS rating_count"),
+            anchor.alias("anchor"),
             F.coalesce(_plus("gram", "new_gram"), "new_gram").alias("gram"),
             _plus(F.coalesce("moment", pull), "new_moment").alias("moment"),
         )
-        features = solve("gram", "moment", F.lit(self._anchor)).cast("array<float>")
+        features = solve("gram", "moment", F.col("anchor")).cast("array<float>")
         return summed.withColumn("features", features)
 
 
