@@ -3,9 +3,13 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reelkin.operators import joins
+from reelkin.queries.data_folder import DataFolder
 from reelkin.session import build_session
+from reelkin.sources.files import Location
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +18,9 @@ def spark(tmp_path_factory):
         "reelkin-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Tiny jobs end before the optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone.
@@ -42,6 +48,45 @@ def medium_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir):
+    return DataFolder(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def medium(spark, medium_dir):
+    return DataFolder(spark, medium_dir)
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Stop a job once, just before it makes a file whose path ends as given visible."""
+
+    def arm(path_ending):
+        write_text, pending = Location.write_text, [path_ending]
+
+        def interrupted(location, text):
+            if pending and location.path.endswith(pending[0]):
+                raise Stopped(pending.pop())
+            write_text(location, text)
+
+        monkeypatch.setattr(Location, "write_text", interrupted)
+        return pytest.raises((Stopped, StreamingQueryException), match=path_ending)
+
+    return arm
+
+
 @pytest.fixture
 def salted_joins(monkeypatch):
     """Make every lookup take the path for large, skewed inputs."""

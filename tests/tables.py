@@ -1,4 +1,4 @@
-"""Comparing results with their SQL statements and with each other."""
+"""Building small tables, and comparing results with SQL statements and with each other."""
 
 import math
 import os
@@ -6,10 +6,23 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelkin.sources.tables import SCHEMAS, table_path
 
 
+def arrow_table(schema, rows):
+    """Tuples as an Arrow table with the columns of a DDL string."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+
+
+def frame(spark, schema, rows):
+    """Tuples as a DataFrame with the columns of a DDL string."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
 def run_sql(data_dir, statement):
     """Run a DuckDB statement with the tables of ``data_dir`` as views."""
     with duckdb.connect() as database:
