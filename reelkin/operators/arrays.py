@@ -44,6 +44,14 @@ def row_dots(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", x, y, dtype=np.float64)
 
 
+def paired_dots(x: np.ndarray, x_rows: np.ndarray, y: np.ndarray, y_rows: np.ndarray) -> np.ndarray:
+    """Dot products of chosen pairs of rows, gathered in pieces that fit the processor's cache."""
+    products = np.empty(len(x_rows))
+    for part in chunks(len(x_rows), 2**16 // max(1, x.shape[1]) + 1):
+        products[part] = row_dots(x[x_rows[part]], y[y_rows[part]])
+    return products
+
+
 def narrowed_norms(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths at 32-bit precision, the twin of ``functions.vectors.l2_norm``."""
     return np.sqrt(row_dots(vectors, vectors)).astype(np.float32).astype(np.float64)

@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.slots import hash_slot
 from reelkin.functions.vectors import SCORE_SCALE, narrow, round_score
-from reelkin.operators.arrays import list_lengths, rounded_steps, run_places, runs, spans
+from reelkin.operators.arrays import list_lengths, rounded_steps, runs, spans
 from reelkin.operators.joins import Lookup, lookup
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.tiles import map_tiles
 from reelkin.workspace import checkpoint, checkpoint_measured
 
 _PRODUCTS_PER_STEP = 2**17
+# Counting into an array beats sorting while it has at most this many cells per product.
+_DENSE_SPAN = 4
 _MOVIE_ROW_BYTES = 32
 
 
@@ -112,14 +114,37 @@ def _multiply_tile(own: pa.Table, histories: pa.Table, k: int) -> Iterator[pa.Re
     for part in runs(step[row]):
         taken = spans(start[part], size[part])
         cells = np.repeat(row[part] * len(movies), size[part]) + column[taken]
-        cells, members, shared = np.unique(cells, return_inverse=True, return_counts=True)
-        dots = np.bincount(members, np.repeat(own_rating[part], size[part]) * seen_rating[taken])
+        products = np.repeat(own_rating[part], size[part]) * seen_rating[taken]
+        cells, dots, shared = _sum_by_cell(cells, products)
         movie, other = np.divmod(cells, len(movies))
         norms = norm[movie] * norm[other]
-        order = np.argsort(movie * 4 * SCORE_SCALE - rounded_steps(dots / norms), kind="stable")
-        order = order[(movie != other)[order]]
-        kept = order[(run_places(movie[order]) < k) | ~whole[movie[order]]]
+        best = _among_best(movie, np.where(movie == other, -2, dots / norms), k)
+        kept = np.flatnonzero((best | ~whole[movie]) & (movie != other))
         yield pa.record_batch(
             [movies[movie[kept]], movies[other[kept]], norms[kept], dots[kept], shared[kept]],
             ["movie_id", "neighbor_id", "norms", "dot", "shared_raters"],
         )
+
+
+def _sum_by_cell(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct cells in order, with the sum and the number of their products."""
+    first = cells.min()
+    if cells.max() - first > _DENSE_SPAN * len(cells):
+        cells, members, counts = np.unique(cells, return_inverse=True, return_counts=True)
+        return cells, np.bincount(members, products), counts
+    counts = np.bincount(cells - first)
+    filled = np.flatnonzero(counts)
+    return filled + first, np.bincount(cells - first, products)[filled], counts[filled]
+
+
+def _among_best(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Mark the ``k`` best rounded scores in each run of ``rows``. The earliest win ties."""
+    best = np.zeros(len(rows), dtype=bool)
+    for run in runs(rows):
+        places = np.arange(run.start, run.stop)
+        if len(places) > k:
+            cut = np.partition(scores[run], -k)[-k]
+            close = places[scores[run] >= cut - 2 / SCORE_SCALE]
+            places = close[np.argsort(-rounded_steps(scores[close]), kind="stable")[:k]]
+        best[places] = True
+    return best

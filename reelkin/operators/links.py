@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.entries import entry_score, entry_target
 from reelkin.functions.vectors import round_score
-from reelkin.operators.embedding import pair_measures
 from reelkin.operators.joins import lookup
+from reelkin.operators.pairs import score_pairs
 from reelkin.operators.ranking import with_rank
+from reelkin.operators.search import VectorSet
 from reelkin.operators.tags import tag_set
 from reelkin.workspace import on_all_cores
 
@@ -29,7 +30,7 @@ def links(documents: DataFrame) -> DataFrame:
     """The distinct ``(id, neighbor_id)`` pairs between two different stored documents."""
     stored = documents.select(F.col("id").alias("neighbor_id"))
     mentions = _mentions(documents).select("id", "neighbor_id")
-    return lookup(mentions, stored, "neighbor_id", "left_semi")
+    return lookup(mentions, stored, "neighbor_id", "left_semi").select(*mentions.columns)
 
 
 def mirror_pairs(pairs: DataFrame) -> DataFrame:
@@ -79,14 +80,11 @@ def explain(documents: DataFrame) -> DataFrame:
     return joined.select("id", "neighbor_id", "rank", "neighbor_title", shared)
 
 
-def rescore(documents: DataFrame, vectors: DataFrame) -> DataFrame:
+def rescore(documents: DataFrame, vectors: VectorSet) -> DataFrame:
     """Score and rank the stored links under ``vectors``, dropping those without both ends."""
-    neighbors = vectors.selectExpr("id AS neighbor_id", "features AS theirs")
-    pairs = lookup(links(documents), neighbors, "neighbor_id").join(vectors, "id")
-    measured = pairs.select("id", "neighbor_id", pair_measures("features", "theirs").alias("pair"))
-    score = round_score(F.expr("pair.dot / (pair.norm * pair.neighbor_norm)")).alias("score")
-    scored = measured.select("id", "neighbor_id", "pair.*", score)
-    return with_rank(scored, ["id"], [F.desc("score"), "neighbor_id"])
+    measured = score_pairs(links(documents), {"id": vectors, "neighbor_id": vectors}, ["id"])
+    scored = measured.where("cosine IS NOT NULL").withColumn("score", round_score("cosine"))
+    return with_rank(scored.drop("cosine"), ["id"], [F.desc("score"), "neighbor_id"])
 
 
 def churn(documents: DataFrame, lists: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.entries import encode_matches
 from reelkin.functions.vectors import SCORE_SCALE, is_nonzero
-from reelkin.operators.arrays import narrowed_norms, rounded_steps, row_dots, to_matrix, to_vectors
+from reelkin.operators.arrays import rounded_steps
 from reelkin.operators.embedding import TagEmbedder
-from reelkin.operators.joins import lookup
+from reelkin.operators.pairs import TileVectors, map_pairs
 from reelkin.operators.ranking import explode_ranked
 from reelkin.operators.search import VectorSet, nearest_others, top_matches
 from reelkin.operators.search.matching import best_matches
@@ -71,33 +74,35 @@ def diversify(vectors: VectorSet, picks: int = 5, pool: int = NEIGHBOR_COUNT) ->
     """Pick varied neighbors from each vector's ``pool`` nearest, by maximal marginal relevance.
 
     Each pick maximises twice its score minus its highest score with an earlier pick. Returns
-    ``(id, matches)`` in the order of picking.
+    ``(id, rank, neighbor_id, score)``, ranked in the order of picking.
     """
-    neighbors = vectors.rows.select(F.col("id").alias("neighbor_id"), "features")
-    pools = explode_ranked(nearest_others(vectors, pool))
-    members = lookup(pools, neighbors, "neighbor_id", costly=True)
-    by_id = F.sort_array(F.collect_list(F.struct("neighbor_id", "score", "features")))
-    gathered = members.groupBy("id").agg(by_id.alias("pool"))
-
-    def choose(scores: pa.Array, features: pa.Array) -> pa.Array:
-        relevance = np.rint(to_matrix(scores) * SCORE_SCALE)
-        stacked = to_matrix(features.flatten()).reshape(*relevance.shape, -1)
-        return to_vectors(_pick_greedily(relevance, stacked, picks).astype(np.int32))
-
-    places = F.arrow_udf(choose, "array<int>")("pool.score", "pool.features")
-    matches = F.transform("places", lambda place: F.col("pool")[place].dropFields("features"))
-    return gathered.withColumn("places", places).select("id", matches.alias("matches"))
-
-
-def _pick_greedily(relevance: np.ndarray, vectors: np.ndarray, picks: int) -> np.ndarray:
-    """The places picked in equally long pools. Pools are in id order, so the first best wins."""
-    pool, norms = np.arange(len(vectors)), narrowed_norms(vectors)
-    appeal, redundancy = 2 * relevance, np.full(relevance.shape, -np.inf)
-    chosen = [appeal.argmax(axis=1)]
-    while len(chosen) < min(picks, relevance.shape[1]):
-        last = pool, chosen[-1]
-        appeal[last] = -np.inf
-        likeness = row_dots(vectors, vectors[last][:, None]) / (norms * norms[last][:, None])
-        redundancy = np.maximum(redundancy, rounded_steps(likeness))
-        chosen.append((appeal - redundancy).argmax(axis=1))
-    return np.column_stack(chosen)
+    size = min(pool, vectors.count - 1)
+
+    def choose(pools: pa.Table, neighbors: TileVectors) -> Iterator[pa.RecordBatch]:
+        pools = pools.sort_by([("id", "ascending"), ("neighbor_id", "ascending")])
+        relevance = np.rint(np.asarray(pools["score"]) * SCORE_SCALE).reshape(-1, size)
+        places = neighbors.places(pools["neighbor_id"])
+        for rank, rows in enumerate(islice(_greedy_picks(relevance, places, neighbors), picks), 1):
+            ranks = pa.array(np.full(len(rows), rank, dtype=np.int32))
+            yield from pools.take(rows).add_column(1, "rank", ranks).to_batches()
+
+    pools = explode_ranked(nearest_others(vectors, pool)).drop("rank")
+    schema = f"id {vectors.id_type}, rank int, neighbor_id {vectors.id_type}, score double"
+    return map_pairs(choose, schema, pools, {"neighbor_id": vectors}, ["id"])
+
+
+def _greedy_picks(
+    relevance: np.ndarray, places: np.ndarray, vectors: TileVectors
+) -> Iterator[np.ndarray]:
+    """Yield the next pick of all pools, as row numbers. Pools are in id order to settle ties."""
+    pools, size = relevance.shape
+    appeal, redundancy = 2 * relevance.ravel(), None
+    for _ in range(size):
+        merit = appeal if redundancy is None else appeal - redundancy
+        rows = np.arange(pools) * size + merit.reshape(pools, size).argmax(axis=1)
+        yield rows
+        appeal[rows] = -np.inf
+        picked = np.repeat(places[rows], size)
+        norms = vectors.norms[places] * vectors.norms[picked]
+        likeness = rounded_steps(vectors.dots(places, vectors, picked) / norms)
+        redundancy = likeness if redundancy is None else np.maximum(redundancy, likeness)

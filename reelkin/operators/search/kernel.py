@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from reelkin.operators.arrays import (
     chunks,
     narrowed_norms,
+    paired_dots,
     positions_in,
-    row_dots,
     run_places,
     runs,
     to_lists,
@@ -36,11 +36,15 @@ _PRODUCT_ROWS = 256
 # A full-width product pays off once the sketches let more than one pair in this many through.
 _REFINE_RATIO = 64
 
+# Query rows, their products with a segment, and which of those pass.
+_Screened = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Shard:
     """A tile's candidates in id order, so that a lower position wins a tie.
 
-    Each cell is cut into segments from its rim inward, and a segment's radius bounds its scores.
+    For screening they are also lined up cell by cell, each cell from its rim inward, and cut into
+    segments. A segment's radius bounds its scores.
     """
 
     def __init__(self, candidates: pa.Table, metric: Metric, cells: Cells | None) -> None:
@@ -50,77 +54,90 @@ class Shard:
         self._vectors = to_matrix(self.table["features"])
         self._divisors = metric.divisors(self._vectors)
         points = metric.points(self._vectors)
-        self._slack = float32_slack(points.shape[1]) * narrowed_norms(points).max()
-        self._cells = cells or Cells(metric, None, points.mean(axis=0, keepdims=True))
+        self.slack = float32_slack(points.shape[1]) * narrowed_norms(points).max()
+        self.cells = cells or Cells(metric, None, points.mean(axis=0, keepdims=True))
 
-        sketches = sketch(points, self._cells.basis)
+        sketches = sketch(points, self.cells.basis)
         cell = np.asarray(self.table["cell"])
-        distance = self._cells.distances(sketches, cell)
-        self._order = np.lexsort((-distance, cell))
-        self._points = points[self._order]
-        self._sketches = self._points if sketches is points else sketches[self._order]
-        opens_segment = run_places(cell[self._order]) % max(512, 16 * sketches.shape[1]) == 0
-        self._segments = list(runs(np.cumsum(opens_segment)))
-        self._segment_cell = cell[self._order[opens_segment]]
-        self._segment_radius = distance[self._order[opens_segment]]
+        distance = self.cells.distances(sketches, cell)
+        self.lineup = np.lexsort((-distance, cell))
+        self.points = points[self.lineup]
+        self.sketches = self.points if sketches is points else sketches[self.lineup]
+        opens_segment = run_places(cell[self.lineup]) % max(512, 16 * sketches.shape[1]) == 0
+        self.segments = list(runs(np.cumsum(opens_segment)))
+        self.segment_cell = cell[self.lineup[opens_segment]]
+        self.segment_radius = distance[self.lineup[opens_segment]]
 
     def scores(self, vectors: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The exact score of each pair of a query row and a candidate position."""
-        products = np.empty(len(rows))
-        for part in chunks(len(rows), 2**16 // vectors.shape[1] + 1):
-            products[part] = row_dots(vectors[rows[part]], self._vectors[positions[part]])
+        products = paired_dots(vectors, rows, self._vectors, positions)
         divisors = self.metric.divisors(vectors)[rows] * self._divisors[positions]
         return self.metric.finish(products / divisors)
 
-    def contenders(
-        self, vectors: np.ndarray, floor: np.ndarray, reach: float, depth: np.ndarray | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield the rows, positions and score ceilings of the pairs that may attain ``floor``.
 
-        The caller may raise ``floor`` in place between steps. Given ``depth``, a floor that lets
-        too much through is also raised, to what that many candidates of the segment attain. Cells
-        that lag by more than ``reach`` are skipped as soon as a query has a floor.
-        """
+class Screen:
+    """Finds the candidates of a shard that may attain the ``floor`` of each of some queries.
+
+    The caller may raise ``floor`` in place between steps. Given ``depth``, a floor that lets too
+    much through is also raised here, to what that many candidates of one segment attain.
+    """
+
+    def __init__(
+        self, shard: Shard, vectors: np.ndarray, floor: np.ndarray, depth: np.ndarray | None = None
+    ) -> None:
+        self._shard, self._floor, self._depth = shard, floor, depth
         lengths = narrowed_norms(vectors)
-        scale = np.where(self.metric.cosine | (lengths == 0), 1.0, lengths)
-        slack = self._slack * (lengths > 0)
-        points = directions(vectors)
-        sketches = sketch(points, self._cells.basis)
-        center_scores, lag = (side[self._segment_cell] for side in self._cells.outlook(sketches))
-        ceilings = self._cells.ceilings(center_scores, self._segment_cell, self._segment_radius)
-        home = lag.argmin(axis=0)
+        self._scale = np.where(shard.metric.cosine | (lengths == 0), 1.0, lengths)
+        self._slack = shard.slack * (lengths > 0)
+        self._points = directions(vectors)
+        self._sketches = sketch(self._points, shard.cells.basis)
 
-        def bar(rows):
-            lowest = (floor[rows] - self.metric.half_step) / scale[rows] - slack[rows]
-            return lowest.astype(np.float32)
-
-        def screened(rows, products):
-            lowest = bar(rows)
-            live = np.flatnonzero(products.max(axis=1) >= lowest)
-            products = products[live]
-            return rows[live], products, products >= lowest[live, None]
-
-        def visit(rows, segment):
-            rows, products, passed = screened(rows, sketches[rows] @ self._sketches[segment].T)
-            if sketches is not points and np.count_nonzero(passed) * _REFINE_RATIO > passed.size:
-                rows, products, passed = screened(rows, points[rows] @ self._points[segment].T)
-            elif sketches is not points:
-                return rows, products, passed
-            if depth is not None and np.count_nonzero(passed) > 2 * depth[rows].sum():
-                attained = (_nth_largest(products, depth[rows]) - slack[rows]) * scale[rows]
-                floor[rows] = np.maximum(floor[rows], attained - self.metric.half_step)
-                passed = products >= bar(rows)[:, None]
-            return rows, products, passed
-
-        for at_home, (number, segment) in product((True, False), enumerate(self._segments)):
-            promising = ceilings[number] >= bar(slice(None))
-            in_reach = at_home | (lag[number] <= reach) | (floor == -np.inf)
-            for batch in _batches(promising & in_reach & ((home == number) == at_home)):
-                rows, products, passed = visit(batch, segment)
+    def contenders(self, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield the query rows, candidate positions and score ceilings of the pairs that pass.
+
+        Every query visits its best segment first. Once it has a floor, it skips the cells that
+        lag by more than ``reach``.
+        """
+        shard = self._shard
+        scores, lag = (side[shard.segment_cell] for side in shard.cells.outlook(self._sketches))
+        ceilings = shard.cells.ceilings(scores, shard.segment_cell, shard.segment_radius)
+        home = lag.argmin(axis=0)
+        for at_home, (number, segment) in product((True, False), enumerate(shard.segments)):
+            promising = ceilings[number] >= self._bar(slice(None))
+            in_reach = at_home | (lag[number] <= reach) | (self._floor == -np.inf)
+            for visitors in _batches(promising & in_reach & ((home == number) == at_home)):
+                rows, products, passed = self._visit(visitors, segment)
                 place, column = np.divmod(np.flatnonzero(passed), passed.shape[1])
                 row = rows[place]
-                ceiling = (products[place, column] + slack[row]) * scale[row]
-                yield row, self._order[segment][column], ceiling
+                ceiling = (products[place, column] + self._slack[row]) * self._scale[row]
+                yield row, shard.lineup[segment][column], ceiling
+
+    def _visit(self, rows: np.ndarray, segment: slice) -> _Screened:
+        """Screen by sketches, and again at full width if they rule out too little."""
+        shard = self._shard
+        rows, products, passed = self._sift(rows, self._sketches[rows] @ shard.sketches[segment].T)
+        if shard.cells.basis is not None:
+            if np.count_nonzero(passed) * _REFINE_RATIO <= passed.size:
+                return rows, products, passed
+            rows, products, passed = self._sift(rows, self._points[rows] @ shard.points[segment].T)
+        if self._depth is not None and np.count_nonzero(passed) > 2 * self._depth[rows].sum():
+            attained = _nth_largest(products, self._depth[rows]) - self._slack[rows]
+            lowest = attained * self._scale[rows] - shard.metric.half_step
+            self._floor[rows] = np.maximum(self._floor[rows], lowest)
+            passed = products >= self._bar(rows)[:, None]
+        return rows, products, passed
+
+    def _sift(self, rows: np.ndarray, products: np.ndarray) -> _Screened:
+        """Drop the rows in which nothing passes, and mark what passes in the others."""
+        bar = self._bar(rows)
+        live = np.flatnonzero(products.max(axis=1) >= bar)
+        products = products[live]
+        return rows[live], products, products >= bar[live, None]
+
+    def _bar(self, rows: np.ndarray | slice) -> np.ndarray:
+        """The lowest 32-bit product that could belong to a score at the floor."""
+        lowest = (self._floor[rows] - self._shard.metric.half_step) / self._scale[rows]
+        return (lowest - self._slack[rows]).astype(np.float32)
 
 
 class Exclusions:
@@ -194,9 +211,10 @@ def best_in_tile(
     # A chunk holds CHUNK_ROWS queries, or fewer if their lists are very long.
     for part in runs(np.cumsum(wanted // 512 + 1) // CHUNK_ROWS):
         leaders = Leaders(shard, vectors[part], wanted[part], floor[part])
-        for found in shard.contenders(vectors[part], leaders.floor, reach, depth[part]):
-            allowed = exclusions.allow(found[0] + part.start, found[1]) if exclusions else ...
-            leaders.offer(*(values[allowed] for values in found))
+        screen = Screen(shard, vectors[part], leaders.floor, depth[part])
+        for rows, positions, ceilings in screen.contenders(reach):
+            allowed = exclusions.allow(rows + part.start, positions) if exclusions else slice(None)
+            leaders.offer(rows[allowed], positions[allowed], ceilings[allowed])
         leaders.settle()
         entries = pa.StructArray.from_arrays(
             [shard.ids.take(leaders.positions), leaders.scores], ["neighbor_id", "score"]
@@ -214,7 +232,7 @@ def pairs_in_tile(
     id_order = np.asarray(pc.rank(pa.concat_arrays([ids, shard.ids]), tiebreaker="dense"))
     for part in chunks(len(ids), CHUNK_ROWS):
         floor = np.full(part.stop - part.start, threshold, dtype=np.float64)
-        for rows, positions, _ in shard.contenders(vectors[part], floor, reach):
+        for rows, positions, _ in Screen(shard, vectors[part], floor).contenders(reach):
             ascending = id_order[rows + part.start] < id_order[positions + len(ids)]
             if ascending.any():
                 rows, positions = rows[ascending] + part.start, positions[ascending]

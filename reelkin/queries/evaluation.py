@@ -35,6 +35,23 @@ FROM errors
 """
 
 
+def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the model's error down by how much users rate, since the busiest dominate a total."""
+    data = DataFolder(spark, data_dir)
+    return evaluation.error_by_activity(data.model(), data.usable_ratings())
+
+
+ERROR_BY_USER_ACTIVITY_SQL = f"""
+WITH {sql.ERRORS},
+bands AS (
+    SELECT user_id, pow(2, floor(log2(count(*))))::BIGINT AS min_ratings FROM usable GROUP BY 1)
+SELECT min_ratings, count(miss) AS scored, count(*) - scored AS dropped,
+       sqrt(avg(miss * miss)) AS rmse
+FROM errors JOIN bands USING (user_id)
+GROUP BY min_ratings
+"""
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users and movies that have ratings but no factors: what retraining would gain."""
     data = DataFolder(spark, data_dir)

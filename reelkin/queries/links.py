@@ -50,7 +50,7 @@ FROM links JOIN index_docs AS a ON a.id = links.id JOIN index_docs AS b ON b.id
 def rescore_published_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder the stored lists under another model's vectors, without a new search."""
     data = DataFolder(spark, data_dir)
-    return rescore(data.table("index_docs"), data.vectors())
+    return rescore(data.table("index_docs"), VectorSet.of(data.vectors()))
 
 
 RESCORE_PUBLISHED_NEIGHBORS_SQL = f"""

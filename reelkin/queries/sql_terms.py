@@ -105,26 +105,30 @@ def norm(x: str) -> str:
     return f"sqrt({dot(x, x)})::FLOAT::DOUBLE"
 
 
-def cosine(x: str, y: str) -> str:
-    """The cosine of two lists, null if either is zero."""
-    return f"({dot(x, y)} / nullif({norm(x)} * {norm(y)}, 0))"
+def score(x: str, y: str) -> str:
+    """The cosine of two lists to four decimals, null if either is zero."""
+    return _rounded(f"{dot(x, y)} / nullif({norm(x)} * {norm(y)}, 0)")
 
 
-def score(x: str, y: str) -> str:
-    """The cosine rounded to four decimals."""
-    return f"(round({cosine(x, y)}, 4) + 0.0)"
+def _rounded(value: str) -> str:
+    return f"(round({value}, 4) + 0.0)"
+
+
+def _measured(rows: str) -> str:
+    """The rows with a non-zero ``v``, as doubles and with its ``norm``."""
+    return f"(SELECT * REPLACE (v::DOUBLE[] AS v), {norm('v')} AS norm FROM {rows} WHERE norm > 0)"
 
 
 def nearest(
     queries: str, candidates: str, k: int, allowed: str = "a.id <> b.id", rounded: bool = True
 ) -> str:
     """The subquery ``nearest``: for each ``(id, v)`` row ``a``, its ``k`` best rows ``b``."""
+    exact = "list_dot_product(a.v, b.v) / (a.norm * b.norm)"
     return f"""nearest AS (
     SELECT id, row_number() OVER (PARTITION BY id ORDER BY score DESC, neighbor_id)::INT AS rank,
            neighbor_id, score
-    FROM (SELECT a.id, b.id AS neighbor_id, {(score if rounded else cosine)("a.v", "b.v")} AS score
-          FROM {queries} AS a JOIN {candidates} AS b ON {allowed})
-    WHERE score IS NOT NULL
+    FROM (SELECT a.id, b.id AS neighbor_id, {_rounded(exact) if rounded else exact} AS score
+          FROM {_measured(queries)} AS a JOIN {_measured(candidates)} AS b ON {allowed})
     QUALIFY rank <= {k})"""
 
 
@@ -166,7 +170,7 @@ RANKED_UNSEEN = ranked_movies(
 
 ERRORS = f"""{USABLE},
 errors AS (
-    SELECT received_at, {dot("u.features", "m.features")} - rating AS miss
+    SELECT user_id, received_at, {dot("u.features", "m.features")} - rating AS miss
     FROM usable LEFT JOIN user_factors AS u USING (user_id)
     LEFT JOIN movie_factors AS m USING (movie_id))"""
 

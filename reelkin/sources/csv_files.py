@@ -6,23 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.csv_fields import decimal_field, integer_field, quoting_intact, text_field
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import greatest_per_key
+from reelkin.workspace import estimated_bytes
+
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SPLIT_ROW_BYTES = 256
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, or a folder of them in name order, as ``(line_no, line)`` from 1.
 
     Splits are read in parallel and numbered from the line counts of the splits before them.
-    Only those counts, one row per split, are sorted together and broadcast.
+    Only those counts, one row per split, are sorted together.
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    lines = spark.read.text(path).select(
+    text = spark.read.text(path)
+    most_splits = len(text.inputFiles()) + estimated_bytes(text) // _SMALLEST_SPLIT_BYTES
+    lines = text.select(
         F.col("value").alias("line"), split, F.monotonically_increasing_id().alias("row")
     )
     splits = lines.groupBy("split").agg(F.max("row").alias("last"), F.count("*").alias("size"))
     last_line_no = F.sum("size").over(Window.orderBy("split"))
     shifts = splits.select("split", (last_line_no - F.col("last")).alias("shift"))
-    numbered = lines.join(F.broadcast(shifts), "split")
+    numbered = lines.join(broadcast_if_small(shifts, most_splits * _SPLIT_ROW_BYTES), "split")
     return numbered.select((F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 

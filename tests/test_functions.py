@@ -15,7 +15,6 @@ from reelkin.functions.messages import Wording, digest_json, item_link, run_summ
 from reelkin.functions.times import elapsed_minutes, utc_date
 from reelkin.functions.vectors import cosine, dot, l2_norm, round_score, short_dot
 from reelkin.operators.arrays import rounded_steps
-from reelkin.operators.embedding import pair_measures
 from tests import brute_force
 
 
@@ -30,8 +29,6 @@ def test_vector_arithmetic(spark):
     assert evaluate(spark, short_dot("x", "y", 2), **pairs) == [6, 2, 0, None]
     assert evaluate(spark, l2_norm("x"), **pairs) == [5, narrowed_root, 0, None]
     assert evaluate(spark, cosine("x", "y"), **pairs) == [0.6, 1 / narrowed_root, None, None]
-    measures = evaluate(spark, pair_measures("x", "y"), **pairs)
-    assert measures[1::2] == [{"dot": 2, "norm": narrowed_root, "neighbor_norm": 2}, None]
 
 
 def test_vectors_of_different_lengths_are_an_error(spark):

@@ -9,9 +9,12 @@ from reelkin.operators.co_rating import co_rated_neighbors
 from reelkin.operators.embedding import sum_vectors
 from reelkin.operators.indexing import as_int32, dense_index, resolve_index
 from reelkin.operators.joins import lookup
+from reelkin.operators.pairs import score_pairs
+from reelkin.operators.search import VectorSet
 from reelkin.operators.tag_overlap import overlap_neighbors
 from reelkin.operators.votes import most_linked_from_likes
-from reelkin.queries import hybrid, recommendations, similarity
+from reelkin.queries import evaluation, hybrid, recommendations, similarity
+from tests import brute_force
 from tests.tables import assert_matches_sql, assert_same_rows, frame, tuples
 
 
@@ -33,6 +36,18 @@ def test_a_salted_lookup_equals_a_plain_join(spark, salted_joins, how):
     assert_same_rows(lookup(facts, table, "key", how), facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (evaluation.cold_start_report, evaluation.COLD_START_REPORT_SQL),
+        (hybrid.hybrid_neighbors, hybrid.HYBRID_NEIGHBORS_SQL),
+    ],
+    ids=["ratings", "search results"],
+)
+def test_salting_changes_no_query(spark, odd_dir, salted_joins, query, statement):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+
+
 def test_copies_of_one_row_reach_every_partition(unadapted, salted_joins, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     copies = unadapted.range(6400, numPartitions=64).select((F.col("id") * 0).alias("key"))
@@ -97,3 +112,12 @@ def test_reading_only_the_head_of_long_offer_lists_loses_nothing(request, tables
     data = request.getfixturevalue(tables)
     picks = most_linked_from_likes(data.current_ratings(), data.table("index_docs"), head=head)
     assert_matches_sql(picks, data.root, hybrid.BECAUSE_YOU_LIKED_SQL)
+
+
+def test_given_pairs_are_scored_even_where_a_vector_is_missing(odd):
+    vectors, everyone = dict(tuples(odd.vectors())), VectorSet.of(odd.vectors())
+    rows = [("a", other) for other in [*vectors, "nobody", None]]
+    pairs = frame(odd.spark, "id string, other string", rows)
+    scored = score_pairs(pairs, {"id": everyone, "other": everyone}, ["id", "other"])
+    expected = [(other, brute_force.cosine(vectors["a"], vectors[other])) for other in vectors]
+    assert_same_rows(scored.select("other", "cosine"), [*expected, ("nobody", None), (None, None)])

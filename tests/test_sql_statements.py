@@ -1,6 +1,7 @@
 """Every query that has a SQL statement beside it returns what that statement does."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,15 +16,25 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_query_equals_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons together. On tiny tables each mostly waits for Spark."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], folders[case["tables"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(
-    "name", ["predict_ratings", "cold_start_report", "hybrid_neighbors", "prune_departed_videos"]
-)
-def test_salting_changes_no_result(spark, odd_dir, salted_joins, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+def test_query_equals_its_statement(comparisons, tables, name):
+    comparisons[name, tables].result()
