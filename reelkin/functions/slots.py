@@ -13,6 +13,11 @@ def hash_slot(slots: Column | int, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(slots))
 
 
+def every_slot(slots: Column | int) -> Column:
+    """Repeat a row for each slot from 0 to ``slots - 1``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(slots) - 1))
+
+
 def slot_value(values: Iterable[int], slot: Column) -> Column:
     """Look up ``values[slot]`` in a list that has one integer per slot."""
     literal = F.expr(f"array({', '.join(f'{value}L' for value in values)})")

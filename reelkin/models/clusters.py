@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import top_per_group
-from reelkin.workspace import checkpoint, checkpoint_counted, on_all_cores
+from reelkin.workspace import checkpoint, checkpoint_counted, checkpoint_measured, on_all_cores
 
 
 def cluster_vectors(
@@ -23,14 +23,17 @@ def cluster_vectors(
     fewer than ``clusters`` clusters only if there are fewer directions.
     """
     raw = on_all_cores(vectors, "id").select("id", array_to_vector(F.col("features")).alias("raw"))
-    scaled, count = checkpoint_counted(
-        Normalizer(inputCol="raw", outputCol="features").transform(raw).drop("raw")
+    scaled = Normalizer(inputCol="raw", outputCol="features").transform(raw).drop("raw")
+    scaled, hashes = checkpoint_measured(
+        scaled, low=F.min(F.xxhash64("features")), high=F.max(F.xxhash64("features"))
     )
-    if not count:
-        return scaled.selectExpr("id", "id AS cluster_id", "0D AS distance")
-
-    model = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster").fit(scaled)
-    members = model.transform(scaled).withColumn("direction", vector_to_array(F.col("features")))
+    # MLlib needs at least two different points.
+    if hashes["low"] == hashes["high"]:
+        members = scaled.withColumn("cluster", F.lit(0))
+    else:
+        kmeans = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster")
+        members = kmeans.fit(scaled).transform(scaled)
+    members = members.withColumn("direction", vector_to_array(F.col("features")))
     summary, found = checkpoint_counted(_summarise(members))
     if found < clusters:
         members = _split_off(members, clusters - found, first_new=clusters)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import short_dot
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import lookup_each
 
 RANK = 10
 
@@ -53,6 +53,6 @@ class FactorModel:
         how = "inner" if self.drop_unseen else "left"
         users = self.users.selectExpr("user_id", "features AS _user")
         movies = self.movies.selectExpr("movie_id", "features AS _movie")
-        joined = lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how)
+        joined = lookup_each(pairs, {"user_id": users, "movie_id": movies}, how)
         prediction = F.coalesce(short_dot("_user", "_movie", self.rank), F.lit(float("nan")))
         return joined.select(*pairs.columns, prediction.alias("prediction"))

@@ -60,8 +60,8 @@ def narrowed_norms(vectors: np.ndarray) -> np.ndarray:
 def rounded_steps(scores: np.ndarray) -> np.ndarray:
     """Round scores to whole numbers of their last decimal, as Spark's ``round`` does.
 
-    Halves go away from zero. They are judged against the double that is nearest to the
-    decimal half, because scaling a score first could carry it across that boundary.
+    Halves go away from zero. A score is compared with the double that is nearest to the
+    decimal half, because scaling it first could carry it across that boundary.
     """
     size = np.abs(scores)
     below = np.floor(size * SCORE_SCALE)

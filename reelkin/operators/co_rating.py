@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.slots import hash_slot
+from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.functions.vectors import SCORE_SCALE, narrow, round_score
 from reelkin.operators.arrays import list_lengths, rounded_steps, runs, spans
 from reelkin.operators.joins import Lookup, lookup
@@ -89,7 +89,7 @@ def _addressed_histories(entries: DataFrame) -> DataFrame:
         F.collect_list(F.struct("movie_id", "rating", "norm")).alias("history")
     )
     addresses = entries.groupBy("user_id", "pieces").agg(F.collect_set("tile").alias("tiles"))
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    every_piece = every_slot(F.col("pieces"))
     addressed = histories.join(addresses.withColumn("piece", every_piece), ["user_id", "piece"])
     return addressed.select(F.explode("tiles").alias("tile"), "user_id", "history")
 

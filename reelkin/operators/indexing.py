@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.slots import slot_value
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import lookup_each
 from reelkin.workspace import checkpoint
 
 
@@ -42,7 +42,5 @@ def resolve_index(
     rows: DataFrame, index: DataFrame, columns: Mapping[str, str], key: str = "id"
 ) -> DataFrame:
     """Map indexes back to ids. ``columns`` names the id column to add for each index column."""
-    for index_column, id_column in columns.items():
-        ids = index.select(F.col("idx").alias(index_column), F.col(key).alias(id_column))
-        rows = lookup(rows, ids, index_column)
-    return rows
+    ids = index.select("idx", key)
+    return lookup_each(rows, {column: ids.toDF(column, name) for column, name in columns.items()})

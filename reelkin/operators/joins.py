@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.slots import hash_slot
+from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.workspace import checkpoint, estimated_bytes
 
 BROADCAST_BYTES = 32 * 2**20
@@ -28,52 +29,73 @@ class Lookup:
 
     A table is broadcast only if its size allows it. Otherwise the hot keys of large facts are
     counted, once for all joins, and their rows are salted while their table rows are repeated.
-    Set ``costly`` for facts that should be checkpointed rather than computed again for that count.
     An inner join may also meet about ``fan_out`` rows per key, and is then salted more finely.
     """
 
-    def __init__(self, facts: DataFrame, key: str, costly: bool = False, fan_out: int = 1) -> None:
+    def __init__(self, facts: DataFrame, key: str, fan_out: int = 1) -> None:
         self._facts = facts
         self._key = key
-        self._costly = costly
         self._fan_out = fan_out
 
-    def join(self, table: DataFrame, how: str = "inner", size: int | None = None) -> DataFrame:
-        """Run an ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with ``table``.
-
-        Pass the table's ``size`` in bytes where a row count tells more than the estimate.
+    def join(
+        self,
+        table: DataFrame,
+        how: str = "inner",
+        size: int | None = None,
+        onto: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join the facts with ``table``.
+
+        Args:
+            table: The rows to look up.
+            how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+            size: The table's bytes, where a row count tells more than the optimizer's estimate.
+            onto: The facts after earlier lookups, to be joined in their place.
         """
+        facts = self._facts if onto is None else onto
         if (estimated_bytes(table) if size is None else size) <= BROADCAST_BYTES:
-            return self._facts.join(F.broadcast(table), self._key, how)
+            return facts.join(F.broadcast(table), self._key, how)
         if estimated_bytes(self._facts) * self._fan_out <= UNSALTED_BYTES:
-            return self._facts.join(table, self._key, how)
-        salted_facts, hot_keys = self._salted
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        repeated = self._with_salts(table, hot_keys).withColumn("_salt", every_salt).drop("_salts")
-        return salted_facts.join(repeated, [self._key, "_salt"], how).drop("_salt")
+            return facts.join(table, self._key, how)
+        # The partition number also parts rows that are copies of one another.
+        one_salt = hash_slot(F.col("_salts"), F.spark_partition_id(), *self._facts.columns)
+        every_salt = every_slot(F.col("_salts"))
+        salted = self._with_salts(facts).withColumn("_salt", one_salt).drop("_salts")
+        repeated = self._with_salts(table).withColumn("_salt", every_salt).drop("_salts")
+        return salted.join(repeated, [self._key, "_salt"], how).drop("_salt")
 
     @cached_property
-    def _salted(self) -> tuple[DataFrame, DataFrame]:
-        facts = checkpoint(self._facts) if self._costly else self._facts
-        hot_keys = checkpoint(
-            facts.groupBy(F.col(self._key).alias("_hot_key"))
+    def _hot_keys(self) -> DataFrame:
+        return checkpoint(
+            self._facts.groupBy(F.col(self._key).alias("_hot_key"))
             .agg(F.ceil(F.count("*") * self._fan_out / ROWS_PER_SALT).alias("_salts"))
             .where("_salts > 1")
             .orderBy(F.desc("_salts"), "_hot_key")
             .limit(MAX_SALTED_KEYS)
         )
-        # The partition number also parts rows that are copies of one another.
-        salt = hash_slot(F.col("_salts"), F.spark_partition_id(), *facts.columns)
-        return self._with_salts(facts, hot_keys).withColumn("_salt", salt).drop("_salts"), hot_keys
 
-    def _with_salts(self, rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
         same_key = F.col(self._key).eqNullSafe(F.col("_hot_key"))
-        marked = rows.join(F.broadcast(hot_keys), same_key, "left")
+        marked = rows.join(F.broadcast(self._hot_keys), same_key, "left")
         return marked.drop("_hot_key").fillna({"_salts": 1})
 
 
 def lookup(
     facts: DataFrame, table: DataFrame, key: str, how: str = "inner", costly: bool = False
 ) -> DataFrame:
-    """Join possibly skewed ``facts`` to a ``table`` with one row per key. See :class:`Lookup`."""
-    return Lookup(facts, key, costly).join(table, how)
+    """Join possibly skewed ``facts`` to a ``table`` with one row per key. See :class:`Lookup`.
+
+    ``costly`` facts are checkpointed rather than computed again to count their hot keys.
+    """
+    size = estimated_bytes(table)
+    if costly and size > BROADCAST_BYTES:
+        facts = checkpoint(facts)
+    return Lookup(facts, key).join(table, how, size)
+
+
+def lookup_each(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Look up several key columns of ``facts``, each in its own table."""
+    joined = facts
+    for key, table in tables.items():
+        joined = Lookup(facts, key).join(table, how, onto=joined)
+    return joined

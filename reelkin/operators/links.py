@@ -10,7 +10,7 @@ from reelkin.functions.vectors import round_score
 from reelkin.operators.joins import lookup
 from reelkin.operators.pairs import score_pairs
 from reelkin.operators.ranking import with_rank
-from reelkin.operators.search import VectorSet
+from reelkin.operators.search import VectorSet, nearest_others
 from reelkin.operators.tags import tag_set
 from reelkin.workspace import on_all_cores
 
@@ -87,11 +87,15 @@ def rescore(documents: DataFrame, vectors: VectorSet) -> DataFrame:
     return with_rank(scored.drop("cosine"), ["id"], [F.desc("score"), "neighbor_id"])
 
 
-def churn(documents: DataFrame, lists: DataFrame) -> DataFrame:
-    """Count the targets that new ``(id, matches)`` lists would keep, drop and gain."""
+def churn(documents: DataFrame, vectors: VectorSet, k: int) -> DataFrame:
+    """Count the targets that each list would keep, drop and gain if ``vectors`` rebuilt it."""
     old = F.array_distinct(F.array_compact(F.coalesce(_targets(), F.array())))
     new = F.coalesce("matches.neighbor_id", F.array())
-    both = documents.select("id", old.alias("old")).join(lists.select("id", new.alias("new")), "id")
+    both = (
+        documents.join(vectors.rows, "id", "left_semi")
+        .join(nearest_others(vectors, k), "id", "left")
+        .select("id", old.alias("old"), new.alias("new"))
+    )
     return both.select(
         "id",
         F.size(F.array_intersect("old", "new")).alias("kept"),

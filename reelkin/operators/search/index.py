@@ -32,7 +32,9 @@ MAX_SAMPLE_VALUES = 2**24
 _SAMPLE_PER_CELL = 24
 # Comparing a score costs about as much as this many multiplications.
 _PAIR_OVERHEAD = 60
+# Every further task costs another copy of its shard, which less than this would not repay.
 _MIN_TASK_WORK = 5 * 10**8
+_MIN_TASK_QUERIES = 1024
 
 
 @dataclass(frozen=True)
@@ -194,7 +196,8 @@ class CandidateIndex:
         """Tiles per shard: enough to fit in memory, and to use all cores if the work merits it."""
         width, total = self.candidates.width, max(1, int(demand.sum()))
         work = total * self.candidates.count // self.shards * (width + _PAIR_OVERHEAD)
-        tasks = min(self.sizing.tasks(self.rows.sparkSession), work // _MIN_TASK_WORK + 1)
+        worthwhile = min(work // _MIN_TASK_WORK, total // _MIN_TASK_QUERIES) + 1
+        tasks = min(self.sizing.tasks(self.rows.sparkSession), worthwhile)
         to_fit = np.ceil(demand * query_weight / self.sizing.tile_rows(width))
         return np.maximum(to_fit, np.rint(demand * tasks / total)).astype(np.int64)
 

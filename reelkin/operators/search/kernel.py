@@ -188,6 +188,8 @@ class Leaders:
         rows, positions = map(np.concatenate, zip(*self._offers))
         scores = np.append(self.scores, self._shard.scores(self._vectors, rows, positions))
         rows, positions = np.append(self.rows, rows), np.append(self.positions, positions)
+        attained = scores >= self.floor[rows]
+        rows, positions, scores = rows[attained], positions[attained], scores[attained]
         order = np.lexsort((positions, -scores, rows.astype(np.uint16)))
         spare = self._wanted[rows[order]] - 1 - run_places(rows[order])
         kept, last = order[spare >= 0], order[spare == 0]

@@ -1,7 +1,7 @@
 """Exact nearest videos by the Jaccard overlap of their tag sets.
 
 Pairing all videos that share a tag would be quadratic in the most common tag. Instead, every set
-is ordered from its rarest tag to its most common, and a pair is judged under the first tag that
+is ordered from its rarest tag to its most common, and a pair is scored under the first tag that
 it shares. There, only a video's size and the tags after that one matter. Videos that agree on
 both are interchangeable, so the lowest ``k + 1`` ids stand for them all. The more common a tag is,
 the fewer tags can follow it, and the fewer candidates it keeps.
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.slots import hash_slot
+from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.operators.arrays import chunks, list_lengths, positions_in, spans
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import top_per_group
@@ -60,12 +60,13 @@ def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384)
             .select(hash_slot(tiles, block).alias("tile"), block, "id", "size", "rest")
         )
 
+    lanes, parts = F.col("lanes"), F.col("parts")
     found = map_tiles(
         partial(_best_in_tile, k=k),
         "id string, neighbor_id string, shared int, overlap double",
         tiles,
-        videos=placed(members, hash_slot(F.col("lanes"), "id"), _each_below("parts")),
-        candidates=placed(candidates, _each_below("lanes"), hash_slot(F.col("parts"), "id")),
+        videos=placed(members, hash_slot(lanes, "id"), every_slot(parts)),
+        candidates=placed(candidates, every_slot(lanes), hash_slot(parts, "id")),
     )
     pairs = (
         found.repartition("id")
@@ -88,10 +89,6 @@ def _members(catalog: DataFrame) -> DataFrame:
     return unnested.select("own.*", "id", "size", rest)
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
 @dataclass(frozen=True)
 class _Side:
     """Rows sorted by block and id, with ids, blocks and tags turned into numbers."""

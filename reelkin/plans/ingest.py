@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.indexing import as_int32, dense_index
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import lookup_each
 from reelkin.operators.ratings import PAIR, newer_documents
 from reelkin.sources.csv_files import bad_lines, movie_titles, parse_movie_lines, parse_rating_lines
 from reelkin.sources.keyed_store import KeyedStore
@@ -77,13 +77,11 @@ def reindex(usable: DataFrame, output_dir: str) -> DataFrame:
     def write_index(side: str) -> DataFrame:
         ids = usable.select(F.col(f"{side}_id").alias("id")).distinct()
         index = dense_index(ids, ["id"]).withColumn("idx", as_int32(F.col("idx")))
-        return write_table(index, f"{output_dir}/{side}_index")
+        return write_table(index.toDF(f"{side}_id", f"{side}_idx"), f"{output_dir}/{side}_index")
 
     sides = ("user", "movie")
     indexes = concurrently(usable.sparkSession, *[partial(write_index, side) for side in sides])
-    ratings = usable.select(*PAIR, "rating")
-    for side, index in zip(sides, indexes):
-        ratings = lookup(ratings, index.toDF(f"{side}_id", f"{side}_idx"), f"{side}_id")
+    ratings = lookup_each(usable.select(*PAIR, "rating"), dict(zip(PAIR, indexes)))
     return ratings.select("user_idx", "movie_idx", "rating", *PAIR)
 
 

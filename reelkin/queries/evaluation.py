@@ -84,7 +84,7 @@ liked AS (
     SELECT user_id, movie_id FROM usable WHERE rated_at IS NOT NULL AND rating >= 4
     EXCEPT SELECT * FROM seen),
 {sql.RANKED_UNSEEN},
-judged AS (
+assessed AS (
     SELECT user_id, count(*) AS relevant, count(rank) AS hits,
            coalesce(sum(1 / log2(rank + 1)), 0) AS gain
     FROM liked SEMI JOIN user_factors USING (user_id)
@@ -93,7 +93,7 @@ judged AS (
 SELECT user_id, relevant, hits, hits / 10 AS precision_at_10, hits / relevant AS recall_at_10,
        gain / list_sum(list_transform(range(least(10, relevant)), lambda r: 1 / log2(r + 2)))
            AS ndcg_at_10
-FROM judged
+FROM assessed
 """
 
 

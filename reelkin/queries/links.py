@@ -16,7 +16,7 @@ from reelkin.operators.links import (
 )
 from reelkin.operators.neighbors import NEIGHBOR_COUNT
 from reelkin.operators.reports import most_watched
-from reelkin.operators.search import VectorSet, nearest_others
+from reelkin.operators.search import VectorSet
 from reelkin.queries import sql_terms as sql
 from reelkin.queries.data_folder import DataFolder
 from reelkin.sources.tables import read_table
@@ -67,11 +67,7 @@ FROM scored
 def neighbor_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each stored list would change if a new model's lists were published."""
     data = DataFolder(spark, data_dir)
-    vectors = VectorSet.of(data.vectors())
-    lists = nearest_others(vectors, NEIGHBOR_COUNT)
-    if vectors.count == 1:
-        lists = vectors.rows.select("id").join(lists, "id", "left")
-    return churn(data.table("index_docs"), lists)
+    return churn(data.table("index_docs"), VectorSet.of(data.vectors()), NEIGHBOR_COUNT)
 
 
 NEIGHBOR_LIST_CHURN_SQL = f"""

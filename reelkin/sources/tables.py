@@ -59,7 +59,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def require_columns(rows: DataFrame, required: Mapping[str, str], what: str) -> DataFrame:
     """Return ``rows``, or raise an error that names every missing or mistyped column."""
-    found = dict(rows.dtypes)
+    # Timestamps with and without a zone sort alike.
+    found = {name: kind.removesuffix("_ntz") for name, kind in rows.dtypes}
     problems = [
         f"column {name} is {found.get(name, 'missing')}, expected {kind}"
         for name, kind in required.items()

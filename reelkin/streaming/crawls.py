@@ -15,7 +15,7 @@ from reelkin.operators.ranking import explode_ranked, greatest_per_key
 from reelkin.operators.reports import most_watched_per_day
 from reelkin.operators.search import VectorSet, top_matches
 from reelkin.streaming.job import Feed, StreamJob, merge_once, write_once
-from reelkin.workspace import concurrently
+from reelkin.workspace import checkpoint, concurrently
 
 
 class CatalogStream(StreamJob):
@@ -93,13 +93,14 @@ class NewVideoStream(StreamJob):
         return crawls.select(F.col("item_id").alias("id"), "tags", *CRAWL_ORDER)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        new = dedupe_items(batch, "id").join(self._documents, "id", "left_anti")
+        arrived = checkpoint(dedupe_items(batch, "id"))
+        new = arrived.join(self._documents, "id", "left_anti")
         published, _ = concurrently(
             self.spark,
             lambda: self._published,
             lambda: merge_once(self._videos, number, new, lambda rows: dedupe_items(rows, "id")),
         )
-        touched = self._videos.read().join(batch.select("id").distinct(), "id", "left_semi")
+        touched = self._videos.read().join(arrived, "id", "left_semi")
         vectors = tagged_vectors(touched, self._embedder)
         lost_direction = touched.join(vectors.rows, "id", "left_anti")
         write_once(self._lists, number, top_matches(vectors, published, self._k), lost_direction)

@@ -39,18 +39,7 @@ class ModelRefreshStream(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         if not self._state.exists():
-            unlearned = F.lit(None).cast("array<double>")
-            self._state.upsert(
-                self._start.sides().withColumns(
-                    {
-                        "features": F.col("features").cast("array<float>"),
-                        "rating_count": F.lit(0).cast("bigint"),
-                        "anchor": F.lit(TRAINED_ANCHOR),
-                        "gram": unlearned,
-                        "moment": unlearned,
-                    }
-                )
-            )
+            self._state.upsert(self._first_state())
         if awaits(self._state, number):
             state, batch = self._state.read(), on_all_cores(batch, "user_id")
             users = checkpoint(self._learn(batch, "user", state, "movie", state))
@@ -65,6 +54,17 @@ class ModelRefreshStream(StreamJob):
         """A saved version for serving, by default the newest."""
         return FactorModel.from_sides(self._state.read(version), self._start.rank)
 
+    def _first_state(self) -> DataFrame:
+        return self._start.sides().selectExpr(
+            "side",
+            "id",
+            "cast(features AS array<float>) AS features",
+            "0L AS rating_count",
+            f"{TRAINED_ANCHOR}D AS anchor",
+            "cast(NULL AS array<double>) AS gram",
+            "cast(NULL AS array<double>) AS moment",
+        )
+
     @cached_property
     def _mean_vectors(self) -> dict[str, list[float]]:
         means = F.array(*[F.avg(F.col("features")[i]) for i in range(self._start.rank)])

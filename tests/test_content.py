@@ -199,7 +199,7 @@ def test_clusters_are_tight_and_named_after_their_lowest_id(medium):
     assert sum(spread(members).sum() for members in clusters.values()) <= 0.7 * spread(unit).sum()
 
 
-@pytest.mark.parametrize(("directions", "expected"), [(3, 3), (9, 6)])
+@pytest.mark.parametrize(("directions", "expected"), [(1, 1), (3, 3), (9, 6)])
 def test_copies_do_not_cost_clusters(spark, directions, expected):
     copies = [(f"copy{number}", [2 ** (number % 3), 0]) for number in range(300)]
     others = [(f"other{number}", [1, number * 1e-7]) for number in range(1, directions)]
