@@ -86,8 +86,8 @@ def test_adjacent_tags_get_similar_vectors(medium):
 def test_every_tag_gets_its_own_vector_however_few_are_trained(odd, trained):
     settings = TagModelSettings(width=8, passes=1, partitions=2, max_trained_tags=trained)
     fitted = tuples(fit_tag_model(odd.catalog(), settings))
-    assert [tag for tag, _, _ in fitted] == sorted(set().union(*sentences(odd).values()))
-    vectors = np.array([features for _, _, features in fitted])
+    assert [tag for tag, _ in fitted] == sorted(set().union(*sentences(odd).values()))
+    vectors = np.array([features for _, features in fitted])
     assert np.isfinite(vectors).all() and vectors.any(axis=1).all()
     assert len(np.unique(vectors, axis=0)) == len(vectors)
 

@@ -203,3 +203,15 @@ def test_one_tile_equals_brute_force_despite_ties(points, metric, k, cell_count)
     batches = best_in_tile(table, Shard(table, metric, cells), table, math.inf)
     found = as_lists(row for batch in batches for row in batch.to_pylist())
     assert found == brute_force.top_lists(vectors, vectors, k, SCORERS[metric], operator.ne)
+
+
+def test_approximate_dot_products_reach_their_recall(spark):
+    users, movies = (
+        as_set(spark, dict(enumerate(clustered(count, 10, 40, seed))))
+        for seed, count in enumerate([3000, 25_000])
+    )
+    exact = as_lists(top_matches(users, movies, 10, DOT).collect())
+    rough = top_matches(users, movies, 10, DOT, recall=0.9, sizing=Sizing(direct_work=0))
+    lists = as_lists(rough.collect())
+    assert all(len(dict(lists[user])) == 10 for user in exact)
+    assert sum(score >= exact[user][-1][1] for user in exact for _, score in lists[user]) >= 27_000
