@@ -68,6 +68,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 _OPTIONS: dict[str, dict[str, Any]] = {
     "catalog": {"help": "Parquet table of raw crawls"},
     "store": {"help": "folder of the keyed document store"},
+    "documents": {"help": "Parquet table of documents"},
     "outbox": {"help": "folder that receives message payloads"},
     "output": {"help": "new folder for the job's tables"},
     "tag-model": {"help": "folder of a tag model"},
@@ -147,6 +148,13 @@ def _digest(spark: SparkSession, args: Namespace) -> None:
     print(_announcer(spark, args).post_digest(items, args.day).first().payload)
 
 
+@_command("import-documents", "documents store")
+def _import_documents(spark: SparkSession, args: Namespace) -> None:
+    """Publish an existing table of documents, one per id, to the store."""
+    sent = KeyedStore(spark, args.store).upsert(spark.read.parquet(args.documents))
+    print(f"published {sent} documents")
+
+
 @_command("refresh-fields", "catalog store")
 def _refresh_fields(spark: SparkSession, args: Namespace) -> None:
     """Update the stored documents' fields, keeping their neighbor lists."""

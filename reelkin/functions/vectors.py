@@ -9,9 +9,10 @@ SCORE_DIGITS = 4
 SCORE_SCALE = 10**SCORE_DIGITS
 
 
-def is_finite(value: Column | str) -> Column:
-    """True for a number that is neither NaN nor infinite, and null for null."""
-    return F.abs(value) < float("inf")
+def is_finite(value: Column) -> Column:
+    """True for a number that is neither null, NaN nor infinite."""
+    # Not a comparison, which Spark would take for selective and answer with Bloom filter scans.
+    return value.isNotNull() & ~F.isnan(value * 0)
 
 
 def all_finite(vector: Column | str) -> Column:

@@ -24,7 +24,7 @@ from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.functions.vectors import SCORE_SCALE, narrow, round_score
 from reelkin.operators.arrays import list_lengths, rounded_steps, runs, spans
 from reelkin.operators.joins import Lookup, lookup
-from reelkin.operators.ranking import top_per_group
+from reelkin.operators.ranking import rank_neighbors
 from reelkin.operators.tiles import map_tiles
 from reelkin.workspace import checkpoint, checkpoint_measured
 
@@ -78,8 +78,7 @@ def co_rated_neighbors(
         round_score(F.sum("dot") / F.max("norms")).alias("score"),
         F.sum("shared_raters").alias("shared_raters"),
     )
-    best = top_per_group(pairs, ["movie_id"], [F.desc("score"), "neighbor_id"], k)
-    return best.select("movie_id", "rank", "neighbor_id", "score", "shared_raters")
+    return rank_neighbors(pairs, k, key="movie_id")
 
 
 def _addressed_histories(entries: DataFrame) -> DataFrame:

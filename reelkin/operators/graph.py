@@ -56,16 +56,14 @@ def pagerank(
     graph = _Adjacency(nodes, links)
     values = graph.rows.select("id", F.lit(1 / max(graph.count, 1)).alias("pagerank"))
     # Each node also sends nothing to itself, so that nodes without incoming links stay listed.
-    recipients = F.posexplode(F.array_prepend("targets", F.col("id"))).alias("place", "recipient")
-    share = F.when(F.col("place") > 0, damping * F.col("pagerank") / F.col("degree")).otherwise(0)
+    recipients = F.posexplode(F.array_prepend("targets", F.col("id"))).alias("place", "id")
+    share = (damping * F.try_divide("pagerank", F.size("targets"))).alias("share")
+    income, total = F.expr("sum(if(place > 0, share, 0)) AS received"), F.sum("received")
     for _ in range(steps if graph.count else 0):
-        senders = graph.of(values, graph.count)
-        sent = senders.select("pagerank", F.size("targets").alias("degree"), recipients)
-        received, seen = checkpoint_measured(
-            sent.groupBy("recipient").agg(F.sum(share).alias("received")), total=F.sum("received")
-        )
-        value = F.col("received") + (1 - seen["total"]) / graph.count
-        values = received.select(F.col("recipient").alias("id"), value.alias("pagerank"))
+        sent = graph.of(values, graph.count).select(share, recipients)
+        received, seen = checkpoint_measured(sent.groupBy("id").agg(income), total=total)
+        for_everyone = (1 - seen["total"]) / graph.count
+        values = received.select("id", (F.col("received") + for_everyone).alias("pagerank"))
     return values
 
 

@@ -9,7 +9,7 @@ from reelkin.functions.entries import entry_score, entry_target
 from reelkin.functions.vectors import round_score
 from reelkin.operators.joins import lookup
 from reelkin.operators.pairs import score_pairs
-from reelkin.operators.ranking import with_rank
+from reelkin.operators.ranking import rank_neighbors
 from reelkin.operators.search import VectorSet, nearest_others
 from reelkin.operators.tags import tag_set
 from reelkin.workspace import on_all_cores
@@ -84,7 +84,7 @@ def rescore(documents: DataFrame, vectors: VectorSet) -> DataFrame:
     """Score and rank the stored links under ``vectors``, dropping those without both ends."""
     measured = score_pairs(links(documents), {"id": vectors, "neighbor_id": vectors}, ["id"])
     scored = measured.where("cosine IS NOT NULL").withColumn("score", round_score("cosine"))
-    return with_rank(scored.drop("cosine"), ["id"], [F.desc("score"), "neighbor_id"])
+    return rank_neighbors(scored).select(*scored.drop("cosine").columns, "rank")
 
 
 def churn(documents: DataFrame, vectors: VectorSet, k: int) -> DataFrame:

@@ -26,6 +26,15 @@ def top_per_group(
     return with_rank(rows, group, order).where(F.col("rank") <= k)
 
 
+def rank_neighbors(
+    edges: DataFrame, k: int | None = None, by: str = "score", key: str = "id"
+) -> DataFrame:
+    """Rank each ``key``'s edges by a falling score, ties by ``neighbor_id``, and keep ``k``."""
+    ranked = with_rank(edges, [key], [F.desc(by), "neighbor_id"])
+    kept = ranked if k is None else ranked.where(F.col("rank") <= k)
+    return kept.select(key, "rank", *edges.drop(key).columns)
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by the columns ``by``, nulls lowest."""
     window = Window.partitionBy(*key).orderBy(*[F.desc_nulls_last(name) for name in by])

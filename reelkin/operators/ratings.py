@@ -20,7 +20,8 @@ _SKETCH_BITS = 14
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Keep the rows with both ids and a finite rating. Repeats stay."""
-    return ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL").where(is_finite("rating"))
+    identified = ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL")
+    return identified.where(is_finite(F.col("rating")))
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

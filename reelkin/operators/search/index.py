@@ -199,7 +199,8 @@ class CandidateIndex:
         worthwhile = min(work // _MIN_TASK_WORK, total // _MIN_TASK_QUERIES) + 1
         tasks = min(self.sizing.tasks(self.rows.sparkSession), worthwhile)
         to_fit = np.ceil(demand * query_weight / self.sizing.tile_rows(width))
-        return np.maximum(to_fit, np.rint(demand * tasks / total)).astype(np.int64)
+        to_occupy = np.diff(np.rint(np.cumsum(demand) * tasks / total), prepend=0)
+        return np.maximum(to_fit, to_occupy).astype(np.int64)
 
     def _per_query(self, compute: Callable[..., pa.Array], result: str, *inputs: str) -> Column:
         atlas = self.atlas

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.operators.arrays import chunks, list_lengths, positions_in, spans
 from reelkin.operators.joins import lookup
-from reelkin.operators.ranking import top_per_group
+from reelkin.operators.ranking import rank_neighbors, top_per_group
 from reelkin.operators.tags import tag_set
 from reelkin.operators.tiles import map_tiles
 from reelkin.workspace import checkpoint, checkpoint_measured
@@ -73,8 +73,7 @@ def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384)
         .groupBy("id", "neighbor_id")
         .agg(F.max("shared").alias("shared"), F.max("overlap").alias("overlap"))
     )
-    best = top_per_group(pairs, ["id"], [F.desc("overlap"), "neighbor_id"], k)
-    return best.select("id", "rank", "neighbor_id", "shared", "overlap")
+    return rank_neighbors(pairs, k, by="overlap")
 
 
 def _members(catalog: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from reelkin.cli import main
 from reelkin.sources.model_folders import save_legacy_model
+from reelkin.sources.tables import table_path
 from tests.odd_tables import MOVIES
 
 
@@ -32,6 +33,16 @@ def test_content_commands_share_a_store(run, odd, tmp_path):
     assert odd.spark.read.json(f"{tmp_path}/export").count() == odd.catalog().count()
 
 
+def test_bare_id_lists_are_published_over_imported_documents(run, small_dir, tmp_path):
+    def table(name):
+        return table_path(small_dir, name)
+
+    assert "published" in run("import-documents", documents=table("index_docs"), store=tmp_path)
+    inputs = {"catalog": table("video_crawls"), "vectors": table("item_vectors")}
+    assert "published" in run("similar-video-ids", store=tmp_path, **inputs)
+    assert len(list((tmp_path / "versions").glob("0*.json"))) == 2
+
+
 def test_the_digest_takes_its_day_and_wording(run, odd, tmp_path):
     wording = {"heading": "Top:", "link_prefix": "https://example.org/"}
     catalog = odd.path("video_crawls")
