@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin.functions.slots import hash_slot
+
+# Up to this k, Spark cuts each group to its top k before the shuffle as well.
+EARLY_CUT_LIMIT = 1000
+
 
 def with_rank(
     rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str]
@@ -20,9 +25,12 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group, with their ``rank``.
 
-    Spark applies the limit before the shuffle as well, so a hot group sends at most ``k``
-    rows from each input partition.
+    A hot group is cut down in pieces first: per input partition, or for a large ``k`` per salt.
     """
+    if k > EARLY_CUT_LIMIT:
+        salts = rows.sparkSession.sparkContext.defaultParallelism
+        salted = rows.withColumn("_salt", hash_slot(salts, *rows.columns))
+        rows = with_rank(salted, [*group, "_salt"], order).where(F.col("rank") <= k).drop("_salt")
     return with_rank(rows, group, order).where(F.col("rank") <= k)
 
 

@@ -3,6 +3,21 @@
 Candidates are clustered into cells, and the cells are packed into shards of bounded size.
 A query goes to its nearest shard first, and then only to the shards that a bound says could
 still improve its list. Tasks emit winners only; the pairs themselves are never shuffled.
+
+Terms used throughout the package:
+
+cell
+    The candidates nearest to one cluster center.
+shard
+    As many candidates, from adjacent cells, as one task may hold.
+tile
+    One task's work: a shard and some of the queries that visit it. A shard has one tile per lane.
+floor
+    A score that a query's list is known to reach. Whatever cannot attain it is skipped.
+lag
+    How much less a cell's center appeals to a query than the best center does.
+reach
+    The greatest lag that a search still visits. It is infinite for an exact search.
 """
 
 from reelkin.operators.search.histogram import score_histogram

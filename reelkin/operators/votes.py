@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from reelkin.operators.indexing import dense_index, resolve_index
 from reelkin.operators.joins import Lookup, lookup
 from reelkin.operators.links import links
-from reelkin.operators.ranking import greatest_per_key, in_rank_order, top_per_group
+from reelkin.operators.ranking import (
+    EARLY_CUT_LIMIT,
+    greatest_per_key,
+    in_rank_order,
+    top_per_group,
+)
 from reelkin.operators.ratings import PAIR, liked
 from reelkin.operators.recommend import LIST_LENGTH
 from reelkin.workspace import checkpoint, checkpoint_counted, concurrently
@@ -26,7 +31,7 @@ _VOTE = ["user_id", "offered_movie", "video", "votes", "because"]
 
 
 def most_linked_from_likes(
-    current: DataFrame, documents: DataFrame, k: int = LIST_LENGTH, head: int = 1000
+    current: DataFrame, documents: DataFrame, k: int = LIST_LENGTH, head: int = EARLY_CUT_LIMIT
 ) -> DataFrame:
     """Return ``(user_id, rank, id, votes, because_id)`` for each user's ``k`` best videos.
 

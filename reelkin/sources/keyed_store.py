@@ -68,6 +68,19 @@ class KeyedStore:
         merged = self._merged(chosen.layers, chosen.schema)
         return merged.where("NOT _deleted").drop("_version", "_deleted")
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the key ranges of ``rows``, to join them with.
+
+        Parquet skips the rest, so keys that start with a time or a counter stay cheap to look up
+        however long the history grows.
+        """
+        extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in self.key]
+        (ranges,) = rows.agg(*extremes).toArrow().to_pylist()
+        stored = self.read()
+        for name, (low, high) in ranges.items():
+            stored = stored.where(F.col(name).between(low, high))
+        return stored
+
     def count(self) -> int:
         """The number of rows, 0 for an absent store."""
         return self.read().count() if self.exists() else 0
@@ -158,8 +171,10 @@ class KeyedStore:
             return layers
         first_size, *later_sizes = [(self._root / layer).size() for layer in layers]
         if 2 * sum(later_sizes) < first_size:
-            return [layers[0], self._write(self._merged(layers[1:], schema))]
-        return [self._write(self._merged(layers, schema).where("NOT _deleted"))]
+            kept, merged = layers[:1], self._merged(layers[1:], schema)
+        else:
+            kept, merged = [], self._merged(layers, schema).where("NOT _deleted")
+        return [*kept, self._write(merged.sortWithinPartitions(*self.key))]
 
     def _merged(self, layers: Sequence[str], schema: dict[str, Any]) -> DataFrame:
         """The newest row of every key. The first, usually largest, layer is only filtered."""

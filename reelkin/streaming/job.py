@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelkin.sources.files import Location
 from reelkin.sources.keyed_store import KeyedStore
 from reelkin.sources.tables import SCHEMAS
+from reelkin.workspace import checkpoint
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -100,7 +101,9 @@ def merge_once(
     """Reduce ``rows`` together with the stored rows of the same keys to one row per key."""
     merged = reduce(rows)
     if store.exists():
-        merged = reduce(merged.unionByName(store.read().join(merged, store.key, "left_semi")))
+        arrived = checkpoint(merged)
+        stored = store.read_around(arrived).join(arrived, store.key, "left_semi")
+        merged = reduce(arrived.unionByName(stored))
     write_once(store, number, merged)
 
 

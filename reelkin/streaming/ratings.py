@@ -56,8 +56,8 @@ class DailyRatingStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, ratings: Feed) -> None:
         super().__init__(spark, folder)
         self._ratings = ratings
-        self._events = self.store("events", *PAIR, "rating", "rated_at")
-        self._totals = self.store("totals", "movie_id", "rated_on")
+        self._events = self.store("events", "rated_at", *PAIR, "rating")
+        self._totals = self.store("totals", "rated_on", "movie_id")
 
     def source(self) -> DataFrame:
         ratings = usable_ratings(self._ratings.read(self.spark, "ratings"))
@@ -67,7 +67,7 @@ class DailyRatingStream(StreamJob):
         event = self._events.key
         late = F.bool_and(elapsed_micros("rated_at", "received_at") > MICROS_PER_DAY)
         arrived = batch.groupBy(*event).agg(late.cast("int").alias("late"))
-        known = self._events.read() if self._events.exists() else arrived.limit(0)
+        known = self._events.read_around(batch) if self._events.exists() else arrived.limit(0)
         compared = arrived.join(known.withColumnRenamed("late", "was_late"), event, "left")
         news = checkpoint(compared.where("was_late IS NULL OR late < was_late"))
         amounts = news.select(

@@ -35,7 +35,8 @@ class RequestStream(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         if self._answers.exists():
-            batch = batch.distinct().join(self._answers.read(), "request_id", "left_anti")
+            answered = self._answers.read_around(batch)
+            batch = batch.distinct().join(answered, "request_id", "left_anti")
         answers = answer_requests(self._model, batch)
         movie_ids = F.col("recommendations.movie_id").alias("movie_ids")
         write_once(self._answers, number, answers.select("*", movie_ids).drop("recommendations"))
@@ -57,7 +58,7 @@ class FollowupStream(StreamJob):
         super().__init__(spark, folder)
         self._requests, self._ratings, self._model = requests, ratings, model
         self._request_log = self.store("requests", "request_id")
-        self._rating_log = self.store("ratings", *PAIR, "rated_at")
+        self._rating_log = self.store("ratings", "rated_at", *PAIR)
         self._followups = self.store("followups", "request_id")
 
     def source(self) -> DataFrame:

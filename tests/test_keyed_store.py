@@ -70,6 +70,14 @@ def test_null_keys_and_changed_types_are_refused(spark, store):
     assert store.latest().number == 1
 
 
+def test_reading_around_some_keys_gives_their_newest_rows(spark, store):
+    store.upsert(documents(spark, a="old", b="old", c="old", d="old"))
+    store.upsert(documents(spark, b="new", e="new"))
+    around = store.read_around(documents(spark, b=None, c=None))
+    assert tuples(around) == [("b", "new"), ("c", "old")]
+    assert tuples(store.read_around(documents(spark))) == []
+
+
 def test_replace_starts_afresh(spark, store):
     store.upsert(documents(spark, a="old"))
     store.replace(documents(spark, b="new"), {"reason": "rebuild"})

@@ -10,6 +10,7 @@ from reelkin.operators.embedding import sum_vectors
 from reelkin.operators.indexing import as_int32, dense_index, resolve_index
 from reelkin.operators.joins import lookup
 from reelkin.operators.pairs import score_pairs
+from reelkin.operators.ranking import top_per_group
 from reelkin.operators.search import VectorSet
 from reelkin.operators.tag_overlap import overlap_neighbors
 from reelkin.operators.votes import most_linked_from_likes
@@ -57,6 +58,13 @@ def test_copies_of_one_row_reach_every_partition(unadapted, salted_joins, monkey
     assert max(sizes) < 6400 / 3
 
 
+def test_a_long_top_list_is_cut_in_salted_pieces(spark):
+    rows = spark.range(30_000).selectExpr("id < 10 AS small", "id")
+    top = top_per_group(rows, ["small"], [F.desc("id")], 1500)
+    hot = [(False, 30_000 - rank, rank) for rank in range(1, 1501)]
+    assert_same_rows(top, hot + [(True, 10 - rank, rank) for rank in range(1, 11)])
+
+
 def test_a_dense_index_spans_partitions_and_resolves_back(unadapted):
     names = unadapted.range(1000).select(F.col("id").cast("string"))
     index = dense_index(names, ["id"])
