@@ -24,22 +24,17 @@ def fit_biases(usable: DataFrame, sweeps: int = 10, shrinkage: float = 10.0) ->
     id_counts = [F.approx_count_distinct(key).alias(key) for key in PAIR]
     seen = ratings.agg(F.avg("rating").alias("mean"), *id_counts).first()
     mean = F.lit(seen["mean"]).cast("double")
-    lookups = {key: Lookup(ratings, key) for key in PAIR}
-    rating_count = F.count("*").alias("rating_count")
     residual = F.col("rating") - mean - F.col("bias")
+    rating_count = F.count("*").alias("rating_count")
     bias = (F.sum(residual) / (F.count("*") + shrinkage)).alias("bias")
 
-    def refit(key: str, other_key: str, other_biases: DataFrame | None) -> DataFrame:
-        if other_biases is None:
-            rows = ratings.withColumn("bias", F.lit(0.0))
-        else:
-            rows = lookups[other_key].join(other_biases, size=seen[other_key] * _BIAS_ROW_BYTES)
-        return rows.groupBy(key).agg(rating_count, bias)
-
-    users = None
-    for _ in range(sweeps):
-        movies = refit("movie_id", "user_id", users)
-        users = checkpoint(refit("user_id", "movie_id", movies))
+    with Lookup(ratings, "user_id") as by_user, Lookup(ratings, "movie_id") as by_movie:
+        with_users = ratings.withColumn("bias", F.lit(0.0))
+        for _ in range(sweeps):
+            movies = with_users.groupBy("movie_id").agg(rating_count, bias)
+            with_movies = by_movie.join(movies, size=seen["movie_id"] * _BIAS_ROW_BYTES)
+            users = checkpoint(with_movies.groupBy("user_id").agg(rating_count, bias))
+            with_users = by_user.join(users, size=seen["user_id"] * _BIAS_ROW_BYTES)
     users = users.selectExpr("'user' AS side", "user_id AS id", "rating_count", "bias")
     movies = movies.selectExpr("'movie' AS side", "movie_id AS id", "rating_count", "bias")
     return users.unionByName(movies).withColumn("global_mean", mean)

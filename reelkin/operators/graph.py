@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.joins import broadcast_if_small, lookup
+from reelkin.operators.joins import Lookup, broadcast_if_small, lookup
 from reelkin.operators.links import as_unordered, mirror_pairs
 from reelkin.workspace import checkpoint, checkpoint_counted, checkpoint_measured, scratch_table
 
@@ -59,11 +59,12 @@ def pagerank(
     recipients = F.posexplode(F.array_prepend("targets", F.col("id"))).alias("place", "id")
     share = (damping * F.try_divide("pagerank", F.size("targets"))).alias("share")
     income, total = F.expr("sum(if(place > 0, share, 0)) AS received"), F.sum("received")
-    for _ in range(steps if graph.count else 0):
-        sent = graph.of(values, graph.count).select(share, recipients)
-        received, seen = checkpoint_measured(sent.groupBy("id").agg(income), total=total)
-        for_everyone = (1 - seen["total"]) / graph.count
-        values = received.select("id", (F.col("received") + for_everyone).alias("pagerank"))
+    with Lookup(graph.rows, "id") as senders:
+        for _ in range(steps if graph.count else 0):
+            sent = senders.join(values, size=graph.bytes_for(graph.count)).select(share, recipients)
+            received, seen = checkpoint_measured(sent.groupBy("id").agg(income), total=total)
+            for_everyone = (1 - seen["total"]) / graph.count
+            values = received.select("id", (F.col("received") + for_everyone).alias("pagerank"))
     return values
 
 
@@ -75,18 +76,18 @@ def hops_from(starts: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFram
     graph = _Adjacency(nodes, links)
     frontier, found = checkpoint_counted(starts.selectExpr("id", "0 AS hops", "id AS start_id"))
     reached, reached_count = frontier, found
-    for step in count(1):
-        arrivals = graph.of(frontier, found).withColumn("id", F.explode("targets"))
-        nearest = arrivals.groupBy("id").agg(
-            (F.min("hops") + 1).alias("hops"), F.min("start_id").alias("start_id")
-        )
-        known = broadcast_if_small(reached, graph.bytes_for(reached_count))
-        frontier, found = checkpoint_counted(nearest.join(known, "id", "left_anti"))
-        if not found:
-            break
-        reached, reached_count = reached.unionByName(frontier), reached_count + found
-        if step % _FRONTIERS_PER_TABLE == 0:
-            reached = scratch_table(reached.hint("rebalance"))
+    nearest = (F.min("hops") + 1).alias("hops"), F.min("start_id").alias("start_id")
+    with Lookup(graph.rows, "id") as senders:
+        for step in count(1):
+            sent = senders.join(frontier, size=graph.bytes_for(found))
+            arrivals = sent.withColumn("id", F.explode("targets")).groupBy("id").agg(*nearest)
+            known = broadcast_if_small(reached, graph.bytes_for(reached_count))
+            frontier, found = checkpoint_counted(arrivals.join(known, "id", "left_anti"))
+            if not found:
+                break
+            reached, reached_count = reached.unionByName(frontier), reached_count + found
+            if step % _FRONTIERS_PER_TABLE == 0:
+                reached = scratch_table(reached.hint("rebalance"))
     return nodes.select("id").join(reached, "id", "left")
 
 
@@ -107,10 +108,6 @@ class _Adjacency:
         """An upper bound on the size of a state table with that many nodes."""
         return nodes * self._row_bytes
 
-    def of(self, state: DataFrame, nodes: int) -> DataFrame:
-        """Add the ``targets`` to a state table with that many nodes."""
-        return self.rows.join(broadcast_if_small(state, self.bytes_for(nodes)), "id")
-
 
 def _lowest_hashed_neighbor(pairs: DataFrame, seed: int) -> DataFrame:
     """``(id, leader)`` for every paired node. A node may be its own leader."""

@@ -30,12 +30,26 @@ class Lookup:
     A table is broadcast only if its size allows it. Otherwise the hot keys of large facts are
     counted, once for all joins, and their rows are salted while their table rows are repeated.
     An inner join may also meet about ``fan_out`` rows per key, and is then salted more finely.
+
+    An iterative job uses the lookup as a context manager. Large facts are then shuffled once and
+    kept in that layout until the block ends, and each join moves only its table.
     """
 
     def __init__(self, facts: DataFrame, key: str, fan_out: int = 1) -> None:
         self._facts = facts
         self._key = key
         self._fan_out = fan_out
+        self._keep_layout = False
+        self._layout: DataFrame | None = None
+
+    def __enter__(self) -> Lookup:
+        self._keep_layout = True
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._layout is not None:
+            self._layout.unpersist()
+        self._keep_layout, self._layout = False, None
 
     def join(
         self,
@@ -57,12 +71,21 @@ class Lookup:
             return facts.join(F.broadcast(table), self._key, how)
         if estimated_bytes(self._facts) * self._fan_out <= UNSALTED_BYTES:
             return facts.join(table, self._key, how)
+        salted = self._laid_out() if self._keep_layout and onto is None else self._salted(facts)
+        repeated = self._with_salts(table).withColumn("_salt", every_slot(F.col("_salts")))
+        return salted.join(repeated.drop("_salts"), [self._key, "_salt"], how).drop("_salt")
+
+    def _salted(self, facts: DataFrame) -> DataFrame:
         # The partition number also parts rows that are copies of one another.
-        one_salt = hash_slot(F.col("_salts"), F.spark_partition_id(), *self._facts.columns)
-        every_salt = every_slot(F.col("_salts"))
-        salted = self._with_salts(facts).withColumn("_salt", one_salt).drop("_salts")
-        repeated = self._with_salts(table).withColumn("_salt", every_salt).drop("_salts")
-        return salted.join(repeated, [self._key, "_salt"], how).drop("_salt")
+        salt = hash_slot(F.col("_salts"), F.spark_partition_id(), *self._facts.columns)
+        return self._with_salts(facts).withColumn("_salt", salt).drop("_salts")
+
+    def _laid_out(self) -> DataFrame:
+        if self._layout is None:
+            keys = self._key, "_salt"
+            arranged = self._salted(self._facts).repartition(*keys).sortWithinPartitions(*keys)
+            self._layout = arranged.persist()
+        return self._layout
 
     @cached_property
     def _hot_keys(self) -> DataFrame:

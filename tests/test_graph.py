@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reelkin.operators.graph import connected_groups, hops_from, pagerank
+from reelkin.operators.links import links
 from reelkin.queries.links import hops_from_most_watched, neighbor_pagerank
 from tests.tables import assert_same_rows, frame, records, tuples
 
@@ -36,6 +37,13 @@ def test_pagerank_equals_power_iteration(odd, targets):
     assert_same_rows(neighbor_pagerank(odd.spark, odd.root), list(values.items()), 1e-12)
 
 
+def test_pagerank_is_the_same_when_the_graph_is_too_large_to_broadcast(odd, request):
+    documents = odd.table("index_docs")
+    expected = tuples(pagerank(documents, links(documents), steps=3))
+    request.getfixturevalue("salted_joins")
+    assert_same_rows(pagerank(documents, links(documents), steps=3), expected, 1e-12)
+
+
 def test_hops_equal_a_breadth_first_search(odd, targets):
     views = tuples(odd.table("index_docs").select("id", "watch").dropna())
     frontier = {name: name for name, _ in sorted(views, key=lambda row: -row[1])[:3]}

@@ -8,7 +8,7 @@ from reelkin.operators import embedding, joins
 from reelkin.operators.co_rating import co_rated_neighbors
 from reelkin.operators.embedding import sum_vectors
 from reelkin.operators.indexing import as_int32, dense_index, resolve_index
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import Lookup, lookup
 from reelkin.operators.pairs import score_pairs
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.search import VectorSet
@@ -58,6 +58,20 @@ def test_copies_of_one_row_reach_every_partition(unadapted, salted_joins, monkey
     assert max(sizes) < 6400 / 3
 
 
+def test_a_reused_lookup_shuffles_its_facts_only_once(unadapted, salted_joins, capsys):
+    facts = unadapted.range(90).selectExpr("if(id < 30, 0, id) AS key", "id AS fact")
+    table = unadapted.range(50).selectExpr("id AS key", "-id AS value")
+
+    with Lookup(facts, "key") as reused:
+        joined = reused.join(table)
+        assert_same_rows(joined, facts.join(table, "key"))
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+    reused.join(table).explain()
+    assert "InMemoryTableScan" not in capsys.readouterr().out
+
+
 def test_a_long_top_list_is_cut_in_salted_pieces(spark):
     rows = spark.range(30_000).selectExpr("id < 10 AS small", "id")
     top = top_per_group(rows, ["small"], [F.desc("id")], 1500)

@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from reelkin.models.als import AlsSettings, TrainingSet, fit_als
+from reelkin.models import als
+from reelkin.models.als import AlsSettings, BlockedTraining, fit_als
 from reelkin.operators.ratings import PAIR
 from reelkin.plans import training as jobs
 from reelkin.queries import training
@@ -98,7 +99,7 @@ def test_factors_reproduce_the_ratings_under_their_original_ids(medium):
 
 def test_a_hot_id_trains_in_parts_and_is_solved_from_all_its_ratings(medium):
     ratings = rating_rows(medium.usable_ratings())
-    model = TrainingSet(medium.usable_ratings(), ratings_per_id=300).fit()
+    model = BlockedTraining(medium.usable_ratings(), ratings_per_id=300).fit()
     users, movies = vectors_of(model.sides())
     assert len(users) + len(movies) == model.sides().count() == len(side_counts(ratings))
     assert error(users, movies, ratings) <= 0.7 * np.std([row[2] for row in ratings])
@@ -107,9 +108,22 @@ def test_a_hot_id_trains_in_parts_and_is_solved_from_all_its_ratings(medium):
     np.testing.assert_allclose(users[busiest], solve_side(ratings, 0, movies)[busiest], atol=1e-5)
 
 
+def test_ratings_beyond_the_limits_of_mllib_train_by_joins(medium, monkeypatch):
+    monkeypatch.setattr(als, "MAX_BLOCKED_RATINGS", 1000)
+    prepared = als.prepare_training(medium.usable_ratings())
+    ratings = rating_rows(medium.usable_ratings())
+    assert isinstance(prepared, als.JoinedTraining) and prepared.count == len(ratings)
+    users, movies = vectors_of(prepared.fit(AlsSettings(iterations=2)).sides())
+    assert error(users, movies, ratings) <= 0.7 * np.std([row[2] for row in ratings])
+    for movie, expected in solve_side(ratings, 1, users).items():
+        np.testing.assert_allclose(movies[movie], expected, atol=1e-5)
+    interests = prepared.fit(AlsSettings(rank=2, iterations=1, implicit=True))
+    assert interests.sides().count() == len(side_counts(ratings))
+
+
 def test_a_split_id_gets_the_confidence_weighted_solution(odd):
     pairs = odd.usable_ratings().groupBy(*PAIR).count().withColumnRenamed("count", "rating")
-    model = TrainingSet(pairs, ratings_per_id=20).fit(AlsSettings(rank=3, implicit=True))
+    model = BlockedTraining(pairs, ratings_per_id=20).fit(AlsSettings(rank=3, implicit=True))
     users, movies = vectors_of(model.sides())
     counts = {movie: count for user, movie, count in tuples(pairs) if user == -5}
     y, n = np.array(list(movies.values())), np.array([counts.get(movie, 0) for movie in movies])
