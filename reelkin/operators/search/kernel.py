@@ -96,14 +96,15 @@ class Screen:
         """Yield the query rows, candidate positions and score ceilings of the pairs that pass.
 
         Every query visits its best segment first. Once it has a floor, it skips the cells that
-        lag by more than ``reach``.
+        lag by more than ``reach``. An approximate list also skips those that could only tie.
         """
         shard = self._shard
         scores, lag = (side[shard.segment_cell] for side in shard.cells.outlook(self._sketches))
         ceilings = shard.cells.ceilings(scores, shard.segment_cell, shard.segment_radius)
         home = lag.argmin(axis=0)
+        gain = 0.0 if self._depth is None else shard.metric.least_gain(reach)
         for at_home, (number, segment) in product((True, False), enumerate(shard.segments)):
-            promising = ceilings[number] >= self._bar(slice(None))
+            promising = ceilings[number] >= self._bar(slice(None)) + gain / self._scale
             in_reach = at_home | (lag[number] <= reach) | (self._floor == -np.inf)
             for visitors in _batches(promising & in_reach & ((home == number) == at_home)):
                 rows, products, passed = self._visit(visitors, segment)

@@ -141,9 +141,9 @@ class _ListSearch:
 
         home = index.visit(probes.rows, F.array(index.home_shard()))
         nearby = checkpoint(self._scan(home, probes, reach))
-        floors = nearby.select("id", F.try_element_at("matches", "wanted").score.alias("attained"))
-        informed = home.rows.join(floors, "id", "left")
-        informed = informed.withColumn("floor", F.coalesce("attained", "floor")).drop("attained")
+        to_beat = F.try_element_at("matches", "wanted").score + index.metric.least_gain(reach)
+        informed = home.rows.join(nearby.select("id", to_beat.alias("to_beat")), "id", "left")
+        informed = informed.withColumn("floor", F.coalesce("to_beat", "floor")).drop("to_beat")
         elsewhere = F.array_remove(index.promising_shards(reach), F.col("shard"))
         further = self._scan(index.visit(informed, elsewhere), probes, reach)
 

@@ -26,6 +26,14 @@ class Metric:
         """The most that rounding can move a score."""
         return 0.5 / SCORE_SCALE if self.rounded else 0.0
 
+    def least_gain(self, reach: float) -> float:
+        """By how much a candidate must beat a list's last score to be worth a visit.
+
+        An exact list needs the lowest ids among ties. An approximate one is content with any,
+        so a huge group of near copies does not have to meet itself.
+        """
+        return 0.0 if reach == np.inf else 2 * self.half_step
+
     def divisors(self, vectors: np.ndarray) -> np.ndarray:
         """What each vector contributes to the denominator of a score."""
         return narrowed_norms(vectors) if self.cosine else np.ones(len(vectors))

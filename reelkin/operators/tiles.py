@@ -22,11 +22,11 @@ def map_tiles(
     layout = {side: dict(rows.drop("tile").dtypes) for side, rows in sides.items()}
 
     def padded(number: int, own: str) -> DataFrame:
-        columns = [
-            f"{f'`{name}`' if side == own else _blank(kind)} AS {side}_{name}"
-            for side, kinds in layout.items()
-            for name, kind in kinds.items()
-        ]
+        columns = []
+        for side, kinds in layout.items():
+            for name, kind in kinds.items():
+                value = f"`{name}`" if side == own else _blank(kind)
+                columns.append(f"{value} AS {side}_{name}")
         return sides[own].selectExpr("int(tile) AS tile", f"{number}Y AS side", *columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,7 @@ class ModelRefreshStream(StreamJob):
         if not self._state.exists():
             self._state.upsert(self._first_state())
         if awaits(self._state, number):
-            state, batch = self._state.read(), on_all_cores(batch, "user_id")
+            state, batch = self._state.read(), on_all_cores(batch, *PAIR)
             users = checkpoint(self._learn(batch, "user", state, "movie", state))
             movies = self._learn(batch, "movie", state, "user", users)
             write_once(self._state, number, users.unionByName(movies))

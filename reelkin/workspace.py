@@ -79,10 +79,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread an input that has too few file splits to share out costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SPLIT_BYTES else rows
+    return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _SPLIT_BYTES else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

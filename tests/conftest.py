@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

@@ -161,6 +161,14 @@ def test_approximate_search_reaches_its_recall(spark, tile_rows):
     assert {(i, i + 1, 1.0) for i in range(0, 200, 2)} <= set(most_pairs)
 
 
+def test_an_approximate_search_gives_near_copies_full_lists_of_one_another(spark):
+    matrix = clustered(3000)
+    matrix[:1000] = matrix[0] + np.random.default_rng(1).normal(0, 1e-3, (1000, 40))
+    vectors, sizing = as_set(spark, dict(enumerate(matrix))), Sizing(tile_values=400 * 128)
+    lists = as_lists(nearest_others(vectors, 5, recall=0.9, sizing=sizing).collect())
+    assert all(list(dict(lists[copy]).values()) == [1.0] * 5 for copy in range(1000))
+
+
 def test_a_hot_cell_is_split_over_shards(spark):
     vectors = as_set(spark, with_copies(3000))
     index = CandidateIndex.build(vectors, 3000, ROUNDED_COSINE, Sizing(tile_values=200 * 128))
