@@ -78,6 +78,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "ratings-csv": {"help": "headerless CSV of user id, movie id and rating"},
     "movies-csv": {"help": "headerless CSV of movie id and title"},
     "requests": {"help": "Parquet table of requests or users"},
+    "users": {"default": None, "help": "Parquet table of users whose lists are written apart"},
     "user": {"type": int, "help": "a user id"},
     "count": {"type": int, "default": PICK_COUNT, "help": "movies per user"},
     "day": {"type": date.fromisoformat, "default": None, "help": "the digest's day, else today"},
@@ -185,11 +186,11 @@ def _send(spark: SparkSession, args: Namespace) -> None:
     send_documents(KeyedStore(spark, args.store).read(), _connector(args))
 
 
-@_command("train", "format resource option id-field model requests output seed")
+@_command("train", "format resource option id-field model users output seed")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a rating model to rating documents, save it and write its top lists."""
     source, settings = _connector(args, args.id_field), AlsSettings(seed=args.seed)
-    requested = spark.read.parquet(args.requests)
+    requested = spark.read.parquet(args.users) if args.users else None
     run = training.train_and_evaluate(spark, source, args.model, args.output, requested, settings)
     print(f"training RMSE: {run.rmse}")
 

@@ -107,7 +107,8 @@ def churn(documents: DataFrame, vectors: VectorSet, k: int) -> DataFrame:
 def prune_entries(documents: DataFrame) -> DataFrame:
     """Drop null entries and those that lead to none of ``documents``, counted in ``removed``."""
     stored = documents.select(F.col("id").alias("neighbor_id"))
-    entries = documents.select("id", F.explode(F.array_compact("sim")).alias("entry"))
+    lists = on_all_cores(documents.select("id", "sim"), "id")
+    entries = lists.select("id", F.explode(F.array_compact("sim")).alias("entry"))
     aimed = entries.withColumn("neighbor_id", entry_target("entry"))
     dead_ends = lookup(aimed, stored, "neighbor_id", "left_anti")
     per_document = dead_ends.groupBy("id").agg(F.collect_set("entry").alias("_dead"))

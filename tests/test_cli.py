@@ -58,9 +58,10 @@ def test_rating_commands_train_convert_and_serve(run, odd, tmp_path):
     (tmp_path / "ratings.csv").write_text("-5,1,4\n")
     movies = {"movies_csv": tmp_path / "movies.csv"}
     requests = {"requests": odd.path("rec_requests")}
-    trained = {"model": tmp_path / "model", "output": tmp_path / "trained", **requests}
+    trained = {"model": tmp_path / "model", "output": tmp_path / "trained"}
     assert "RMSE" in run("train", resource=odd.path("rating_docs"), **trained)
-    run("titled-picks", ratings_csv=tmp_path / "ratings.csv", count=2, **movies, **trained)
+    ratings = {"ratings_csv": tmp_path / "ratings.csv"}
+    run("titled-picks", count=2, **ratings, **movies, **requests, **trained)
     (picks,) = odd.spark.read.parquet(f"{tmp_path}/trained/picks").collect()
     assert picks.titles == "".join(f"Film {movie}," for movie in picks.movie_ids[:2])
 
