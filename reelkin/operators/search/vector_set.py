@@ -55,7 +55,7 @@ class Sizing:
     Attributes:
         tile_values: How many numbers either side of a tile may hold.
         direct_work: Up to this many multiplications, scanning beats building cells first.
-        untrimmed_pairs: Beyond this many pairs, copies that no list can hold are set aside.
+        untrimmed_pairs: Beyond this many pairs, groups of equal vectors are cut down first.
         parallelism: How many tasks to keep busy; by default, all cores of the cluster.
     """
 
