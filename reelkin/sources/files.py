@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -22,6 +23,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, in the form that PyArrow's file systems take."""
+        qualified = self._system.makeQualified(self._handle).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", qualified)
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._handle)
