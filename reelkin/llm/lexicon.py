@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# An entry that ends in this stands for every word that starts with exactly its letters.
+# An entry that ends in this stands for every longer word that starts with exactly its letters.
 WILDCARD = "*"
 
 
@@ -84,9 +84,9 @@ class FuzzyLexicon:
             node, edits, owed = position = pending.pop()
             if edits <= node.budget and position not in reached:
                 reached.add(position)
-                # Skipping a letter of an entry is an edit. A wildcard may stand for nothing.
-                for letter, child in () if owed else node.children.items():
-                    pending.append(_Position(child, edits + (letter != WILDCARD)))
+                if not owed:
+                    # Leaving out a letter of an entry is an edit too.
+                    pending += [_Position(child, edits + 1) for child in node.children.values()]
         matches = [
             Match(edits, node.entry)
             for node, edits, owed in reached
@@ -107,6 +107,6 @@ def _moves(position: _Position, letter: str) -> Iterator[_Position]:
     else:
         yield _Position(node, edits + 1)
         for expected, child in node.children.items():
-            yield _Position(child, edits + (letter != expected))
+            yield _Position(child, edits + (expected not in (letter, WILDCARD)))
             if letter in child.children:
                 yield _Position(child.children[letter], edits + 1, owed=expected)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.frames import attach, let
+from reelkin.llm.frames import attach
 from reelkin.llm.lexicon import WILDCARD
 from reelkin.llm.tasks import map_texts
 from reelkin.llm.toxicity import Evidence, Reader, ToxicityModel
@@ -16,11 +18,13 @@ from reelkin.operators.arrays import to_matrix
 from reelkin.operators.ranking import greatest_per_key, top_per_group
 from reelkin.workspace import scratch_table
 
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 5, 6, 7)
 MAX_LEARNED_ENTRIES = 5_000
 MAX_ORDINARY_WORDS = 100_000
-_NOMINEES_PER_TEXT = 12
-_MIN_GAIN = 2.0
+_NOMINEES_PER_TEXT = 32
+# How far toxic uses must outnumber clean ones, in standard deviations of a fair coin.
+_MIN_CLEARNESS = 1.7
+_MIN_OWN_TEXTS = 2
 _PRIOR_STRENGTH = 1.0
 _NEWTON_STEPS = 100
 
@@ -56,49 +60,53 @@ def fit_toxicity(
 
 
 def _learn_entries(sample: DataFrame) -> dict[str, float]:
-    """Pick the words and stems that explain the toxic texts, with their share of toxic texts.
+    """Pick the words and stems that mark toxic texts, with their share of toxic uses.
 
     Every rare word of a much copied toxic text looks toxic on its own. So entries are picked
-    greedily, and a text counts half as much for each entry that it already has.
+    from the clearest down, and each must also hold up in the texts that it does not share with
+    any one entry before it.
     """
-    nominees = _nominees(sample).toArrow().sort_by("entry")
-    entries, first, entry_of = np.unique(
-        nominees["entry"].to_numpy(), return_index=True, return_inverse=True
-    )
-    ids, text_of = np.unique(nominees["doc_id"].to_numpy(), return_inverse=True)
-    toxic, clean = (nominees[name].to_numpy()[first] for name in ("in_toxic", "in_clean"))
-    unexplained, cost = np.ones(len(ids)), clean / 2
     picked: dict[str, float] = {}
-    while len(picked) < min(len(entries), MAX_LEARNED_ENTRIES):
-        gains = np.bincount(entry_of, unexplained[text_of]) - cost
-        best = gains.argmax()
-        if gains[best] <= _MIN_GAIN:
-            break
-        picked[entries[best]] = float(toxic[best] / (toxic[best] + clean[best] + 1))
-        unexplained[text_of[entry_of == best]] /= 2
-        cost[best] = np.inf
+    entries_of: dict[int, list[str]] = defaultdict(list)
+    for entry, in_toxic, in_clean, texts in _nominees(sample).collect():
+        company = Counter(chain.from_iterable(entries_of[text] for text in texts))
+        own_texts = len(texts) - max(company.values(), default=0)
+        holds_up = own_texts >= _MIN_OWN_TEXTS and in_toxic * own_texts / len(texts) > in_clean
+        if holds_up and len(picked) < MAX_LEARNED_ENTRIES:
+            picked[entry] = in_toxic / (in_toxic + in_clean + 1)
+            for text in texts:
+                entries_of[text].append(entry)
     return picked
 
 
 def _nominees(sample: DataFrame) -> DataFrame:
-    """For each toxic text, the few of its words and stems that most clearly mark toxic texts."""
-
-    def stems(length: int):
-        return lambda word: F.when(
-            F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit(WILDCARD))
-        )
-
+    """The clearest few entries of each toxic text, with their uses and the texts that name them."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    forms = let(words, lambda own: F.concat(own, *(F.transform(own, stems(n)) for n in STEM_LENGTHS)))
-    uses = sample.select("doc_id", "toxic", F.explode(F.array_distinct(forms)).alias("entry"))
+    stems = [
+        F.when(F.length("word") > length, F.concat(F.substring("word", 1, length), F.lit(WILDCARD)))
+        for length in STEM_LENGTHS
+    ]
+    uses = (
+        sample.select("doc_id", "toxic", F.explode(words).alias("word"))
+        .select("doc_id", "toxic", F.explode(F.array("word", *stems)).alias("entry"))
+        .where("entry IS NOT NULL")
+    )
     telling = scratch_table(
         uses.groupBy("entry")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-        .where(f"entry IS NOT NULL AND in_toxic > in_clean AND in_toxic > {_MIN_GAIN}")
+        .withColumn("clearness", F.expr("(in_toxic - in_clean) / sqrt(in_toxic + in_clean)"))
+        .where(F.col("clearness") >= _MIN_CLEARNESS)
+    )
+    # Of equally clear entries, the narrowest comes first.
+    order = [F.desc("clearness"), F.col("entry").endswith(WILDCARD), -F.length("entry"), "entry"]
+    in_toxic_texts = attach(uses.where("toxic"), telling, "entry").distinct()
+    return (
+        top_per_group(in_toxic_texts, ["doc_id"], order, _NOMINEES_PER_TEXT)
+        .groupBy(*telling.columns)
+        .agg(F.collect_list("doc_id"))
+        .orderBy(*order)
+        .drop("clearness")
     )
-    clearness = F.expr("(in_toxic - in_clean) / sqrt(in_toxic + in_clean)")
-    in_toxic_texts = attach(uses.where("toxic").drop("toxic"), telling, "entry")
-    return top_per_group(in_toxic_texts, ["doc_id"], [clearness.desc(), "entry"], _NOMINEES_PER_TEXT)
 
 
 def _ordinary_words(sample: DataFrame, model: ToxicityModel) -> list[str]:
