@@ -12,7 +12,7 @@ and a tile emits link counts and a spanning tree instead of its pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,13 +25,22 @@ from pyspark.sql import functions as F
 from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.llm.frames import attach
 from reelkin.llm.tasks import Forest, group_starts, whole_groups
-from reelkin.operators.arrays import chunks, list_lengths, paired_dots, row_dots, to_matrix, to_vectors
+from reelkin.operators.arrays import (
+    chunks,
+    list_lengths,
+    paired_dots,
+    row_dots,
+    to_matrix,
+    to_vectors,
+)
 from reelkin.operators.graph import connected_groups
 from reelkin.workspace import scratch_table
 
 _TILE_KEY = ("list_id", "low", "high")
 _SCORES_PER_STEP = 2**22
 
+Pivots = dict[int, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -60,7 +69,7 @@ class PivotIndex:
 def group_near_vectors(
     vectors: DataFrame, threshold: float = 0.98, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
-    """Link the rows ``(vec_id, embedding, label)`` of equal label whose cosine reaches ``threshold``.
+    """Link rows ``(vec_id, embedding, label)`` of equal label whose cosine reaches ``threshold``.
 
     Every row is indexed, and every link is verified in double precision. Nothing links with a row
     whose id or label is null, or whose vector is null, empty or zero or holds a null or non-finite
@@ -110,7 +119,7 @@ def group_near_vectors(
     )
 
 
-def choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> dict[int, np.ndarray]:
+def choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> Pivots:
     """Unit pivots for each vector length, from a bounded sample.
 
     A sampled vector is passed over if an earlier one lies within twice the angle of a link. Many
@@ -139,7 +148,7 @@ def _identity() -> Column:
     return F.when(F.isnotnull("vec_id") & F.isnotnull("label") & usable, digest)
 
 
-def _describe(distinct: DataFrame, pivots: Mapping[int, np.ndarray], index: PivotIndex) -> DataFrame:
+def _describe(distinct: DataFrame, pivots: Pivots, index: PivotIndex) -> DataFrame:
     """Add ``pivots``, the numbers of each vector's nearest pivots in order.
 
     Where a length has too few pivots, the next numbers stand in, and all its vectors share them.

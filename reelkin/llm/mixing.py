@@ -136,18 +136,19 @@ def _cutoffs(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """
     missing = F.col("target") - F.col("whole_epochs") * F.col("source_size")
     search = targets.select("origin", missing.alias("missing")).where("missing > 0")
-    earlier = Window.partitionBy("origin").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    candidates = sizes.select("origin", "draw", "size")
+    earlier = F.sum("words").over(Window.partitionBy("origin").orderBy("range")) - F.col("words")
+    candidates = sizes
     for ignored_bits in _IGNORED_BITS:
         in_range = F.shiftright("draw", ignored_bits).alias("range")
         search = scratch_table(
             candidates.groupBy("origin", in_range)
             .agg(F.sum("size").alias("words"))
             .join(search.select("origin", "missing"), "origin")
-            .withColumn("missing", F.col("missing") - F.zeroifnull(F.sum("words").over(earlier)))
+            .withColumn("missing", F.col("missing") - earlier)
             .where("missing > 0 AND missing <= words")
         )
         if ignored_bits:
-            placed = sizes.select("origin", "draw", "size", F.struct("origin", in_range).alias("at"))
-            candidates = attach(placed, search.select(F.struct("origin", "range").alias("at")), "at")
+            followed = search.select(F.struct("origin", "range").alias("at"))
+            placed = sizes.withColumn("at", F.struct("origin", in_range))
+            candidates = attach(placed, followed, "at")
     return search.selectExpr("origin", "if(2 * missing >= words, range, range - 1) AS cutoff")

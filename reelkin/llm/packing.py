@@ -21,6 +21,8 @@ from reelkin.functions.slots import hash_slot
 from reelkin.llm.frames import stowed
 from reelkin.workspace import scratch_table
 
+_TASKS_PER_CORE = 8
+
 
 def pack(pieces: DataFrame, capacity: int, group_pieces: int = 16_000) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` in that sequence to rows with a ``length``.
@@ -47,9 +49,10 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 16_000) -> DataFr
     def place_group(group: pa.Table) -> pa.Table:
         return _place(group.sort_by("number"), capacity)
 
+    tasks = min(groups, _TASKS_PER_CORE * pieces.sparkSession.sparkContext.defaultParallelism)
     places = (
         partial.withColumn("group", hash_slot(groups, "number").cast("int"))
-        .repartitionById(min(groups, 8 * pieces.sparkSession.sparkContext.defaultParallelism), "group")
+        .repartitionById(tasks, "group")
         .groupBy("group")
         .applyInArrow(place_group, "number bigint, sequence_id bigint, offset bigint")
     )
@@ -63,13 +66,14 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 16_000) -> DataFr
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` joined up, and the ``doc_ids`` and ``offsets`` in it."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined_ids = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts, F.sum("length").alias("length"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined_ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -98,7 +102,8 @@ def improve(packing: Sequence[Sequence[int]], capacity: int) -> list[list[int]]:
     while improved and sum(each.room for each in bins) >= capacity:
         underfull = sorted((each for each in bins if each.room), key=lambda each: each.room)
         improved = False
-        for place, receiver in enumerate(underfull):
+        for place in _hopeful(underfull):
+            receiver = underfull[place]
             for donor in underfull[:place:-1]:
                 while receiver.take_from(donor):
                     improved = True
@@ -108,10 +113,20 @@ def improve(packing: Sequence[Sequence[int]], capacity: int) -> list[list[int]]:
     return [each.lengths for each in bins]
 
 
+def _hopeful(fullest_first: Sequence[_Bin]) -> list[int]:
+    """The places of the bins that some emptier bin has an offer for, in one pass."""
+    places, singles, doubles = [], 0, 0
+    for place, each in reversed(list(enumerate(fullest_first))):
+        if each.wants(singles, doubles):
+            places.append(place)
+        singles, doubles = singles | each.singles, doubles | each.doubles
+    return places[::-1]
+
+
 class _Bin:
     """The lengths in one sequence, with bit sets that show at a glance whether a swap exists.
 
-    Bit ``s`` of ``_singles`` or ``_doubles`` says that the bin can give up ``s`` tokens as one
+    Bit ``s`` of ``singles`` or ``doubles`` says that the bin can give up ``s`` tokens as one
     piece or as two. Bit ``s`` of ``_takes_single`` or ``_takes_double`` says that it gains from
     receiving that many, in return for some of its own pieces, without overflowing.
     """
@@ -121,10 +136,13 @@ class _Bin:
         self._capacity = capacity
         self._trade((), ())
 
+    def wants(self, singles: int, doubles: int) -> bool:
+        """Whether this bin could gain from any of the offered totals."""
+        return bool(self._takes_single & singles or self._takes_double & doubles)
+
     def take_from(self, donor: _Bin) -> bool:
         """Make the swap with an emptier ``donor`` that gains the most tokens, if there is one."""
-        possible = self._takes_single & donor._singles or self._takes_double & donor._doubles
-        if not possible or donor.room < self.room:
+        if donor.room < self.room or not self.wants(donor.singles, donor.doubles):
             return False
         _, returned, received = max(self._swaps(donor))
         self._trade(returned, received)
@@ -134,7 +152,7 @@ class _Bin:
     def _swaps(self, donor: _Bin) -> Iterator[tuple[int, tuple[int, ...], tuple[int, ...]]]:
         """For everything this bin could return, the most that it could receive instead."""
         for total, returned in [(0, ()), *self._offers.items()]:
-            offered = donor._singles | (donor._doubles if len(returned) == 1 else 0)
+            offered = donor.singles | (donor.doubles if len(returned) == 1 else 0)
             gain = (offered >> (total + 1) & ((1 << self.room) - 1)).bit_length()
             if gain:
                 yield gain, returned, donor._offers[total + gain]
@@ -151,10 +169,10 @@ class _Bin:
             if a != b or self.lengths.count(a) > 1
         }
         self._offers = doubles | {length: (length,) for length in distinct}
-        self._singles = sum(1 << length for length in distinct)
-        self._doubles = sum(1 << total for total in doubles)
-        self._takes_double = _raised(self._singles, self.room)
-        self._takes_single = _raised(1 | self._singles | self._doubles, self.room)
+        self.singles = sum(1 << length for length in distinct)
+        self.doubles = sum(1 << total for total in doubles)
+        self._takes_double = _raised(self.singles, self.room)
+        self._takes_single = _raised(1 | self.singles | self.doubles, self.room)
 
 
 def _raised(totals: int, room: int) -> int:

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.frames import attach, let, named, stowed
+from reelkin.llm.frames import attach, let, stowed
 from reelkin.llm.spans import located_matches, redact
 from reelkin.workspace import scratch_table
 
@@ -69,7 +69,9 @@ IDENTIFIERS = {
         F.isnotnull,
         F.lower,
     ),
-    "ip": Identifier(r"\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, F.trim),
+    "ip": Identifier(
+        r"\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, lambda value: value
+    ),
     "card": Identifier(r"[0-9][ 0-9-]{11}", r"[0-9](?:[ -]?[0-9])++", _is_card, _digits),
     "phone": Identifier(r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),
 }
@@ -121,7 +123,7 @@ def sanitise(
     )
 
     suspects = scratch_table(docs.where(suspect).select(_other_columns(docs), key))
-    changed = attach(suspects, results, "key").select(F.col("row").withField("text", text), "pii")
+    changed = attach(suspects, results, "key").select(_with_text(), "pii")
     untouched = docs.where(~suspect).select(stowed(docs, ["pii"]), F.array().cast(_FINDINGS_TYPE))
     return untouched.union(changed).toDF("row", "pii").select("row.*", "pii")
 
@@ -129,7 +131,7 @@ def sanitise(
 def sanitise_texts(docs: DataFrame, **options: object) -> DataFrame:
     """Like :func:`sanitise`, but with exactly the columns of ``docs``."""
     cleaned = sanitise(docs.select(_other_columns(docs, ()), "text"), **options)
-    return cleaned.select(F.col("row").withField("text", named("text")).alias("row")).select("row.*")
+    return cleaned.select(_with_text()).select("row.*")
 
 
 def _other_columns(docs: DataFrame, without: tuple[str, ...] = ("pii",)) -> Column:
@@ -137,6 +139,10 @@ def _other_columns(docs: DataFrame, without: tuple[str, ...] = ("pii",)) -> Colu
     return stowed(docs, without).withField("text", F.lit("")).alias("row")
 
 
+def _with_text() -> Column:
+    return F.col("row").withField("text", F.col("text")).alias("row")
+
+
 def _span(match: Column, kind: str, replacement: Column, entity: Column) -> Column:
     """A finding, with its fields in the order that findings sort by."""
     return F.struct(
@@ -193,8 +199,9 @@ def _recurring_entities(texts: DataFrame, min_support: int) -> DataFrame:
         .where(F.col("support") >= min_support)
         .groupBy("text_set", "support", "entity_docs")
         .agg(F.min("entity").alias("entity"))
+        .select("entity", "entity_docs")
     )
-    return attach(mentions.drop("copies"), representatives.select("entity", "entity_docs"), "entity")
+    return attach(mentions.drop("copies"), representatives, "entity")
 
 
 def _disclosing_terms(
@@ -245,7 +252,7 @@ def _term_spans(
     texts: DataFrame, risky: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """``(key, terms)``: every occurrence of a text's ``risky`` terms, with its replacement."""
-    also_risky = risky.select("key", F.col("term").alias("general"), F.lit(REMOVED).alias("removed"))
+    also_risky = risky.withColumnRenamed("term", "general").withColumn("removed", F.lit(REMOVED))
     replacements = (
         risky.withColumn("general", generalise(F.col("term")))
         .join(also_risky, ["key", "general"], "left")

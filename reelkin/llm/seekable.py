@@ -44,7 +44,8 @@ class FrameWriter:
 
     def finish(self) -> None:
         """Write the seek table."""
-        table = b"".join([*self._entries, struct.pack(_FOOTER, len(self._entries), 0, SEEKABLE_MAGIC)])
+        footer = struct.pack(_FOOTER, len(self._entries), 0, SEEKABLE_MAGIC)
+        table = b"".join(self._entries) + footer
         self._stream.write(struct.pack(_HEADER, SKIPPABLE_MAGIC, len(table)) + table)
 
 

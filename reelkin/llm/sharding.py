@@ -82,7 +82,7 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard. Its files, read in the order of their names, are in slot order."""
+    """Write one folder per shard. Read in the order of their names, files follow the slots."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -105,10 +105,11 @@ def communication_matrix(sizes: DataFrame, halvings: int, shards: int, seed: int
         half = 2 ** (halvings - level)
         salt = F.xxhash64(F.lit(seed), F.lit(level), "block")
         drawn = _draw_from_urn(F.col("counts"), _total(F.slice("sizes", 1, half)), salt)
+        left_over = "zip_with(counts, drawn, (had, gone) -> had - gone)"
+        first_half = f"block, slice(sizes, 1, {half}), drawn"
+        second_half = f"block + {half}, slice(sizes, {half + 1}, {half}), {left_over}"
         ranges = ranges.withColumn("drawn", drawn).selectExpr(
-            f"stack(2, block, slice(sizes, 1, {half}), drawn, block + {half}, "
-            f"slice(sizes, {half + 1}, {half}), zip_with(counts, drawn, (had, gone) -> had - gone)) "
-            "AS (block, sizes, counts)"
+            f"stack(2, {first_half}, {second_half}) AS (block, sizes, counts)"
         )
         if level % _HALVINGS_PER_SHUFFLE == 0:
             ranges = ranges.repartition(min(2**level, 4096), "block")
@@ -171,7 +172,8 @@ def _count_at_most(ascending: Column, limit: Column, length: int) -> Column:
     """How many elements of an ascending array are at most ``limit``, by binary search."""
 
     def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) <= limit, count + stride).otherwise(count)
+        further = count + stride
+        return F.when(F.get(ascending, further - 1) <= limit, further).otherwise(count)
 
     strides = [2**power for power in reversed(range(length.bit_length()))]
     return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -67,7 +67,9 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Keep exactly one row of each group, one with its smallest ``doc_id``, unchanged."""
     groups = group_near_duplicates(docs, shingle_words, max_distance)
     keepers = (
@@ -114,8 +116,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, task_rows: int) ->
         members = members.withColumn("pair", _pair(depth))
         sizes = members.groupBy("pair").agg(
             F.count("*").alias("rows"),
-            ((F.min("partner") == F.col("pair.low")) & (F.max("partner") == F.col("pair.high")))
-            .alias("both_nodes_exist"),
+            F.expr("min(partner) = pair.low AND max(partner) = pair.high AS both_nodes_exist"),
         )
         large = scratch_table(sizes.where(F.col("rows") > task_rows))
         if large.isEmpty():

@@ -24,7 +24,8 @@ def search(spark, vectors, labels, index=PivotIndex()):
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     found = by_id(group_near_vectors(frame(spark, EMBEDDINGS, rows), index=index), "vec_id")
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     return [found[vec_id] for vec_id in range(len(rows))], linked
 
 
@@ -43,7 +44,7 @@ def test_a_hot_group_of_near_and_exact_copies_equals_all_pairs(spark, block_rows
     random = np.random.default_rng(2)
     others = random.normal(size=(600, 32))
     crowd = turned(np.tile(others[0], (300, 1)), 0.99, random)
-    vectors = random.permutation(np.vstack([others, crowd, crowd[:50], np.tile(others[1], (90, 1))]))
+    vectors = random.permutation(np.vstack([others, crowd, crowd[:50], others[[1] * 90]]))
     labels = random.integers(2, size=len(vectors))
     found, linked = search(spark, vectors, labels, PivotIndex(block_rows=block_rows))
     components = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())

@@ -5,8 +5,6 @@ import re
 from collections import Counter
 from itertools import cycle
 
-import pytest
-
 from reelkin.llm import queries
 from reelkin.llm.mixing import plan_mix
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, with_clashing_columns

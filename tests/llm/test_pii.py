@@ -46,7 +46,8 @@ def identifiers(text):
 
 def test_identifiers_equal_plain_matching(spark, run_query):
     texts = ["".join(random.Random(seed).choices(FRAGMENTS, k=60)) for seed in range(200)]
-    texts += [*ODD_TEXTS, "7" * 50_000, "1 " * 50_000, "a@b" + ".c" * 30_000, "é 192.0.2.1 " * 20_000]
+    texts += [*ODD_TEXTS, "7" * 50_000, "1 " * 50_000, "a@b" + ".c" * 30_000]
+    texts.append("é 192.0.2.1 " * 20_000)
     result = run_query(queries.personal_data_findings, documents=documents(spark, texts))
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     found = by_id(result)

@@ -28,7 +28,7 @@ def counted_by_hand(text):
     starts = {}
     for start in range(len(words) - 4):
         starts.setdefault(tuple(words[start : start + 5]), []).append(start)
-    repeated = {s + i for found in starts.values() if len(found) > 1 for s in found for i in range(5)}
+    repeated = {s + i for at in starts.values() if len(at) > 1 for s in at for i in range(5)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -85,5 +85,6 @@ def test_an_empty_table_and_an_unknown_rule(spark):
 
 def test_the_added_rules_agree_with_the_labels(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed")
-    judged = records(verdicts.join(queries.read_corpus_table(spark, medium_dir, "labels"), "doc_id"))
+    labels = queries.read_corpus_table(spark, medium_dir, "labels")
+    judged = records(verdicts.join(labels, "doc_id"))
     assert sum(row["kept"] == row["quality"] for row in judged) >= 0.99 * len(judged) > 0

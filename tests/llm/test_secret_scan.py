@@ -26,7 +26,8 @@ FRAGMENTS = [
 
 
 def known_shapes(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
@@ -54,7 +55,8 @@ def test_incremental_entropy_equals_counting_each_window(text, window):
 
 
 @pytest.mark.parametrize(
-    "alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.printable[:62] + "+/"]
+    "alphabet",
+    ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.printable[:62] + "+/"],
 )
 def test_random_keys_of_every_class_are_found(alphabet):
     keys = ["".join(random.Random(seed).choices(alphabet, k=32)) for seed in range(500)]

@@ -32,7 +32,9 @@ def draws(spark, good, population, taken, times):
     return drawn.toArrow()["count"].to_numpy()
 
 
-@pytest.mark.parametrize("good, population, taken", [(7, 20, 9), (19, 20, 19), (0, 5, 3), (0, 0, 0)])
+@pytest.mark.parametrize(
+    "good, population, taken", [(7, 20, 9), (19, 20, 19), (0, 5, 3), (0, 0, 0)]
+)
 def test_small_draws_follow_the_hypergeometric_law(spark, good, population, taken):
     seen = Counter(draws(spark, good, population, taken, 20_000).tolist())
     for count in range(taken + 1):
@@ -82,7 +84,7 @@ def test_odd_texts_keep_their_sizes_and_checksums(spark, run_query):
 @pytest.mark.parametrize("count", [0, 3, 30])
 def test_repeated_rows_null_ids_and_clashing_columns(spark, count):
     docs = documents(spark, ["same"] * count, ids=[None, 1, 1] * (count // 3))
-    docs = with_clashing_columns(docs, "shard", "slot", "bucket").withColumn("m", F.expr("map(1, 2)"))
+    docs = with_clashing_columns(docs, "shard", "slot", "bucket").selectExpr("*", "map(1, 2) AS m")
     rows = records(shuffle_into_shards(docs, 8, block_rows=4))
     assert len(rows) == count and all(row["block"] == row["a.b"] == "mine" for row in rows)
     assert_exact_layout(rows, 8)

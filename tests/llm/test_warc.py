@@ -16,7 +16,7 @@ from tests.tables import frame, records, tuples
 
 PAGES = "page_id bigint, url string, html string"
 # The last payload is made up to look like the start of a record.
-PAYLOADS = [*ODD_TEXTS, *(prose(seed % 20) for seed in range(50)), "\r\n\r\nWARC/1.0\r\nA: b\r\n\r\n"]
+PAYLOADS = [*ODD_TEXTS, *(prose(seed % 20) for seed in range(50)), "\r\n\r\nWARC/1.0\r\n\r\n"]
 ROWS = [(i, f"https://example.org/{i}?q=%20" if i % 9 else None, p) for i, p in enumerate(PAYLOADS)]
 
 
@@ -78,12 +78,17 @@ def test_a_record_is_fetched_from_its_frame_alone(archive, folder):
 
 
 def test_repeated_rows_null_ids_small_payloads_and_awkward_urls(spark, folder, salted_joins):
-    rows = [(5, "a b\r\né", "long"), (5, "", "long"), (None, "u", "long"), (1, "u", "s"), (2, "u", "s")]
+    rows = [(5, "a b\r\né", "long"), (5, "", "long"), (None, "u", "long")]
+    rows += [(1, "u", "s"), (2, "u", "s")]
     archive = Archive(spark, str(folder))
     archive.write(frame(spark, PAGES, rows), min_revisit_bytes=2)
-    assert tuples(archive.read().select("page_id", "url", "refers_to")) == tuples(
-        [(5, "a%20b%0D%0A%C3%A9", None), (5, None, None), (None, "u", 5), (1, "u", None), (2, "u", None)]
-    )
+    assert tuples(archive.read().select("page_id", "url", "refers_to")) == [
+        (None, "u", 5),
+        (1, "u", None),
+        (2, "u", None),
+        (5, None, None),
+        (5, "a%20b%0D%0A%C3%A9", None),
+    ]
 
 
 def test_an_empty_archive_is_readable_and_is_not_overwritten(spark, folder):
