@@ -5,8 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from reelkin.models import als
-from reelkin.models.als import AlsSettings, BlockedTraining, fit_als
+from reelkin.models.als import AlsSettings, Alternation, fit_als
 from reelkin.operators.ratings import PAIR
 from reelkin.plans import training as jobs
 from reelkin.queries import training
@@ -97,39 +96,28 @@ def test_factors_reproduce_the_ratings_under_their_original_ids(medium):
     assert error(users, movies, ratings) <= 0.7 * np.std([row[2] for row in ratings])
 
 
-def test_a_hot_id_trains_in_parts_and_is_solved_from_all_its_ratings(medium):
-    ratings = rating_rows(medium.usable_ratings())
-    model = BlockedTraining(medium.usable_ratings(), ratings_per_id=300).fit()
-    users, movies = vectors_of(model.sides())
-    assert len(users) + len(movies) == model.sides().count() == len(side_counts(ratings))
-    assert error(users, movies, ratings) <= 0.7 * np.std([row[2] for row in ratings])
-    ((busiest, count),) = Counter(row[0] for row in ratings).most_common(1)
-    assert count > 300
-    np.testing.assert_allclose(users[busiest], solve_side(ratings, 0, movies)[busiest], atol=1e-5)
-
-
-def test_ratings_beyond_the_limits_of_mllib_train_by_joins(medium, monkeypatch):
-    monkeypatch.setattr(als, "MAX_BLOCKED_RATINGS", 1000)
-    prepared = als.prepare_training(medium.usable_ratings())
-    ratings = rating_rows(medium.usable_ratings())
-    assert isinstance(prepared, als.JoinedTraining) and prepared.count == len(ratings)
-    users, movies = vectors_of(prepared.fit(AlsSettings(iterations=2)).sides())
-    assert error(users, movies, ratings) <= 0.7 * np.std([row[2] for row in ratings])
-    for movie, expected in solve_side(ratings, 1, users).items():
-        np.testing.assert_allclose(movies[movie], expected, atol=1e-5)
-    interests = prepared.fit(AlsSettings(rank=2, iterations=1, implicit=True))
-    assert interests.sides().count() == len(side_counts(ratings))
+@pytest.mark.parametrize("block_ratings", [10**6, 150], ids=["one block", "hot ids split"])
+def test_a_fit_equals_plain_alternation_from_the_same_start(odd, block_ratings):
+    ratings, settings = rating_rows(odd.usable_ratings()), AlsSettings(iterations=2)
+    assert 4 * max(side_counts(ratings).values()) > 150
+    alternation = Alternation(odd.usable_ratings(), block_ratings)
+    movies = dict(tuples(alternation.random_start(settings).drop("blocks")))
+    for _ in range(settings.iterations):
+        users = solve_side(ratings, 0, movies)
+        movies = solve_side(ratings, 1, users)
+    expected = [(side, *row) for side, rows in zip(SIDES, (users, movies)) for row in rows.items()]
+    assert_same_rows(alternation.fit(settings).sides(), expected, 1e-6)
 
 
 def test_a_split_id_gets_the_confidence_weighted_solution(odd):
     pairs = odd.usable_ratings().groupBy(*PAIR).count().withColumnRenamed("count", "rating")
-    model = BlockedTraining(pairs, ratings_per_id=20).fit(AlsSettings(rank=3, implicit=True))
+    model = Alternation(pairs, block_ratings=80).fit(AlsSettings(3, iterations=1, implicit=True))
     users, movies = vectors_of(model.sides())
-    counts = {movie: count for user, movie, count in tuples(pairs) if user == -5}
-    y, n = np.array(list(movies.values())), np.array([counts.get(movie, 0) for movie in movies])
+    counts = {user: count for user, movie, count in tuples(pairs) if movie == -1}
+    y, n = np.array(list(users.values())), np.array([counts.get(user, 0) for user in users])
     left = (y.T * (1 + n)) @ y + 0.01 * len(counts) * np.eye(3)
     assert len(counts) > 20
-    np.testing.assert_allclose(users[-5], np.linalg.solve(left, y.T @ (n + (n > 0))), atol=1e-5)
+    np.testing.assert_allclose(movies[-1], np.linalg.solve(left, y.T @ (n + (n > 0))), atol=1e-5)
 
 
 def test_interest_factors_rank_rated_movies_above_others(medium):
