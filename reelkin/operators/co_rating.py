@@ -1,149 +1,17 @@
-"""Exact nearest movies by the cosine of their columns in the sparse rating matrix.
-
-Joining the ratings to themselves would shuffle every pair of movies of every user. Instead, each
-movie belongs to one tile, and a user's history is sent once to each tile that holds one of their
-movies. The tile multiplies out whole rows of the movie-by-movie matrix and emits only their best.
-
-A movie with too many raters for a tile is split by user, and Spark adds up its partial rows.
-A very long history travels in pieces.
-"""
+"""Exact nearest movies by the cosine of their columns in the sparse rating matrix."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelkin.functions.slots import every_slot, hash_slot
-from reelkin.functions.vectors import SCORE_SCALE, narrow, round_score
-from reelkin.operators.arrays import list_lengths, rounded_steps, runs, spans
-from reelkin.operators.joins import Lookup, lookup
-from reelkin.operators.ranking import rank_neighbors
-from reelkin.operators.tiles import map_tiles
-from reelkin.workspace import checkpoint, checkpoint_measured
 
-_PRODUCTS_PER_STEP = 2**17
-# Counting into an array beats sorting while it has at most this many cells per product.
-_DENSE_SPAN = 4
-_MOVIE_ROW_BYTES = 32
+from reelkin.operators.sparse_cosine import Grid, sparse_neighbors
 
 
-def co_rated_neighbors(
-    current: DataFrame, k: int = 20, tile_products: int = 2**23, piece_ratings: int = 10_000
-) -> DataFrame:
+def co_rated_neighbors(current: DataFrame, k: int = 20, grid: Grid = Grid()) -> DataFrame:
     """Return ``(movie_id, rank, neighbor_id, score, shared_raters)`` for each movie's ``k`` best.
 
-    Args:
-        current: One ``rating`` per ``user_id`` and ``movie_id``.
-        k: The length of a list.
-        tile_products: About how many products of two ratings a task computes.
-        piece_ratings: About how many ratings one piece of a user's history holds at most.
+    ``current`` has one ``rating`` per ``user_id`` and ``movie_id``.
     """
-    ratings = checkpoint(current.select("user_id", "movie_id", "rating"))
-    activity = ratings.groupBy("user_id").agg(F.count("*").alias("history_size"))
-    sized = lookup(ratings, activity, "user_id")
-    movie_sizes = sized.groupBy("movie_id").agg(
-        narrow(F.sqrt(F.sum(F.expr("rating * rating")))).alias("norm"),
-        F.sum("history_size").alias("products"),
-    )
-    movies, total = checkpoint_measured(
-        movie_sizes.where("norm > 0"), products=F.sum("products"), movies=F.count("*")
-    )
-    cores = current.sparkSession.sparkContext.defaultParallelism
-    tiles = max(cores, math.ceil((total["products"] or 0) / tile_products))
-
-    slices = F.ceil(F.col("products") * 4 / tile_products)
-    entries = Lookup(sized, "movie_id").join(movies, size=total["movies"] * _MOVIE_ROW_BYTES)
-    entries = entries.withColumns(
-        {
-            "tile": (hash_slot(tiles, "movie_id") + hash_slot(slices, "user_id")) % tiles,
-            "whole": slices == 1,
-            "pieces": F.ceil(F.col("history_size") / piece_ratings),
-        }
-    )
-    sums = map_tiles(
-        partial(_multiply_tile, k=k),
-        "movie_id bigint, neighbor_id bigint, norms double, dot double, shared_raters bigint",
-        tiles,
-        own=entries.select("tile", "user_id", "movie_id", "rating", "whole"),
-        histories=_addressed_histories(entries),
-    )
-    pairs = sums.groupBy("movie_id", "neighbor_id").agg(
-        round_score(F.sum("dot") / F.max("norms")).alias("score"),
-        F.sum("shared_raters").alias("shared_raters"),
-    )
-    return rank_neighbors(pairs, k, key="movie_id")
-
-
-def _addressed_histories(entries: DataFrame) -> DataFrame:
-    """Every piece of a user's history, once for each tile that holds one of their movies."""
-    piece = hash_slot(F.col("pieces"), "movie_id").alias("piece")
-    histories = entries.groupBy("user_id", piece).agg(
-        F.collect_list(F.struct("movie_id", "rating", "norm")).alias("history")
-    )
-    addresses = entries.groupBy("user_id", "pieces").agg(F.collect_set("tile").alias("tiles"))
-    every_piece = every_slot(F.col("pieces"))
-    addressed = histories.join(addresses.withColumn("piece", every_piece), ["user_id", "piece"])
-    return addressed.select(F.explode("tiles").alias("tile"), "user_id", "history")
-
-
-def _multiply_tile(own: pa.Table, histories: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    """Yield the ``k`` best sums of each whole row, and every sum of a partial one."""
-    histories, own = histories.sort_by("user_id"), own.sort_by("movie_id")
-    seen = pa.Table.from_struct_array(pc.list_flatten(histories["history"]))
-    movies, column = np.unique(seen["movie_id"], return_inverse=True)
-    seen_rating, own_rating = np.asarray(seen["rating"]), np.asarray(own["rating"])
-    row = np.searchsorted(movies, own["movie_id"])
-    norm, whole = np.empty(len(movies)), np.empty(len(movies), dtype=bool)
-    norm[column], whole[row] = seen["norm"], own["whole"]
-
-    offsets = np.append(0, np.cumsum(list_lengths(histories["history"])))
-    start, stop = (
-        offsets[np.searchsorted(histories["user_id"], own["user_id"], side)]
-        for side in ("left", "right")
-    )
-    size = stop - start
-    step = np.cumsum(np.bincount(row, size)) // _PRODUCTS_PER_STEP
-    for part in runs(step[row]):
-        taken = spans(start[part], size[part])
-        cells = np.repeat(row[part] * len(movies), size[part]) + column[taken]
-        products = np.repeat(own_rating[part], size[part]) * seen_rating[taken]
-        cells, dots, shared = _sum_by_cell(cells, products)
-        movie, other = np.divmod(cells, len(movies))
-        norms = norm[movie] * norm[other]
-        best = _among_best(movie, np.where(movie == other, -2, dots / norms), k)
-        kept = np.flatnonzero((best | ~whole[movie]) & (movie != other))
-        yield pa.record_batch(
-            [movies[movie[kept]], movies[other[kept]], norms[kept], dots[kept], shared[kept]],
-            ["movie_id", "neighbor_id", "norms", "dot", "shared_raters"],
-        )
-
-
-def _sum_by_cell(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct cells in order, with the sum and the number of their products."""
-    first = cells.min()
-    if cells.max() - first > _DENSE_SPAN * len(cells):
-        cells, members, counts = np.unique(cells, return_inverse=True, return_counts=True)
-        return cells, np.bincount(members, products), counts
-    counts = np.bincount(cells - first)
-    filled = np.flatnonzero(counts)
-    return filled + first, np.bincount(cells - first, products)[filled], counts[filled]
-
-
-def _among_best(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Mark the ``k`` best rounded scores in each run of ``rows``. The earliest win ties."""
-    best = np.zeros(len(rows), dtype=bool)
-    for run in runs(rows):
-        places = np.arange(run.start, run.stop)
-        if len(places) > k:
-            cut = np.partition(scores[run], -k)[-k]
-            close = places[scores[run] >= cut - 2 / SCORE_SCALE]
-            places = close[np.argsort(-rounded_steps(scores[close]), kind="stable")[:k]]
-        best[places] = True
-    return best
+    entries = current.selectExpr("movie_id AS id", "user_id AS feature", "rating AS weight")
+    lists = sparse_neighbors(entries, entries, k, grid)
+    return lists.withColumnsRenamed({"id": "movie_id", "shared": "shared_raters"})

@@ -7,6 +7,8 @@ both are interchangeable, so the lowest ``k + 1`` ids stand for them all. The mo
 the fewer tags can follow it, and the fewer candidates it keeps.
 
 Under any later tag a pair's overlap comes out too low, which never displaces a true neighbor.
+
+A video's place under a tag is a few numbers. Its set of tags travels apart, once per task.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.slots import every_slot, hash_slot
@@ -28,7 +30,7 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import rank_neighbors, top_per_group
 from reelkin.operators.tags import tag_set
 from reelkin.operators.tiles import map_tiles
-from reelkin.workspace import checkpoint, checkpoint_measured
+from reelkin.workspace import checkpoint, checkpoint_measured, scratch_table
 
 _BLOCKS_PER_TILE = 16
 _PAIRS_PER_STEP = 2**16
@@ -39,7 +41,20 @@ def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384)
 
     A tag's videos and candidates are split by hash into blocks of about ``block_rows``.
     """
-    members = _members(catalog)
+    tiles, sides = tiled(catalog, k, block_rows)
+    schema = "id string, neighbor_id string, shared int, overlap double"
+    pairs = (
+        map_tiles(partial(_best_in_tile, k=k), schema, tiles, **sides)
+        .repartition("id")
+        .groupBy("id", "neighbor_id")
+        .agg(F.max("shared").alias("shared"), F.max("overlap").alias("overlap"))
+    )
+    return rank_neighbors(pairs, k, by="overlap")
+
+
+def tiled(catalog: DataFrame, k: int, block_rows: int) -> tuple[int, dict[str, DataFrame]]:
+    """The number of tiles, and the ``videos``, ``candidates`` and tag ``sets`` sent to them."""
+    members = scratch_table(_members(catalog))
     candidates = checkpoint(top_per_group(members, ["tag", "size", "rest"], ["id"], k + 1))
     grid, measured = checkpoint_measured(
         candidates.groupBy("tag", "holders").agg(
@@ -57,72 +72,77 @@ def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384)
         return (
             sized.withColumn("lane", lane)
             .withColumn("part", part)
-            .select(hash_slot(tiles, block).alias("tile"), block, "id", "size", "rest")
+            .select(hash_slot(tiles, block).alias("tile"), block, "id", "size", "commoner")
         )
 
     lanes, parts = F.col("lanes"), F.col("parts")
-    found = map_tiles(
-        partial(_best_in_tile, k=k),
-        "id string, neighbor_id string, shared int, overlap double",
-        tiles,
-        videos=placed(members, hash_slot(lanes, "id"), every_slot(parts)),
-        candidates=placed(candidates, every_slot(lanes), hash_slot(parts, "id")),
-    )
-    pairs = (
-        found.repartition("id")
-        .groupBy("id", "neighbor_id")
-        .agg(F.max("shared").alias("shared"), F.max("overlap").alias("overlap"))
-    )
-    return rank_neighbors(pairs, k, by="overlap")
+    videos = placed(members, hash_slot(lanes, "id"), every_slot(parts))
+    offered = placed(candidates, every_slot(lanes), hash_slot(parts, "id"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("commoner", "tag")))["tag"]
+    sets = members.groupBy("id").agg(commonest_first.alias("tags"))
+    visits = videos.union(offered).groupBy("id").agg(F.collect_set("tile").alias("tile"))
+    sent = sets.join(visits, "id").withColumn("tile", F.explode("tile"))
+    return tiles, {"videos": videos, "candidates": offered, "sets": sent}
 
 
 def _members(catalog: DataFrame) -> DataFrame:
-    """One row per video and shared tag, with the video's more common tags as ``rest``."""
+    """One row per video and shared tag, which goes by a number.
+
+    ``commoner`` counts the video's more common tags, and ``rest`` is a 128-bit hash of them.
+    """
     sets = catalog.select("id", tag_set().alias("tags"))
-    postings = sets.select("id", F.size("tags").alias("size"), F.explode("tags").alias("tag"))
-    shared_tags = postings.groupBy("tag").agg(F.count("*").alias("holders")).where("holders > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "tag"))).alias("tags")
-    ordered = lookup(postings, shared_tags, "tag").groupBy("id", "size").agg(rarest_first)
-    rest = F.expr("slice(tags.tag, place + 2, size(tags))").alias("rest")
-    unnested = checkpoint(ordered).select("*", F.posexplode("tags").alias("place", "own"))
-    return unnested.select("own.*", "id", "size", rest)
+    postings = sets.select("id", F.size("tags").alias("size"), F.explode("tags").alias("name"))
+    shared_tags = postings.groupBy("name").agg(F.count("*").alias("holders")).where("holders > 1")
+    numbered = scratch_table(shared_tags.withColumn("tag", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy("id").orderBy(F.desc("holders"), "tag")
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "tag")).over(so_far) for seed in (1, 2)]
+    return lookup(postings, numbered, "name").select(
+        "tag",
+        "holders",
+        "id",
+        "size",
+        (F.row_number().over(so_far) - 1).alias("commoner"),
+        F.struct(*hashes).alias("rest"),
+    )
 
 
 @dataclass(frozen=True)
 class _Side:
-    """Rows sorted by block and id, with ids, blocks and tags turned into numbers."""
+    """Rows sorted by block and id. A row's commoner tags are the start of its video's set."""
 
     id: np.ndarray
     size: np.ndarray
     block_start: np.ndarray
-    tag_start: np.ndarray
-    tag_row: np.ndarray
-    tag: np.ndarray
+    commoner: np.ndarray
+    set_start: np.ndarray
+    tags: np.ndarray
 
     @classmethod
-    def encode(cls, rows: pa.Table, ids: pa.Array, blocks: pa.Array, tags: pa.Array) -> _Side:
+    def encode(cls, rows: pa.Table, blocks: pa.Array, sets: pa.Table) -> _Side:
         rows = rows.sort_by([("block", "ascending"), ("id", "ascending")])
-        lengths = list_lengths(rows["rest"])
+        lengths = list_lengths(sets["tags"])
         return cls(
-            positions_in(rows["id"], ids),
+            positions_in(rows["id"], sets["id"].combine_chunks()),
             np.asarray(rows["size"], dtype=np.int64),
             np.searchsorted(positions_in(rows["block"], blocks), np.arange(len(blocks) + 1)),
-            np.append(0, np.cumsum(lengths)),
-            np.repeat(np.arange(len(rows)), lengths),
-            positions_in(pc.list_flatten(rows["rest"]), tags),
+            np.asarray(rows["commoner"], dtype=np.int64),
+            np.cumsum(lengths) - lengths,
+            np.asarray(pc.list_flatten(sets["tags"])),
         )
 
     def postings(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tags of a range of rows, each with its row's place in that range."""
-        held = slice(self.tag_start[start], self.tag_start[stop])
-        return self.tag[held], self.tag_row[held] - start
-
-
-def _best_in_tile(videos: pa.Table, candidates: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    both = pa.concat_tables([videos, candidates], promote_options="permissive")
-    ids, blocks = pc.unique(both["id"]), pc.unique(both["block"]).sort()
-    tags = pc.unique(pc.list_flatten(both["rest"]))
-    left, right = (_Side.encode(rows, ids, blocks, tags) for rows in (videos, candidates))
+        """The commoner tags of a range of rows, each with its row's place in that range."""
+        lengths = self.commoner[start:stop]
+        held = spans(self.set_start[self.id[start:stop]], lengths)
+        return self.tags[held], np.repeat(np.arange(stop - start), lengths)
+
+
+def _best_in_tile(
+    videos: pa.Table, candidates: pa.Table, sets: pa.Table, k: int
+) -> Iterator[pa.RecordBatch]:
+    ids = sets["id"].combine_chunks()
+    blocks = pc.unique(pa.concat_tables([videos, candidates])["block"]).sort()
+    left, right = (_Side.encode(rows, blocks, sets) for rows in (videos, candidates))
     found = [best for block in range(len(blocks)) for best in _best_in_block(left, right, block, k)]
     if found:
         video, neighbor, shared, overlap = map(np.concatenate, zip(*found))

@@ -117,7 +117,8 @@ def _with_skimmed_votes(tallies: DataFrame, skimmed: DataFrame, offers: DataFram
     """Add to every tally what the user's skimmed list gives that video."""
     offer = F.struct("movie_id", "video").alias("offer")
     extra = offers.select(offer, F.col("votes").alias("more"), F.col("because").alias("also"))
-    asking = tallies.join(skimmed, "user_id", "left").select(*tallies.columns, offer)
+    with_movie = lookup(tallies, skimmed, "user_id", "left", costly=True)
+    asking = with_movie.select(*tallies.columns, offer)
     return lookup(asking, extra, "offer", "left", costly=True).selectExpr(
         "user_id", "video", "votes + coalesce(more, 0) AS votes", "least(because, also) AS because"
     )

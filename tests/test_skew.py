@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from reelkin.operators import embedding, joins
+from reelkin.operators import embedding, joins, sparse_cosine, tag_overlap
 from reelkin.operators.co_rating import co_rated_neighbors
 from reelkin.operators.embedding import sum_vectors
 from reelkin.operators.indexing import as_int32, dense_index, resolve_index
@@ -12,6 +12,7 @@ from reelkin.operators.joins import Lookup, lookup
 from reelkin.operators.pairs import score_pairs
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.search import VectorSet
+from reelkin.operators.sparse_cosine import Grid
 from reelkin.operators.tag_overlap import overlap_neighbors
 from reelkin.operators.votes import most_linked_from_likes
 from reelkin.queries import evaluation, hybrid, recommendations, similarity
@@ -125,10 +126,29 @@ def test_interchangeable_videos_list_the_lowest_ids(spark):
 
 
 def test_hot_movies_and_long_histories_may_be_split(odd):
-    split = co_rated_neighbors(odd.current_ratings(), tile_products=120, piece_ratings=3)
+    grid = Grid(tile_products=2000, block_entries=30)
+    split = co_rated_neighbors(odd.current_ratings(), grid=grid)
     assert_matches_sql(split, odd.root, recommendations.CO_RATED_MOVIE_NEIGHBORS_SQL)
 
 
+def test_doubling_a_history_quadruples_what_is_sent(spark):
+    def sent(ratings):
+        history = spark.range(ratings).selectExpr("id", "1 AS feature", "3 AS weight")
+        return sparse_cosine.tiled(history, history, Grid(tile_products=10**6))[0].count()
+
+    assert (sent(10_000), sent(20_000)) == (100_000, 400_000)
+
+
+def test_doubling_a_tag_list_doubles_what_is_sent(spark):
+    def sent(tags):
+        same_list = f"sequence(1, {tags})::array<string> AS tags"
+        videos = spark.range(10).selectExpr("string(id)", same_list)
+        _, sides = tag_overlap.tiled(videos, k=20, block_rows=16_384)
+        return sides["videos"].count() + sides["sets"].select(F.explode("tags")).count()
+
+    assert sent(2000) == 2 * sent(1000)
+
+
 @pytest.mark.parametrize(("tables", "head"), [("odd", 14), ("medium", 18)])
 def test_reading_only_the_head_of_long_offer_lists_loses_nothing(request, tables, head):
     data = request.getfixturevalue(tables)
