@@ -2,7 +2,8 @@
 
 Candidates are clustered into cells, and the cells are packed into shards of bounded size.
 A query goes to its nearest shard first, and then only to the shards that a bound says could
-still improve its list. Tasks emit winners only; the pairs themselves are never shuffled.
+still improve its list. A wide query sends a short sketch ahead to find out which those are. Tasks
+emit winners only; the pairs themselves are never shuffled.
 
 Terms used throughout the package:
 
@@ -21,7 +22,7 @@ reach
 """
 
 from reelkin.operators.search.histogram import score_histogram
-from reelkin.operators.search.matching import close_pairs, nearest_others, top_matches
+from reelkin.operators.search.matching import close_pairs, matcher, nearest_others, top_matches
 from reelkin.operators.search.space import COSINE, DOT, ROUNDED_COSINE, Metric
 from reelkin.operators.search.vector_set import DEFAULT_SIZING, Sizing, VectorSet
 
@@ -34,6 +35,7 @@ __all__ = [
     "Sizing",
     "VectorSet",
     "close_pairs",
+    "matcher",
     "nearest_others",
     "score_histogram",
     "top_matches",

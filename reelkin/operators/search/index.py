@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.slots import hash_slot, slot_value
-from reelkin.operators.arrays import chunks, narrowed_norms, spans, to_lists, to_matrix
-from reelkin.operators.search.kernel import Shard
+from reelkin.functions.vectors import l2_norm
+from reelkin.operators.arrays import chunks, narrowed_norms, spans, to_lists, to_matrix, to_vectors
+from reelkin.operators.indexing import dense_index
+from reelkin.operators.search.kernel import Screen, Shard
 from reelkin.operators.search.space import (
     CHUNK_ROWS,
     Cells,
@@ -51,6 +53,10 @@ class Atlas:
         """Center scores and lags for raw query vectors."""
         return self.cells.outlook(sketch(directions(vectors), self.cells.basis))
 
+    def home_shards(self, vectors: np.ndarray) -> np.ndarray:
+        """For each query, the shard around its best cell."""
+        return self.main_shard[self.outlook(vectors)[1].argmin(axis=0)]
+
     def promising_shards(self, vectors: np.ndarray, floor: np.ndarray, reach: float) -> pa.Array:
         """For each query, the shards with a cell that may attain its floor."""
         metric = self.cells.metric
@@ -67,6 +73,24 @@ class Atlas:
         return to_lists(np.nonzero(visits)[1], visits.sum(axis=1))
 
 
+@dataclass(frozen=True)
+class Bands:
+    """Shards of falling vector length. No dot product exceeds the product of two lengths."""
+
+    cells: Cells
+    longest: np.ndarray
+
+    def home_shards(self, vectors: np.ndarray) -> np.ndarray:
+        """Every query starts among the longest candidates."""
+        return np.zeros(len(vectors), dtype=np.int64)
+
+    def promising_shards(self, vectors: np.ndarray, floor: np.ndarray, reach: float) -> pa.Array:
+        """For each query, the shards whose vectors are long enough to attain its floor."""
+        lengths = narrowed_norms(vectors) * (1 + float32_slack(vectors.shape[1]))
+        visits = np.outer(lengths, self.longest) >= floor[:, None] - self.cells.metric.half_step
+        return to_lists(np.nonzero(visits)[1], visits.sum(axis=1))
+
+
 @dataclass(frozen=True)
 class Visits:
     """Queries with the ``shard`` to search, and how many of them each shard receives."""
@@ -77,39 +101,54 @@ class Visits:
 
 @dataclass(frozen=True)
 class CandidateIndex:
-    """Candidates with their ``cell`` and ``shard``. A small search has one of each, no atlas."""
+    """Candidates with their ``cell`` and ``shard``. A plain scan has one of each, no atlas."""
 
     candidates: VectorSet
     metric: Metric
     sizing: Sizing
     rows: DataFrame
     shards: int = 1
-    atlas: Atlas | None = None
+    atlas: Atlas | Bands | None = None
 
     @classmethod
     def build(
-        cls, candidates: VectorSet, query_count: int, metric: Metric, sizing: Sizing
+        cls,
+        candidates: VectorSet,
+        query_count: int,
+        metric: Metric,
+        sizing: Sizing,
+        exact: bool = True,
     ) -> CandidateIndex:
         """Lay the candidates out for a search by ``query_count`` queries.
 
         Cells are lined up and the line is cut into equal shards. That packs small cells
-        together and splits a hot cell by hash, so no shard outgrows a task.
+        together and splits a hot cell by hash, so no shard outgrows a task. An exact search by
+        dot product cuts by length instead, and a small exact search needs no cells at all.
         """
         capacity = sizing.tile_rows(candidates.width)
         work = query_count * candidates.count * (candidates.width + _PAIR_OVERHEAD)
-        if candidates.count <= capacity and work <= sizing.direct_work:
+        is_small = candidates.count <= capacity and work <= sizing.direct_work
+        if not candidates.count or (exact and is_small):
             rows = candidates.rows.withColumns({"cell": F.lit(0), "shard": F.lit(0)})
             return cls(candidates, metric, sizing, rows)
 
         cells = _learn_cells(candidates, metric)
         placed = candidates.rows.withColumn("place", _place(cells))
         placed = checkpoint(placed.select(*candidates.rows.columns, "place.*"))
+        shards = math.ceil(candidates.count / capacity)
+        shard_rows = math.ceil(candidates.count / shards)
+        if exact and not metric.cosine:
+            measured = placed.withColumn("length", l2_norm("features")).drop("distance")
+            banded = dense_index(measured, [F.desc("length"), "id"])
+            banded = banded.withColumn("shard", F.expr(f"idx div {shard_rows}"))
+            firsts = banded.where(F.col("idx") % shard_rows == 0).select("shard", "length")
+            bands = Bands(cells, np.array([length for _, length in sorted(firsts.collect())]))
+            return cls(candidates, metric, sizing, banded.drop("length", "idx"), shards, bands)
+
         size, radius = np.zeros(len(cells.centers), dtype=np.int64), np.zeros(len(cells.centers))
         for cell, *extent in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
             size[cell], radius[cell] = extent
 
-        shards = math.ceil(candidates.count / capacity)
-        shard_rows = math.ceil(candidates.count / shards)
         start = np.cumsum(size) - size
         first, last = start // shard_rows, (start + size - 1) // shard_rows
         main = np.minimum((start + size // 2) // shard_rows, shards - 1)
@@ -122,12 +161,8 @@ class CandidateIndex:
         return cls(candidates, metric, sizing, rows, shards, atlas)
 
     def home_shard(self) -> Column:
-        """The shard around the best cell for a query's ``features``."""
-
-        def compute(atlas, vectors):
-            return pa.array(atlas.main_shard[atlas.outlook(vectors)[1].argmin(axis=0)])
-
-        return self._per_query(compute, "bigint")
+        """The shard that a query's ``features`` visit first."""
+        return self._per_query(lambda atlas, rows: pa.array(atlas.home_shards(rows)), "bigint")
 
     def promising_shards(self, reach: float) -> Column:
         """The shards in which a query's ``features`` may attain its ``floor``."""
@@ -158,6 +193,41 @@ class CandidateIndex:
             demand[shard] = count
         return Visits(rows, demand)
 
+    def visit_scouted(self, queries: DataFrame, shards: Column) -> Visits:
+        """Like :meth:`visit`, but a query goes only where its sketch has found a contender.
+
+        In many dimensions the bound of a whole cell is loose, and that of two sketches is tight.
+        So sketches, which are a fraction of the size, make all visits that cells cannot rule out.
+        """
+        basis = self.atlas.cells.basis
+        if basis is None or not self.metric.cosine:
+            return self.visit(queries, shards)
+
+        def shorten(_, vectors):
+            return to_vectors(sketch(directions(vectors), basis))
+
+        def scout(scouts, shard, _):
+            vectors, floor = to_matrix(scouts["features"]), np.asarray(scouts["floor"]).copy()
+            for part in chunks(len(vectors), CHUNK_ROWS):
+                for rows, _, _ in Screen(shard, vectors[part], floor[part]).contenders(math.inf):
+                    floor[part][rows] = np.inf
+            yield from scouts.select(["id", "goal"]).filter(floor == np.inf).to_batches()
+
+        sketches = self._per_query(shorten, "array<float>")
+        sketched = replace(
+            self,
+            candidates=replace(self.candidates, width=basis.shape[1] + 1),
+            rows=self.rows.withColumn("features", sketches),
+            atlas=replace(self.atlas, cells=replace(self.atlas.cells, basis=None)),
+        )
+        floor = F.col("floor") - float32_slack(self.candidates.width)
+        scouts = queries.withColumns({"features": sketches, "floor": floor, "shard": shards})
+        sent = sketched.visit(scouts, F.col("shard"))
+        sent = replace(sent, rows=sent.rows.withColumn("goal", F.col("shard")))
+        found = sketched.scan(sent, scout, sent.rows.select("id", "goal").schema.toDDL())
+        goals = found.groupBy("id").agg(F.collect_list("goal").alias("shard"))
+        return self.visit(queries.drop("shard").join(goals, "id"), F.col("shard"))
+
     def scan(
         self,
         visits: Visits,

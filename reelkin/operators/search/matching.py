@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -69,17 +70,34 @@ def top_matches(
     if group == "id" and queries.count * candidates.count > sizing.untrimmed_pairs:
         candidates = _without_surplus_copies(candidates, _deepest_look(probes, k, exclusions))
 
-    index = CandidateIndex.build(candidates, queries.count, metric, sizing)
+    index = CandidateIndex.build(candidates, queries.count, metric, sizing, exact=recall is None)
     if exclusions is not None:
         exclusions = _with_shards(exclusions, index)
     search = _ListSearch(index, exclude_self, exclusions, weight)
     reach = math.inf
-    if recall is not None and index.atlas is not None:
+    if recall is not None and candidates.count:
         sample = VectorSet.of(sample_of(probes, _LIST_SAMPLE))
-        reach = _reach_for(recall, index, sample, explode_ranked(search.run(sample, reach)))
+        truth = explode_ranked(search.run(sample, reach))
+        reach = _reach_for(recall, index, sample, truth, probes.count)
     return search.run(probes, reach)
 
 
+def matcher(
+    candidates: VectorSet, k: int, metric: Metric = ROUNDED_COSINE, sizing: Sizing = DEFAULT_SIZING
+) -> Callable[[VectorSet], DataFrame]:
+    """Index the candidates once, for giving :func:`top_matches` to any number of query sets."""
+    bare = replace(candidates, rows=candidates.rows.select("id", "features"))
+    trimmed = _without_surplus_copies(bare, k)
+    index = CandidateIndex.build(trimmed, trimmed.count, metric, sizing)
+    search = _ListSearch(index, exclude_self=False, exclusions=None, query_weight=1.0)
+
+    def match(queries: VectorSet) -> DataFrame:
+        queries.common_width(trimmed)
+        return search.run(_probes(queries, -math.inf, F.lit(k).alias("wanted")), math.inf)
+
+    return match
+
+
 def nearest_others(
     vectors: VectorSet,
     k: int,
@@ -106,7 +124,7 @@ def close_pairs(
     every pair of equal vectors.
     """
     vectors = replace(vectors, rows=vectors.rows.select("id", "features"))
-    index = CandidateIndex.build(vectors, vectors.count, metric, sizing)
+    index = CandidateIndex.build(vectors, vectors.count, metric, sizing, exact=recall is None)
     schema = f"id {vectors.id_type}, neighbor_id {vectors.id_type}, score double"
 
     def find(probes: VectorSet, reach: float) -> DataFrame:
@@ -119,9 +137,9 @@ def close_pairs(
         )
 
     probes, reach = _probes(vectors, threshold), math.inf
-    if recall is not None and index.atlas is not None:
+    if recall is not None and vectors.count:
         sample = VectorSet.of(sample_of(probes, _PAIR_SAMPLE))
-        reach = _reach_for(recall, index, sample, find(sample, reach))
+        reach = _reach_for(recall, index, sample, find(sample, reach), probes.count)
     return find(probes, reach).toDF("id_a", "id_b", "score")
 
 
@@ -145,7 +163,8 @@ class _ListSearch:
         informed = home.rows.join(nearby.select("id", to_beat.alias("to_beat")), "id", "left")
         informed = informed.withColumn("floor", F.coalesce("to_beat", "floor")).drop("to_beat")
         elsewhere = F.array_remove(index.promising_shards(reach), F.col("shard"))
-        further = self._scan(index.visit(informed, elsewhere), probes, reach)
+        visit = index.visit_scouted if reach == math.inf else index.visit
+        further = self._scan(visit(informed, elsewhere), probes, reach)
 
         partial_lists = nearby.unionByName(further).groupBy("id", "wanted")
         merged = partial_lists.agg(F.flatten(F.collect_list("matches")).alias("matches"))
@@ -198,18 +217,21 @@ def _with_shards(exclusions: DataFrame, index: CandidateIndex) -> DataFrame:
     return lookup(exclusions, holders, "group").withColumn("shard", F.explode("shard"))
 
 
-def _reach_for(recall: float, index: CandidateIndex, sample: VectorSet, truth: DataFrame) -> float:
+def _reach_for(
+    recall: float, index: CandidateIndex, sample: VectorSet, truth: DataFrame, query_count: int
+) -> float:
     """The lag within which a share ``recall`` of the sample's true matches lies.
 
-    The share is raised by three standard errors. If the sample is too small to support
-    that, the reach is unlimited and the search stays exact.
+    The share is raised by three standard errors of a sample from ``query_count`` queries. If
+    matches are too rare for the sample to support that, the reach is unlimited.
     """
     cells = index.rows.select(F.col("id").alias("neighbor_id"), "cell")
     per_cell = truth.join(cells, "neighbor_id").groupBy("id", "cell").count()
     with_vectors = per_cell.join(sample.rows, "id")
     lags = checkpoint(with_vectors.select("id", "count", index.lag().alias("lag")))
     witnesses = lags.select("id").distinct().count()
-    share = recall + 3 * math.sqrt(recall * (1 - recall) / witnesses) if witnesses else 1.0
+    variance = recall * (1 - recall) * (1 - sample.count / max(1, query_count))
+    share = recall + 3 * math.sqrt(variance / witnesses) if witnesses else 1.0
     if share >= 1:
         return math.inf
     lag = lags.agg(F.percentile("lag", share, F.col("count"))).first()[0]

@@ -26,6 +26,7 @@ from reelkin.operators.search import (
 from reelkin.operators.search.index import CandidateIndex
 from reelkin.operators.search.kernel import Shard, best_in_tile
 from reelkin.operators.search.space import Cells, sketch
+from reelkin.queries.data_folder import DataFolder
 from tests import brute_force
 
 SIZINGS = {
@@ -177,6 +178,37 @@ def test_a_hot_cell_is_split_over_shards(spark):
     assert max(sizes.values()) < 260
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """For every routing step: the width of the vectors sent, the shards and the visits made."""
+    made, visit = [], CandidateIndex.visit
+
+    def recorded(index, queries, shards):
+        routed = visit(index, queries, shards)
+        made.append((index.candidates.width, index.shards, routed.demand.sum()))
+        return routed
+
+    monkeypatch.setattr(CandidateIndex, "visit", recorded)
+    return made
+
+
+def test_whole_video_vectors_visit_few_shards(spark, data_root, visits):
+    vectors = VectorSet.of(DataFolder(spark, f"{data_root}/sf0.1").vectors())
+    sharded = nearest_others(vectors, 20, sizing=Sizing(tile_values=480 * 300)).toArrow()
+    width, shards, further = visits[-1]
+    assert width == 300 and shards >= 10 and further < 0.25 * vectors.count * (shards - 1)
+    whole = nearest_others(vectors, 20).toArrow()
+    assert as_lists(sharded.to_pylist()) == as_lists(whole.to_pylist())
+
+
+def test_a_dot_product_search_skips_the_shards_of_short_vectors(spark, visits):
+    lengths = np.random.default_rng(0).lognormal(size=(1200, 1))
+    vectors = as_set(spark, dict(enumerate(clustered(1200, 10) * lengths)))
+    top_matches(vectors, vectors, 5, DOT, sizing=Sizing(tile_values=100 * 128))
+    _, shards, further = visits[-1]
+    assert shards == 12 and further < 0.25 * vectors.count * (shards - 1)
+
+
 def test_empty_and_lone_inputs_give_no_lists(spark):
     lone = as_set(spark, {"a": [1.0, 2.0]})
     empty = VectorSet.of(lone.rows.where("id = 'b'"))
