@@ -1,6 +1,6 @@
-"""A Parquet table whose rows are replaced by key.
+"""A table of files whose rows are replaced by key.
 
-Plain Parquet cannot be updated while it is being read, so every write adds a folder of changed
+Plain files cannot be updated while they are being read, so every write adds a folder of changed
 rows and then one small file that lists the folders of the new version. Readers follow the newest
 such file. A write that stops earlier is never seen, and it costs only as much as its changes.
 The store expects one writer at a time and deletes no files.
@@ -22,6 +22,9 @@ from reelkin.operators.ranking import greatest_per_key
 from reelkin.sources.files import Location
 
 MAX_LAYERS = 32
+MAX_POINT_LOOKUPS = 1000
+# Spark hands a list of up to this many values to Parquet as single comparisons.
+_VALUES_PER_LIST = 10
 
 
 @dataclasses.dataclass(frozen=True)
@@ -40,10 +43,18 @@ _NOTHING = Version(0, [], StructType().jsonValue(), {})
 class KeyedStore:
     """The table at ``path``, with one row per value of the ``key`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("id",)) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = ("id",),
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.key = list(key)
         self._root = Location(spark, path)
+        self._storage = {**(options or {}), "format": file_format}
         self._seen = _NOTHING
 
     def latest(self) -> Version:
@@ -69,17 +80,18 @@ class KeyedStore:
         return merged.where("NOT _deleted").drop("_version", "_deleted")
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows within the key ranges of ``rows``, to join them with.
+        """At least the stored rows with the keys of ``rows``, to join them with.
 
-        Parquet skips the rest, so keys that start with a time or a counter stay cheap to look up
-        however long the history grows.
+        Files are sorted by key, so Parquet reads only the pages that hold the wanted values of
+        the first key column. Beyond ``MAX_POINT_LOOKUPS`` values it reads their whole range, which
+        stays cheap for keys that start with a time or a counter.
         """
-        extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in self.key]
-        (ranges,) = rows.agg(*extremes).toArrow().to_pylist()
-        stored = self.read()
-        for name, (low, high) in ranges.items():
-            stored = stored.where(F.col(name).between(low, high))
-        return stored
+        leading = F.col(self.key[0])
+        values = rows.select(leading).distinct().limit(MAX_POINT_LOOKUPS + 1).toArrow()[0]
+        if len(values) <= MAX_POINT_LOOKUPS:
+            return self.read().where(_one_of(leading, values.to_pylist()))
+        (extremes,) = rows.agg(F.array(F.min(leading), F.max(leading))).toArrow()[0].to_pylist()
+        return self.read().where(leading.between(*extremes))
 
     def count(self) -> int:
         """The number of rows, 0 for an absent store."""
@@ -153,7 +165,8 @@ class KeyedStore:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         layer = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root.path}/{layer}", partitionBy=partition_by or None)
+        writer = rows.sortWithinPartitions(*partition_by, *self.key).write
+        writer.save(f"{self._root.path}/{layer}", partitionBy=partition_by or None, **self._storage)
         return layer
 
     def _commit(
@@ -174,20 +187,28 @@ class KeyedStore:
             kept, merged = layers[:1], self._merged(layers[1:], schema)
         else:
             kept, merged = [], self._merged(layers, schema).where("NOT _deleted")
-        return [*kept, self._write(merged.sortWithinPartitions(*self.key))]
+        return [*kept, self._write(merged.repartitionByRange(*self.key))]
 
     def _merged(self, layers: Sequence[str], schema: dict[str, Any]) -> DataFrame:
         """The newest row of every key. The first, usually largest, layer is only filtered."""
         stored = StructType.fromJson(schema).add("_version", "long").add("_deleted", "boolean")
         first, *later = [f"{self._root.path}/{layer}" for layer in layers]
-        base = self.spark.read.schema(stored).parquet(first)
+        base = self.spark.read.load(first, schema=stored, **self._storage)
         if not later:
             return base
-        changes = self.spark.read.schema(stored).parquet(*later)
+        changes = self.spark.read.load(later, schema=stored, **self._storage)
         newest = greatest_per_key(changes, self.key, ["_version"]) if len(later) > 1 else changes
         return newest.unionByName(base.join(changes, self.key, "left_anti"))
 
 
+def _one_of(column: Column, values: Sequence[Any]) -> Column:
+    """Like ``isin``, but in a form that lets Parquet skip the pages between the values."""
+    if len(values) <= _VALUES_PER_LIST:
+        return column.isin(values)
+    middle = len(values) // 2
+    return _one_of(column, values[:middle]) | _one_of(column, values[middle:])
+
+
 def _widened(stored: dict[str, Any], incoming: StructType) -> dict[str, Any]:
     """The stored schema with any new columns appended. A column cannot change its type."""
     schema = StructType.fromJson(stored)

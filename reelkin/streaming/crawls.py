@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from reelkin.operators.embedding import TagEmbedder
 from reelkin.operators.neighbors import NEIGHBOR_COUNT, tagged_vectors
 from reelkin.operators.ranking import explode_ranked, greatest_per_key
 from reelkin.operators.reports import most_watched_per_day
-from reelkin.operators.search import VectorSet, top_matches
+from reelkin.operators.search import VectorSet, matcher
 from reelkin.streaming.job import Feed, StreamJob, merge_once, write_once
 from reelkin.workspace import checkpoint, concurrently
 
@@ -95,15 +96,15 @@ class NewVideoStream(StreamJob):
     def absorb(self, batch: DataFrame, number: int) -> None:
         arrived = checkpoint(dedupe_items(batch, "id"))
         new = arrived.join(self._documents, "id", "left_anti")
-        published, _ = concurrently(
+        nearest_published, _ = concurrently(
             self.spark,
-            lambda: self._published,
+            lambda: self._nearest_published,
             lambda: merge_once(self._videos, number, new, lambda rows: dedupe_items(rows, "id")),
         )
-        touched = self._videos.read().join(arrived, "id", "left_semi")
+        touched = self._videos.read_around(arrived).join(arrived, "id", "left_semi")
         vectors = tagged_vectors(touched, self._embedder)
         lost_direction = touched.join(vectors.rows, "id", "left_anti")
-        write_once(self._lists, number, top_matches(vectors, published, self._k), lost_direction)
+        write_once(self._lists, number, nearest_published(vectors), lost_direction)
 
     def result(self) -> DataFrame:
         return explode_ranked(self._lists.read())
@@ -113,5 +114,5 @@ class NewVideoStream(StreamJob):
         return TagEmbedder(self._tag_vectors)
 
     @cached_property
-    def _published(self) -> VectorSet:
-        return tagged_vectors(self._documents, self._embedder)
+    def _nearest_published(self) -> Callable[[VectorSet], DataFrame]:
+        return matcher(tagged_vectors(self._documents, self._embedder), self._k)

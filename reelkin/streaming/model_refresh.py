@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from reelkin.models.factor_model import FactorModel
 from reelkin.models.least_squares import gram_sums, moment_sums, solve
 from reelkin.operators.joins import lookup
 from reelkin.operators.ratings import PAIR, usable_ratings
-from reelkin.streaming.job import Feed, StreamJob, awaits, write_once
+from reelkin.sources.files import Location
+from reelkin.sources.model_folders import load_model, save_model
+from reelkin.streaming.job import Feed, StreamJob, awaits
 from reelkin.workspace import checkpoint, on_all_cores
 
 # The penalty on a vector's squared distance from its start. A trained vector already sums up many
@@ -26,33 +28,57 @@ class ModelRefreshStream(StreamJob):
     Every id keeps the sums of its normal equations, so a batch never rereads older ratings. Its
     users are solved against the current movies, and then its movies against those users. Each
     vector is anchored to where it started; a new id starts at the mean of its side. Version 1 is
-    the starting model.
+    the starting model, and each version is saved under ``models`` for the serving jobs to load.
+
+    ``start`` already stands for the ratings received before ``saved_at``, so those are skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ratings: Feed, start: FactorModel) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        ratings: Feed,
+        start: FactorModel,
+        saved_at: datetime | None = None,
+    ) -> None:
         super().__init__(spark, folder)
-        self._ratings, self._start = ratings, start
-        self._state = self.store("model", "side", "id")
+        self._ratings, self._start, self._saved_at = ratings, start, saved_at
+        self._state = self.store("state", "side", "id")
 
     def source(self) -> DataFrame:
-        return usable_ratings(self._ratings.read(self.spark, "ratings")).select(*PAIR, "rating")
+        ratings = usable_ratings(self._ratings.read(self.spark, "ratings"))
+        if self._saved_at is not None:
+            ratings = ratings.where(F.col("received_at") >= self._saved_at)
+        return ratings.select(*PAIR, "rating")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         if not self._state.exists():
-            self._state.upsert(self._first_state())
+            self._state.upsert(self._first_state(), {"means": self._mean_vectors()})
+        self._save_newest()
         if awaits(self._state, number):
             state, batch = self._state.read(), on_all_cores(batch, *PAIR)
             users = checkpoint(self._learn(batch, "user", state, "movie", state))
             movies = self._learn(batch, "movie", state, "user", users)
-            write_once(self._state, number, users.unionByName(movies))
+            note = self._state.latest().note | {"batch": number}
+            self._state.upsert(users.unionByName(movies), note)
+            self._save_newest()
 
     def result(self) -> DataFrame:
         version = F.lit(self._state.latest().number).alias("version")
         return self._state.read().select("side", "id", "rating_count", "features", version)
 
+    def model_path(self, version: int | None = None) -> str:
+        """The folder of a saved version, by default the newest."""
+        return f"{self.folder}/models/{version or self._state.latest().number:010d}"
+
     def model(self, version: int | None = None) -> FactorModel:
         """A saved version for serving, by default the newest."""
-        return FactorModel.from_sides(self._state.read(version), self._start.rank)
+        return load_model(self.spark, self.model_path(version))
+
+    def _save_newest(self) -> None:
+        if not Location(self.spark, self.model_path()).exists():
+            newest = FactorModel.from_sides(self._state.read(), self._start.rank)
+            save_model(newest, self.model_path())
 
     def _first_state(self) -> DataFrame:
         return self._start.sides().selectExpr(
@@ -65,14 +91,13 @@ class ModelRefreshStream(StreamJob):
             "cast(NULL AS array<double>) AS moment",
         )
 
-    @cached_property
     def _mean_vectors(self) -> dict[str, list[float]]:
         means = F.array(*[F.avg(F.col("features")[i]) for i in range(self._start.rank)])
-        return dict(self._state.read(1).groupBy("side").agg(means.alias("mean")).collect())
+        return dict(self._start.sides().groupBy("side").agg(means.alias("mean")).collect())
 
     def _features_or_mean(self, side: str) -> Column:
         rank = self._start.rank
-        mean = self._mean_vectors.get(side, [rank**-0.5] * rank)
+        mean = self._state.latest().note["means"].get(side, [rank**-0.5] * rank)
         return F.coalesce("features", F.lit(mean).cast("array<float>"))
 
     def _learn(

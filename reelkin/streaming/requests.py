@@ -15,34 +15,45 @@ from reelkin.operators.followups import (
 )
 from reelkin.operators.ratings import PAIR, usable_ratings
 from reelkin.operators.recommend import answer_requests
+from reelkin.sources.files import Location
 from reelkin.sources.keyed_store import KeyedStore
 from reelkin.streaming.job import Feed, StreamJob, write_once
 from reelkin.workspace import checkpoint_measured, concurrently
 
 
 class RequestStream(StreamJob):
-    """Answers every request once, however late or often it arrives."""
+    """Answers every request once, however late or often it arrives.
+
+    The folder ``answers`` gains one Parquet table per batch, which appears whole and never
+    changes. A store of request ids remembers what has been answered.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, requests: Feed, model: FactorModel
     ) -> None:
         super().__init__(spark, folder)
         self._requests, self._model = requests, model
-        self._answers = self.store("answers", "request_id")
+        self._answers = Location(spark, f"{folder}/answers")
+        self._answered = self.store("answered", "request_id")
 
     def source(self) -> DataFrame:
         return self._requests.read(self.spark, "rec_requests").drop("requested_at")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if self._answers.exists():
-            answered = self._answers.read_around(batch)
-            batch = batch.distinct().join(answered, "request_id", "left_anti")
-        answers = answer_requests(self._model, batch)
-        movie_ids = F.col("recommendations.movie_id").alias("movie_ids")
-        write_once(self._answers, number, answers.select("*", movie_ids).drop("recommendations"))
+        table = self._answers / f"{number:010d}"
+        if not table.exists():
+            if self._answered.exists():
+                answered = self._answered.read_around(batch)
+                batch = batch.distinct().join(answered, "request_id", "left_anti")
+            answers = answer_requests(self._model, batch)
+            movie_ids = F.col("recommendations.movie_id").alias("movie_ids")
+            with table.staged() as draft:
+                answers.select("*", movie_ids).drop("recommendations").write.parquet(draft.path)
+        ids = self.spark.read.schema("request_id bigint").parquet(table.path)
+        write_once(self._answered, number, ids)
 
     def result(self) -> DataFrame:
-        return self._answers.read()
+        return self.spark.read.parquet(self._answers.path, recursiveFileLookup=True)
 
 
 class FollowupStream(StreamJob):

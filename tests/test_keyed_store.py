@@ -70,7 +70,17 @@ def test_null_keys_and_changed_types_are_refused(spark, store):
     assert store.latest().number == 1
 
 
-def test_reading_around_some_keys_gives_their_newest_rows(spark, store):
+def test_a_few_scattered_keys_read_a_small_part_of_the_files(spark, store):
+    store.upsert(spark.range(1_500_000, 0, -1, numPartitions=1))
+    around = store.read_around(spark.range(1, 1_500_000, 130_000))
+    assert len(around.collect()) == 12
+    scan = around._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 1_500_000 / 5
+
+
+@pytest.mark.parametrize("point_lookups", [1, 1000])
+def test_reading_around_some_keys_gives_their_newest_rows(spark, store, monkeypatch, point_lookups):
+    monkeypatch.setattr(keyed_store, "MAX_POINT_LOOKUPS", point_lookups)
     store.upsert(documents(spark, a="old", b="old", c="old", d="old"))
     store.upsert(documents(spark, b="new", e="new"))
     around = store.read_around(documents(spark, b=None, c=None))
