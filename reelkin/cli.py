@@ -7,7 +7,7 @@ import inspect
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,13 @@ from reelkin.models.tag_model import TagModelSettings, fit_tag_model
 from reelkin.operators.catalog import clean, latest_items
 from reelkin.operators.embedding import usable_vectors
 from reelkin.operators.recommend import PICK_COUNT
-from reelkin.plans import content, publishing, serving, training
+from reelkin.plans import content, publishing, serving, training, upkeep
 from reelkin.queries.data_folder import DataFolder
 from reelkin.session import build_session
 from reelkin.sources.keyed_store import KeyedStore
-from reelkin.sources.model_folders import save_tag_model
+from reelkin.sources.model_folders import load_tag_model, save_tag_model
 from reelkin.sources.outbox import Outbox
-from reelkin.sources.search_index import Connector, send_documents
+from reelkin.sources.search_index import WRITERS, Connector, DocumentIndex
 from reelkin.sources.tables import read_catalog
 from reelkin.streaming.crawls import CatalogStream, DigestStream, NewVideoStream
 from reelkin.streaming.model_refresh import ModelRefreshStream
@@ -89,7 +89,17 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "format": {"default": "parquet", "help": "Spark data source of the documents"},
     "resource": {"help": "index name or path of the documents"},
     "option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for the source"},
-    "id-field": {"default": None, "help": "document id, if the source has members as columns"},
+    "id-field": {"default": None, "help": "document id, if the source has bare documents"},
+    "time-field": {"default": None, "help": "when a document was indexed, with --id-field"},
+    "writers": {"type": int, "default": WRITERS, "help": "the most tasks that write to the index"},
+    "saved-tags": {"default": None, "help": "folder of a tag model; without it, one is trained"},
+    "history": {"help": "folder of the catalog's history; reuse it to add crawls"},
+    "model-date": {
+        "type": datetime.fromisoformat,
+        "default": None,
+        "help": "when the rating model was saved; a refresh skips the ratings received earlier",
+    },
+    "output-dir": {"default": None, "help": "folder for the models and tables that a query writes"},
     "data": {"help": "folder of Parquet tables"},
     "state": {"help": "folder of the stream's stores and progress; reuse it to resume"},
     "interval": {"default": None, "help": "such as '1 minute'; without it, stop when caught up"},
@@ -116,6 +126,17 @@ def _similar_videos(spark: SparkSession, args: Namespace) -> None:
     print(run.summary.first().payload)
 
 
+@_command(
+    "similar-videos-to-index",
+    "catalog saved-tags format resource option writers outbox day heading link-prefix",
+)
+def _similar_videos_to_index(spark: SparkSession, args: Namespace) -> None:
+    """Send each video's 20 nearest to a search index, count there and announce the run."""
+    index, announcer = DocumentIndex(spark, _connector(args), args.writers), _announcer(spark, args)
+    run = content.similar_items_to_index(args.catalog, index, announcer, args.saved_tags, args.day)
+    print(run.summary.first().payload)
+
+
 @_command("fit-tags", "catalog tag-model parallelism seed")
 def _fit_tags(spark: SparkSession, args: Namespace) -> None:
     """Train a tag model and save it."""
@@ -180,16 +201,39 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     publishing.replay_log(store).orderBy("save_date", ascending=False).show()
 
 
-@_command("send", "store format resource option")
+@_command("repair-lists", "store tag-model")
+def _repair_lists(spark: SparkSession, args: Namespace) -> None:
+    """Audit the stored neighbor lists and rebuild the faulty ones."""
+    store, tag_vectors = KeyedStore(spark, args.store), load_tag_model(spark, args.tag_model)
+    upkeep.repair_lists(store, tag_vectors).groupBy("problem", "rebuilt").count().show()
+
+
+@_command("history", "catalog history")
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Add crawls to the dated history of each video's fields."""
+    history = upkeep.update_history(read_catalog(spark, args.catalog), args.history)
+    print(f"the history has {history.count()} versions")
+
+
+@_command("merge-tags", "catalog output")
+def _merge_tags(spark: SparkSession, args: Namespace) -> None:
+    """Write a catalog in which every tag has one spelling."""
+    videos = upkeep.merge_tag_spellings(read_catalog(spark, args.catalog), args.output)
+    videos.groupBy().sum("respelled", "dropped").show()
+
+
+@_command("send", "store format resource option writers")
 def _send(spark: SparkSession, args: Namespace) -> None:
-    """Send the stored documents to a search index or a bulk export."""
-    send_documents(KeyedStore(spark, args.store).read(), _connector(args))
+    """Send the stored documents to a search index, by key."""
+    index = DocumentIndex(spark, _connector(args), args.writers)
+    sent = index.upsert(KeyedStore(spark, args.store).read())
+    print(f"sent {sent} documents; the index holds {index.count()}")
 
 
-@_command("train", "format resource option id-field model users output seed")
+@_command("train", "format resource option id-field time-field model users output seed")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a rating model to rating documents, save it and write its top lists."""
-    source, settings = _connector(args, args.id_field), AlsSettings(seed=args.seed)
+    source, settings = _connector(args, args.id_field, args.time_field), AlsSettings(seed=args.seed)
     requested = spark.read.parquet(args.users) if args.users else None
     run = training.train_and_evaluate(spark, source, args.model, args.output, requested, settings)
     print(f"training RMSE: {run.rmse}")
@@ -228,20 +272,23 @@ def _user_picks(spark: SparkSession, args: Namespace) -> None:
     picks.show(args.count, truncate=False)
 
 
-@_command("stream", "data state interval")
+@_command("stream", "data state interval model-date")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the files that arrive in a data folder's tables."""
     kind, followed, fixed_inputs = _STREAMS[args.name]
     data = DataFolder(spark, args.data)
-    job = kind(spark, args.state, *map(data.feed, followed), *fixed_inputs(data))
+    options = {"saved_at": args.model_date} if kind is ModelRefreshStream else {}
+    job = kind(spark, args.state, *map(data.feed, followed), *fixed_inputs(data), **options)
     job.start(args.interval).awaitTermination()
     job.result().show()
 
 
-@_command("query", "data save")
+@_command("query", "data save output-dir")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run any query on a data folder."""
-    result = named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    writes = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, args.data, **({"output_dir": args.output_dir} if writes else {}))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -253,9 +300,9 @@ def _announcer(spark: SparkSession, args: Namespace) -> publishing.Announcer:
     return publishing.Announcer(Outbox(spark, args.outbox), wording)
 
 
-def _connector(args: Namespace, id_field: str | None = None) -> Connector:
+def _connector(args: Namespace, *fields: str | None) -> Connector:
     options = dict(option.partition("=")[::2] for option in args.option)
-    return Connector(args.format, args.resource, options, id_field)
+    return Connector(args.format, args.resource, options, *fields)
 
 
 def _parser() -> ArgumentParser:

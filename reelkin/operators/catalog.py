@@ -35,6 +35,13 @@ def latest_items(crawls: DataFrame) -> DataFrame:
     return dedupe_items(keep_tagged(crawls))
 
 
+def untagged_items(crawls: DataFrame) -> DataFrame:
+    """The newest crawl of each video that has never had a tag, and that cleaning so leaves out."""
+    named = crawls.where("item_id IS NOT NULL").withColumn("_tagged", has_tags())
+    best = greatest_per_key(named, ["item_id"], ["_tagged", *CRAWL_ORDER])
+    return best.where("NOT _tagged").drop("_tagged")
+
+
 def daily_items(crawls: DataFrame) -> DataFrame:
     """Each video's newest tagged crawl of every day on which it was stored."""
     dated = keep_tagged(crawls).where(F.col("save_date").isNotNull())

@@ -39,6 +39,12 @@ def usable_vectors(rows: DataFrame, width: int = VECTOR_WIDTH, strict: bool = Fa
     return rows.where(F.when(fits, all_finite("features") & is_nonzero("features")))
 
 
+def misshapen_vectors(rows: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """The ``(id, length)`` of every vector that does not have ``width`` values."""
+    lengths = rows.select("id", F.array_size("features").alias("length"))
+    return lengths.where(F.col("length") != width)
+
+
 def sum_vectors(rows: DataFrame, key: str) -> DataFrame:
     """Add up ``features`` per non-null ``key``, in doubles.
 

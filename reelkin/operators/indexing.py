@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.slots import slot_value
 from reelkin.operators.joins import lookup_each
 from reelkin.workspace import checkpoint
 
+_CHUNK_ROWS = 4096
+
 
 def dense_index(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``idx``, which numbers the rows from 0 in the given order.
@@ -32,6 +34,18 @@ def dense_index(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranges.withColumn("idx", idx).drop("_range", "_row")
 
 
+def with_previous(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``idx`` and ``previous``, the row before in the given order as a struct, or null.
+
+    Unlike a window over a key, this spreads a hot key over many tasks. The numbered rows are cut
+    into chunks, and each chunk also gets a copy of the last row of the chunk before.
+    """
+    chunks = F.expr(f"explode(sequence(idx div {_CHUNK_ROWS}, (idx + 1) div {_CHUNK_ROWS}))")
+    previous = F.lag(F.struct(*rows.columns)).over(Window.partitionBy("_chunk").orderBy("idx"))
+    paired = dense_index(rows, order).withColumn("_chunk", chunks).withColumn("previous", previous)
+    return paired.where(f"_chunk = idx div {_CHUNK_ROWS}").drop("_chunk")
+
+
 def as_int32(idx: Column) -> Column:
     """Narrow an index to 32 bits, failing instead of wrapping around."""
     overflow = F.raise_error(F.format_string("index %d does not fit 32 bits", idx))

@@ -33,6 +33,32 @@ def links(documents: DataFrame) -> DataFrame:
     return lookup(mentions, stored, "neighbor_id", "left_semi").select(*mentions.columns)
 
 
+def ranked_links(documents: DataFrame, column: str) -> DataFrame:
+    """The links with their first ``rank``, and a ``column`` of the document at either end."""
+    targets = documents.selectExpr("id AS neighbor_id", f"{column} AS neighbor_{column}")
+    return lookup(_mentions(documents, column), targets, "neighbor_id")
+
+
+def list_problems(documents: DataFrame, k: int) -> DataFrame:
+    """Return ``(id, problem)``: the first fault of each list of ``k`` entries, or null."""
+    stored = documents.select(F.col("id").alias("neighbor_id"))
+    dead_ends = lookup(_mentions(documents), stored, "neighbor_id", "left_anti")
+    scores = F.transform("sim", entry_score).alias("scores")
+    problem = (
+        F.when(F.zeroifnull(F.array_size("targets")) < k, "short")
+        .when(F.exists("scores", F.isnull), "unscored")
+        .when(F.expr("array_contains(targets, id)"), "self")
+        .when(F.expr("size(array_distinct(targets)) < size(targets)"), "repeat")
+        .when(F.col("dangles"), "unknown")
+        .when(F.expr("scores <> sort_array(scores, false)"), "order")
+    )
+    return (
+        documents.select("id", _targets().alias("targets"), scores)
+        .join(dead_ends.selectExpr("id", "true AS dangles").distinct(), "id", "left")
+        .select("id", problem.alias("problem"))
+    )
+
+
 def mirror_pairs(pairs: DataFrame) -> DataFrame:
     """Emit each ``(id_a, id_b)`` row as ``(id, neighbor_id)`` in both directions, in one pass."""
     both = F.array(

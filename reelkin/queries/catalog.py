@@ -17,13 +17,13 @@ from reelkin.queries import sql_terms as sql
 from reelkin.queries.data_folder import REPORT_DAY, DataFolder
 from reelkin.sources.outbox import Outbox
 from reelkin.sources.tables import read_catalog, read_table, table_path
-from reelkin.workspace import fresh_folder, write_table
+from reelkin.workspace import output_folder, write_table
 
 
-def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the working catalog: each video's newest tagged crawl, without crawl bookkeeping."""
     crawls = read_catalog(spark, table_path(data_dir, "video_crawls"))
-    return write_table(clean(crawls), fresh_folder(spark, "catalog"))
+    return write_table(clean(crawls), output_folder(spark, "catalog", output_dir))
 
 
 CLEAN_CATALOG_SQL = f"WITH {sql.ITEMS} SELECT {sql.VIDEO_FIELDS}, item_id AS id FROM items"
@@ -54,10 +54,12 @@ GROUP BY save_date, spider_name
 """
 
 
-def catalog_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_json_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the cleaned catalog as JSON lines for bulk loading into a search index."""
     documents = to_documents(DataFolder(spark, data_dir).catalog(), "crawl_id")
-    return export_json_lines(documents, fresh_folder(spark, "catalog-json"))
+    return export_json_lines(documents, output_folder(spark, "catalog-json", output_dir))
 
 
 def dense_item_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +127,14 @@ QUALIFY rank <= 3
 
 
 def daily_digest(
-    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, wording: Wording = DEFAULT_WORDING
+    spark: SparkSession,
+    data_dir: str,
+    day: date = REPORT_DAY,
+    wording: Wording = DEFAULT_WORDING,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Post a message with links to the three most watched videos stored on ``day``."""
-    announcer = Announcer(Outbox(spark, fresh_folder(spark, "outbox")), wording)
+    announcer = Announcer(Outbox(spark, output_folder(spark, "outbox", output_dir)), wording)
     return announcer.post_digest(DataFolder(spark, data_dir).items(), day)
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.models.factor_model import FactorModel
 from reelkin.operators.catalog import clean, latest_items
-from reelkin.operators.embedding import usable_vectors
+from reelkin.operators.embedding import misshapen_vectors, usable_vectors
 from reelkin.operators.ratings import current_ratings, usable_ratings
 from reelkin.sources.csv_files import movie_titles, parse_movie_lines
 from reelkin.sources.keyed_store import KeyedStore
 from reelkin.sources.tables import read_table, table_path
 from reelkin.streaming.job import Feed
-from reelkin.workspace import fresh_folder
+from reelkin.workspace import output_folder
 
 # The default day of a digest, and the instant that parts training ratings from later ones.
 REPORT_DAY = date(2024, 1, 30)
@@ -53,6 +53,16 @@ class DataFolder:
         """The video vectors that have the right length and a direction."""
         return usable_vectors(self.table("item_vectors"))
 
+    def checked_vectors(self, strict: bool = False, output_dir: str | None = None) -> DataFrame:
+        """Like :meth:`vectors`, listing those of a wrong length in a table ``vector-quarantine``.
+
+        In ``strict`` mode any such vector also fails the job.
+        """
+        rows = self.table("item_vectors")
+        quarantine = output_folder(self.spark, "vector-quarantine", output_dir)
+        misshapen_vectors(rows).write.parquet(quarantine)
+        return usable_vectors(rows, strict=strict)
+
     def usable_ratings(self) -> DataFrame:
         """The ratings with both ids and a finite value, repeats included."""
         return usable_ratings(self.table("ratings"))
@@ -69,8 +79,8 @@ class DataFolder:
         """The saved rating model."""
         return FactorModel(self.table("user_factors"), self.table("movie_factors"))
 
-    def document_store(self) -> KeyedStore:
+    def document_store(self, output_dir: str | None = None) -> KeyedStore:
         """A writable store that starts with the documents published so far."""
-        store = KeyedStore(self.spark, fresh_folder(self.spark, "documents"))
+        store = KeyedStore(self.spark, output_folder(self.spark, "documents", output_dir))
         store.upsert(self.table("index_docs"))
         return store

@@ -10,22 +10,26 @@ from reelkin.queries import sql_terms as sql
 from reelkin.queries.data_folder import DataFolder
 from reelkin.sources.keyed_store import KeyedStore
 from reelkin.sources.tables import read_table
-from reelkin.workspace import fresh_folder
+from reelkin.workspace import output_folder
 
 
-def read_movies_csv(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def read_movies_csv(
+    spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None
+) -> DataFrame:
     """Load the movies file into a table with one title per movie."""
     lines = read_table(spark, data_dir, "movie_lines")
-    return ingest.load_movies(lines, fresh_folder(spark, "movies"), strict)
+    return ingest.load_movies(lines, output_folder(spark, "movies", output_dir), strict)
 
 
 READ_MOVIES_CSV_SQL = f"WITH {sql.MOVIES} SELECT * FROM movies"
 
 
-def read_ratings_csv(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def read_ratings_csv(
+    spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None
+) -> DataFrame:
     """Load the ratings file into typed rows, marking the lines that cannot be read."""
     lines = read_table(spark, data_dir, "rating_lines")
-    return ingest.load_ratings(lines, fresh_folder(spark, "csv-ratings"), strict)
+    return ingest.load_ratings(lines, output_folder(spark, "csv-ratings", output_dir), strict)
 
 
 READ_RATINGS_CSV_SQL = f"""
@@ -35,10 +39,13 @@ FROM rating_lines LEFT JOIN good_lines USING (line_no)
 """
 
 
-def extract_rating_documents(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def extract_rating_documents(
+    spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None
+) -> DataFrame:
     """Load rating documents into typed rows, naming what is wrong with the invalid ones."""
     documents = read_table(spark, data_dir, "rating_docs")
-    loaded = ingest.load_rating_documents(documents, fresh_folder(spark, "json-ratings"), strict)
+    folder = output_folder(spark, "json-ratings", output_dir)
+    loaded = ingest.load_rating_documents(documents, folder, strict)
     return loaded.select("doc_id", *PAIR, "rating", "problem")
 
 
@@ -50,9 +57,11 @@ SELECT doc_id, NULL, NULL, NULL, problem FROM checked_documents WHERE problem IS
 """
 
 
-def merge_rating_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rating_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the ratings held as documents into the table of current ratings."""
-    data, folder = DataFolder(spark, data_dir), fresh_folder(spark, "merged-ratings")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, "merged-ratings", output_dir)
     current = KeyedStore(spark, f"{folder}/current", PAIR)
     current.upsert(data.current_ratings())
     quarantine = KeyedStore(spark, f"{folder}/quarantine", ["doc_id"])
@@ -76,10 +85,10 @@ FROM merged
 """
 
 
-def reindex_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def reindex_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the ratings dense 32-bit user and movie indexes, and write the tables to map back."""
     usable = DataFolder(spark, data_dir).usable_ratings()
-    return ingest.reindex(usable, fresh_folder(spark, "rating-indexes"))
+    return ingest.reindex(usable, output_folder(spark, "rating-indexes", output_dir))
 
 
 REINDEX_RATINGS_SQL = f"""

@@ -17,6 +17,7 @@ from reelkin.operators.links import (
 from reelkin.operators.neighbors import NEIGHBOR_COUNT
 from reelkin.operators.reports import most_watched
 from reelkin.operators.search import VectorSet
+from reelkin.operators.sequences import list_hit_rate
 from reelkin.queries import sql_terms as sql
 from reelkin.queries.data_folder import DataFolder
 from reelkin.sources.tables import read_table
@@ -47,10 +48,12 @@ FROM links JOIN index_docs AS a ON a.id = links.id JOIN index_docs AS b ON b.id
 """
 
 
-def rescore_published_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_published_neighbors(
+    spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None
+) -> DataFrame:
     """Reorder the stored lists under another model's vectors, without a new search."""
     data = DataFolder(spark, data_dir)
-    return rescore(data.table("index_docs"), VectorSet.of(data.vectors()))
+    return rescore(data.table("index_docs"), VectorSet.of(data.checked_vectors(strict, output_dir)))
 
 
 RESCORE_PUBLISHED_NEIGHBORS_SQL = f"""
@@ -126,3 +129,29 @@ def hops_from_most_watched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the links between the three most watched videos and every other one."""
     documents = read_table(spark, data_dir, "index_docs")
     return graph.hops_from(most_watched(documents, key="id"), documents, links(documents))
+
+
+def published_list_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the lists offline: how often is a user's next like a neighbor of the one before?"""
+    data = DataFolder(spark, data_dir)
+    return list_hit_rate(data.current_ratings(), data.table("index_docs"))
+
+
+PUBLISHED_LIST_HIT_RATE_SQL = f"""
+WITH {sql.CURRENT}, {sql.LINKS},
+steps AS (
+    SELECT movie_id, lead(movie_id) OVER in_order AS next_id
+    FROM current_ratings WHERE rating >= 4 AND rated_at IS NOT NULL
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY rated_at, movie_id)
+    QUALIFY next_id IS NOT NULL),
+offers AS (
+    SELECT a.movie_id, b.movie_id AS next_id, min(rank) AS rank
+    FROM links JOIN index_docs AS a ON a.id = links.id JOIN index_docs AS b ON b.id = neighbor_id
+    GROUP BY ALL)
+SELECT count(*) AS pairs, count(*) FILTER (movie_id IN (SELECT movie_id FROM offers)) AS covered,
+       count(rank) AS hits, count(rank) / nullif(count(*), 0) AS hit_rate,
+       count(rank) / nullif(count(*) FILTER (movie_id IN (SELECT movie_id FROM offers)), 0)
+           AS covered_hit_rate,
+       coalesce(sum(1 / rank), 0) / nullif(count(*), 0) AS mean_reciprocal_rank
+FROM steps LEFT JOIN offers USING (movie_id, next_id)
+"""

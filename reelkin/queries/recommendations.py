@@ -17,16 +17,20 @@ from reelkin.operators.recommend import (
     with_popular_fallback,
 )
 from reelkin.operators.search import VectorSet, nearest_others
+from reelkin.operators.sequences import watch_next
 from reelkin.operators.titles import attach_titles, title_array
 from reelkin.queries import sql_terms as sql
 from reelkin.queries.data_folder import DataFolder
-from reelkin.workspace import fresh_folder, write_table
+from reelkin.workspace import output_folder, write_table
 
 
-def top_movies_for_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movies_for_all_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every user's ten best movies as one list, and return them as ranked rows."""
     lists = recommend_for_users(DataFolder(spark, data_dir).model())
-    return explode_recommendations(write_table(lists, fresh_folder(spark, "user-lists")))
+    folder = output_folder(spark, "user-lists", output_dir)
+    return explode_recommendations(write_table(lists, folder))
 
 
 _TOP_TEN = "SELECT user_id, rank, movie_id, score FROM ranked WHERE rank <= 10"
@@ -34,10 +38,13 @@ _TOP_TEN = "SELECT user_id, rank, movie_id, score FROM ranked WHERE rank <= 10"
 TOP_MOVIES_FOR_ALL_USERS_SQL = f"WITH {sql.ranked_movies()} {_TOP_TEN}"
 
 
-def top_users_for_all_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_for_all_movies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every movie's ten likeliest fans as one list, and return them as ranked rows."""
     lists = recommend_for_items(DataFolder(spark, data_dir).model())
-    return explode_recommendations(write_table(lists, fresh_folder(spark, "movie-lists")))
+    folder = output_folder(spark, "movie-lists", output_dir)
+    return explode_recommendations(write_table(lists, folder))
 
 
 TOP_USERS_FOR_ALL_MOVIES_SQL = f"""
@@ -150,3 +157,26 @@ def _nearest_by_factors(
 ) -> DataFrame:
     vectors = VectorSet.of(factors.where(is_nonzero("features")).withColumnRenamed(key, "id"))
     return explode_ranked(nearest_others(vectors, k, recall=recall)).withColumnRenamed("id", key)
+
+
+def watch_next_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten movies that users most often go on to from each movie in one sitting."""
+    return watch_next(DataFolder(spark, data_dir).usable_ratings())
+
+
+WATCH_NEXT_MOVIES_SQL = f"""
+WITH {sql.USABLE},
+steps AS (
+    SELECT user_id, movie_id, lead(movie_id) OVER in_order AS next_id,
+           epoch_us(lead(rated_at) OVER in_order) - epoch_us(rated_at) AS gap
+    FROM (SELECT DISTINCT user_id, movie_id, rated_at FROM usable WHERE rated_at IS NOT NULL)
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY rated_at, movie_id)),
+moves AS (
+    SELECT movie_id, next_id, count(DISTINCT user_id) AS users FROM steps
+    WHERE movie_id <> next_id AND gap <= 1800e6 GROUP BY ALL)
+SELECT movie_id,
+       row_number() OVER (PARTITION BY movie_id ORDER BY users DESC, next_id)::INT AS rank,
+       next_id, users, users / sum(users) OVER (PARTITION BY movie_id) AS share
+FROM moves
+QUALIFY rank <= 10
+"""

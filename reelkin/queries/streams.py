@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.queries import sql_terms as sql
-from reelkin.queries.data_folder import DataFolder
+from reelkin.queries.data_folder import MODEL_CUTOFF, DataFolder
 from reelkin.streaming.crawls import CatalogStream, DigestStream, NewVideoStream
 from reelkin.streaming.model_refresh import ModelRefreshStream
 from reelkin.streaming.ratings import DailyRatingStream, PredictionErrorStream, RatingDocumentStream
 from reelkin.streaming.requests import FollowupStream, RequestStream
-from reelkin.workspace import fresh_folder
+from reelkin.workspace import output_folder
 
 
-def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_catalog_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the cleaned catalog current as crawl files arrive."""
     crawls = DataFolder(spark, data_dir).feed("video_crawls")
-    return CatalogStream(spark, fresh_folder(spark, "catalog-stream"), crawls).catch_up()
+    folder = output_folder(spark, "catalog-stream", output_dir)
+    return CatalogStream(spark, folder, crawls).catch_up()
 
 
 STREAM_CATALOG_UPSERT_SQL = f"""
@@ -24,10 +29,12 @@ WITH {sql.ITEMS} SELECT item_id AS id, {sql.VIDEO_FIELDS}, created_time, save_da
 """
 
 
-def stream_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_digest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each day's three most watched videos current as crawl files arrive."""
     crawls = DataFolder(spark, data_dir).feed("video_crawls")
-    return DigestStream(spark, fresh_folder(spark, "digest-stream"), crawls).catch_up()
+    return DigestStream(spark, output_folder(spark, "digest-stream", output_dir), crawls).catch_up()
 
 
 STREAM_DAILY_DIGEST_SQL = f"""
@@ -39,9 +46,11 @@ QUALIFY rank <= 3
 """
 
 
-def stream_new_video_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_video_neighbors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give newly crawled videos a list of published neighbors without waiting for a full run."""
-    data, folder = DataFolder(spark, data_dir), fresh_folder(spark, "new-video-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, "new-video-stream", output_dir)
     tags, documents = data.table("tag_vectors"), data.table("index_docs")
     return NewVideoStream(spark, folder, data.feed("video_crawls"), tags, documents).catch_up()
 
@@ -54,10 +63,13 @@ SELECT * FROM nearest
 """
 
 
-def stream_rating_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate rating documents as they arrive, keeping each user's latest per movie."""
     feed = DataFolder(spark, data_dir).feed("rating_docs")
-    return RatingDocumentStream(spark, fresh_folder(spark, "document-stream"), feed).catch_up()
+    folder = output_folder(spark, "document-stream", output_dir)
+    return RatingDocumentStream(spark, folder, feed).catch_up()
 
 
 STREAM_RATING_DOCUMENTS_SQL = f"""
@@ -70,10 +82,13 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
 """
 
 
-def stream_movie_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_movie_daily_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count and average each movie's ratings per day, despite resends and late rows."""
     ratings = DataFolder(spark, data_dir).feed("ratings")
-    return DailyRatingStream(spark, fresh_folder(spark, "daily-rating-stream"), ratings).catch_up()
+    folder = output_folder(spark, "daily-rating-stream", output_dir)
+    return DailyRatingStream(spark, folder, ratings).catch_up()
 
 
 STREAM_MOVIE_DAILY_RATINGS_SQL = f"""
@@ -88,9 +103,11 @@ FROM given GROUP BY ALL
 """
 
 
-def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prediction_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch the saved model's error on incoming ratings, to tell when it needs retraining."""
-    data, folder = DataFolder(spark, data_dir), fresh_folder(spark, "error-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, "error-stream", output_dir)
     return PredictionErrorStream(spark, folder, data.feed("ratings"), data.model()).catch_up()
 
 
@@ -102,9 +119,11 @@ FROM errors GROUP BY received_on
 """
 
 
-def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serve_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer arriving requests from the saved model, each exactly once."""
-    data, folder = DataFolder(spark, data_dir), fresh_folder(spark, "request-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, "request-stream", output_dir)
     return RequestStream(spark, folder, data.feed("rec_requests"), data.model()).catch_up()
 
 
@@ -119,9 +138,11 @@ FROM rec_requests LEFT JOIN user_factors USING (user_id) LEFT JOIN lists USING (
 """
 
 
-def stream_pick_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pick_followups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """See whether users rate the movies served to them within an hour of their request."""
-    data, folder = DataFolder(spark, data_dir), fresh_folder(spark, "followup-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, "followup-stream", output_dir)
     requests, ratings = data.feed("rec_requests"), data.feed("ratings")
     return FollowupStream(spark, folder, requests, ratings, data.model()).catch_up()
 
@@ -137,7 +158,13 @@ GROUP BY ALL
 """
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the saved model learning from arriving ratings, and return its newest version."""
-    data, folder = DataFolder(spark, data_dir), fresh_folder(spark, "model-stream")
-    return ModelRefreshStream(spark, folder, data.feed("ratings"), data.model()).catch_up()
+def stream_model_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    saved_at: datetime = MODEL_CUTOFF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Teach the saved model the ratings that came after it, and return its newest version."""
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, "model-stream", output_dir)
+    job = ModelRefreshStream(spark, folder, data.feed("ratings"), data.model(), saved_at)
+    return job.catch_up()

@@ -5,6 +5,8 @@ Everything lives under the shared folder that the cluster names in ``spark.check
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -22,7 +24,7 @@ _SPLIT_BYTES = 32 * 2**20
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and let Spark checkpoint into it.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder for as long as it runs.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -30,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reelkin-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,6 +43,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str, output_dir: str | None) -> str:
+    """Where a job's output ``name`` goes: into ``output_dir``, or else into the shared folder."""
+    return f"{output_dir}/{name}" if output_dir else fresh_folder(spark, name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

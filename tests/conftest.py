@@ -38,7 +38,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no test tables")
 
 
 @pytest.fixture(scope="session")

@@ -29,8 +29,19 @@ def test_content_commands_share_a_store(run, odd, tmp_path):
     assert "published" in run("similar-videos-from-tags", tag_model=tmp_path / "tags", **shared)
     assert "unchanged" in run("refresh-fields", **shared)
     assert run("prune", **shared) == f"{odd.catalog().count()} documents remain\n"
-    run("send", store=shared["store"], format="json", resource=tmp_path / "export")
-    assert odd.spark.read.json(f"{tmp_path}/export").count() == odd.catalog().count()
+    assert "rebuilt" in run("repair-lists", store=shared["store"], tag_model=tmp_path / "tags")
+    index = {"format": "json", "resource": tmp_path / "index", "writers": 1}
+    assert f"holds {odd.catalog().count()}\n" in run("send", store=shared["store"], **index)
+    daily = {"catalog": catalog, "saved_tags": tmp_path / "tags", "outbox": tmp_path / "out"}
+    assert "Videos added: 0" in run("similar-videos-to-index", **daily, **index)
+
+
+def test_upkeep_commands_write_their_tables(run, odd, tmp_path):
+    catalog = odd.path("video_crawls")
+    assert "versions" in run("history", catalog=catalog, history=tmp_path / "history")
+    assert "respelled" in run("merge-tags", catalog=catalog, output=tmp_path)
+    run("query clean_catalog", data=odd.root, output_dir=tmp_path / "cleaned")
+    assert (tmp_path / "spellings").is_dir() and (tmp_path / "cleaned/catalog").is_dir()
 
 
 def test_bare_id_lists_are_published_over_imported_documents(run, small_dir, tmp_path):

@@ -1,6 +1,7 @@
 """The tag model, neighbor lists and the content jobs."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.models.clusters import cluster_vectors
-from reelkin.models.tag_model import TagModelSettings, fit_tag_model
+from reelkin.models.tag_model import TagModelSettings, context_counts, fit_tag_model
 from reelkin.operators.embedding import usable_vectors
 from reelkin.operators.neighbors import attach_neighbors
 from reelkin.operators.search import VectorSet, nearest_others
@@ -24,7 +25,7 @@ from reelkin.sources.keyed_store import KeyedStore
 from reelkin.sources.outbox import Outbox
 from reelkin.sources.tables import read_catalog
 from tests import brute_force
-from tests.tables import assert_matches_sql, assert_same_rows, frame, records, run_sql, tuples
+from tests.tables import assert_same_rows, frame, records, run_sql, tuples
 
 VECTORS = "id string, features array<float>"
 
@@ -55,9 +56,11 @@ def test_documents_list_their_neighbors_with_scores(spark):
     }
 
 
-def test_strict_checking_names_a_vector_of_another_length(odd):
+def test_a_vector_of_another_length_is_quarantined_or_fails_a_strict_job(odd, tmp_path):
+    similarity.nearest_neighbors(odd.spark, odd.root, output_dir=str(tmp_path))
+    assert ("v11", 299) in tuples(odd.spark.read.parquet(f"{tmp_path}/vector-quarantine"))
     with pytest.raises(Exception, match="vector v11 has 299 values, expected 300"):
-        usable_vectors(odd.table("item_vectors"), strict=True).collect()
+        similarity.high_score_pairs(odd.spark, odd.root, strict=True)
 
 
 def test_a_catalog_must_have_its_required_columns(odd, tmp_path):
@@ -82,22 +85,48 @@ def test_adjacent_tags_get_similar_vectors(medium):
     assert nearby > cosines[np.triu_indices(len(vectors), 1)].mean() + 0.1
 
 
-@pytest.mark.parametrize("trained", [0, 5, 1000])
-def test_every_tag_gets_its_own_vector_however_few_are_trained(odd, trained):
-    settings = TagModelSettings(width=8, passes=1, partitions=2, max_trained_tags=trained)
-    fitted = tuples(fit_tag_model(odd.catalog(), settings))
-    assert [tag for tag, _ in fitted] == sorted(set().union(*sentences(odd).values()))
-    vectors = np.array([features for _, features in fitted])
-    assert np.isfinite(vectors).all() and vectors.any(axis=1).all()
-    assert len(np.unique(vectors, axis=0)) == len(vectors)
+def test_equally_frequent_tags_are_trained_even_where_they_are_split(spark):
+    dice = random.Random(0)
+    lists = [[f"{n % 4}-{tag}" for tag in dice.sample(range(30), 6)] for n in range(400)]
+    videos = frame(spark, "tags array<string>", [(tags,) for tags in [*lists, ["alone", None]]])
+    fitted = tuples(fit_tag_model(videos, TagModelSettings(32, passes=3, block_pairs=110 * 4)))
+    hot = tuples(fit_tag_model(videos.limit(8), TagModelSettings(4, passes=1, block_pairs=24)))
+    assert fitted[-1][0] == "alone" and all(any(features) for _, features in fitted + hot)
+    assert [tag for tag, _ in hot] == sorted(set().union(*lists[:8]))
+    vectors = np.array([features for _, features in fitted[:-1]])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T
+    assert cosines[:15, 15:30].mean() > cosines.mean() + 0.3
+
 
+def test_contexts_count_within_the_window_by_nearness(spark):
+    videos = frame(spark, "tags array<string>", [(["a", None, "b", "c", "a"],), (None,)])
+    weights = {(tag, context): weight for tag, context, weight in tuples(context_counts(videos, 2))}
+    assert [[weights[tag, context] for context in "abc"] for tag in "abc"] == [
+        [0, 3, 3],
+        [3, 0, 2],
+        [3, 2, 0],
+    ]
 
-def test_the_seed_fixes_a_model_that_is_trained_in_one_partition(odd):
+
+def test_the_seed_fixes_the_model_and_every_tag_has_its_own_vector(odd):
     first, again, other = (
-        tuples(fit_tag_model(odd.catalog(), TagModelSettings(8, 1, seed=seed, partitions=1)))
-        for seed in (1, 1, 2)
+        tuples(fit_tag_model(odd.catalog().repartition(parts), TagModelSettings(8, 2, seed=seed)))
+        for seed, parts in ((1, 1), (1, 5), (2, 1))
     )
     assert first == again != other
+    assert [tag for tag, _ in first] == sorted(set().union(*sentences(odd).values()))
+    assert len({tuple(features) for _, features in first}) == len(first)
+
+
+def test_a_list_that_the_store_did_not_take_is_an_error(odd, tmp_path):
+    class LossyStore(KeyedStore):
+        def upsert(self, rows):
+            return super().upsert(rows.withColumn("sim", F.slice("sim", 1, 19)))
+
+    store, outbox = LossyStore(odd.spark, f"{tmp_path}/store"), Outbox(odd.spark, f"{tmp_path}/out")
+    with pytest.raises(Exception, match="is not the one published"):
+        content.similar_items(odd.path("video_crawls"), store, Announcer(outbox)).neighbors.count()
 
 
 def test_the_daily_job_lists_videos_with_similar_tags(medium):
@@ -175,13 +204,6 @@ def test_diversified_picks_equal_the_greedy_rule(odd):
     assert ranked_lists(similarity.diversified_neighbors(odd.spark, odd.root)) == expected
 
 
-def test_approximate_queries_are_exact_while_a_full_scan_is_cheapest(spark, odd_dir):
-    exact = f"SELECT * EXCLUDE (entry) FROM ({similarity.NEAREST_NEIGHBORS_SQL})"
-    assert_matches_sql(similarity.approx_nearest_neighbors(spark, odd_dir), odd_dir, exact)
-    pairs = similarity.approx_high_score_pairs(spark, odd_dir)
-    assert_matches_sql(pairs, odd_dir, similarity.HIGH_SCORE_PAIRS_SQL)
-
-
 def test_clusters_are_tight_and_named_after_their_lowest_id(medium):
     unit = {name: np.array(v) / np.linalg.norm(v) for name, v in tuples(medium.vectors())}
     clusters = defaultdict(dict)

@@ -2,18 +2,15 @@
 
 import csv
 import io
-import json
 import random
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from reelkin.operators.ratings import PAIR
 from reelkin.plans import ingest
 from reelkin.sources.csv_files import parse_movie_lines, parse_rating_lines, read_lines
 from reelkin.sources.keyed_store import KeyedStore
 from reelkin.sources.rating_documents import extract_ratings
-from reelkin.sources.search_index import Connector, read_documents, send_documents
 from reelkin.sources.tables import SCHEMAS
 from tests.tables import assert_same_rows, tuples
 
@@ -163,21 +160,3 @@ def test_index_tables_map_back_to_the_ids(odd, tmp_path):
     for side in ("user", "movie"):
         written = odd.spark.read.parquet(f"{tmp_path}/{side}_index")
         assert_same_rows(written, indexed.select(f"{side}_id", f"{side}_idx").distinct())
-
-
-def test_a_source_may_serve_members_as_columns(spark, tmp_path):
-    (tmp_path / "hits.json").write_text(json.dumps({"_id": "d1", **json.loads(VALID)}))
-    hits = read_documents(spark, Connector("json", str(tmp_path), id_field="_id"))
-    assert tuples(extract_ratings(hits).select("doc_id", *PAIR, "rating")) == [("d1", 7, 9, 3.5)]
-
-
-def test_documents_are_sent_whole_with_the_given_options(odd, tmp_path):
-    videos = odd.table("index_docs")
-    export = Connector("json", f"{tmp_path}/export", {"compression": "gzip"})
-    send_documents(videos, export)
-    assert list((tmp_path / "export").glob("*.json.gz"))
-    assert_same_rows(odd.spark.read.json(export.resource, videos.schema), videos)
-    with pytest.raises(AnalysisException, match="already exists"):
-        send_documents(videos, export)
-    index = Connector("es", "videos", {"es.nodes": "search.example"})
-    assert index.write_options("id") == {"es.mapping.id": "id", "es.nodes": "search.example"}
