@@ -25,6 +25,7 @@ from reelkin.workspace import scratch_table
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
+EMBEDDED_KIND = "embedded"
 REMOVED = "[REMOVED]"
 _FINDINGS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, replacement: string>>"
 
@@ -36,6 +37,9 @@ class Identifier(NamedTuple):
     pattern: str
     is_valid: Callable[[Column], Column]
     entity: Callable[[Column], Column]  # one spelling for all ways to write a value
+    # The pattern runs on into a number that follows a value, and the match is then invalid.
+    # This stricter form still finds the value there, as a span of the kind ``EMBEDDED_KIND``.
+    usual_form: str | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -72,8 +76,20 @@ IDENTIFIERS = {
     "ip": Identifier(
         r"\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, lambda value: value
     ),
-    "card": Identifier(r"[0-9][ 0-9-]{11}", r"[0-9](?:[ -]?[0-9])++", _is_card, _digits),
-    "phone": Identifier(r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),
+    "card": Identifier(
+        r"[0-9][ 0-9-]{11}",
+        r"[0-9](?:[ -]?[0-9])++",
+        _is_card,
+        _digits,
+        usual_form=r"\b(?:[0-9]{15,16}|[0-9]{4}(?:-[0-9]{4}){3})\b",
+    ),
+    "phone": Identifier(
+        r"\+[0-9]",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        _is_phone,
+        _digits,
+        usual_form=r"\+[0-9]{1,3} \(?[0-9]{3}\)? [0-9]{3}[ -][0-9]{4}\b",
+    ),
 }
 
 
@@ -85,7 +101,7 @@ def initials(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    min_support: int = 3,
+    min_support: int = 2,
     generalise: Callable[[Column], Column] = initials,
 ) -> DataFrame:
     """Replace ``text`` by its sanitised form, and add ``pii``, the spans that were replaced.
@@ -100,7 +116,7 @@ def sanitise(
         docs: Rows with a ``text``.
         max_disclosure: The share of an entity's information from which a term is replaced.
         min_support: In how many different texts a term must meet an entity to count as evidence.
-            Without this, every word that occurs once would seem to identify its neighbours.
+            Without this, every word that occurs once would seem to identify its neighbors.
         generalise: Maps a lower-case term to a broader one, or to null if it has none.
     """
     if not 0 < max_disclosure <= 1:
@@ -147,7 +163,7 @@ def _span(match: Column, kind: str, replacement: Column, entity: Column) -> Colu
     """A finding, with its fields in the order that findings sort by."""
     return F.struct(
         match["start"].alias("start"),
-        F.lit([*IDENTIFIERS, TERM_KIND].index(kind)).alias("precedence"),
+        F.lit([*IDENTIFIERS, EMBEDDED_KIND, TERM_KIND].index(kind)).alias("precedence"),
         match["end"].alias("end"),
         F.lit(kind).alias("kind"),
         replacement.alias("replacement"),
@@ -157,17 +173,27 @@ def _span(match: Column, kind: str, replacement: Column, entity: Column) -> Colu
 
 def _identifiers(text: Column) -> Column:
     def of_kind(kind: str, identifier: Identifier) -> Column:
-        def finding(match: Column) -> Column:
+        def valid(pattern: str) -> Column:
+            matches = located_matches(text, pattern)
+            return F.filter(matches, lambda match: identifier.is_valid(match["value"]))
+
+        def finding(match: Column, reported_as: str) -> Column:
             entity = F.concat(F.lit(f"{kind}:"), identifier.entity(match["value"]))
-            return _span(match, kind, F.lit(f"[{kind.upper()}]"), entity)
+            return _span(match, reported_as, F.lit(f"[{kind.upper()}]"), entity)
 
-        searched = F.when(text.rlike(identifier.hint), text).otherwise("")
-        matches = let(searched, lambda bound: located_matches(bound, identifier.pattern))
-        return F.transform(F.filter(matches, lambda m: identifier.is_valid(m["value"])), finding)
+        found = F.transform(valid(identifier.pattern), lambda match: finding(match, kind))
+        if identifier.usual_form:
+            usual = F.transform(valid(identifier.usual_form), lambda m: finding(m, EMBEDDED_KIND))
+            found = let(F.sort_array(F.concat(found, usual)), _first_of_each_start)
+        return F.when(text.rlike(identifier.hint), found).otherwise(F.array())
 
     return F.concat(*(of_kind(kind, identifier) for kind, identifier in IDENTIFIERS.items()))
 
 
+def _first_of_each_start(spans: Column) -> Column:
+    return F.filter(spans, lambda span, i: ~span["start"].eqNullSafe(F.get(spans, i - 1)["start"]))
+
+
 def _in_order(*span_columns: str) -> Column:
     spans = F.sort_array(F.flatten(F.array_compact(F.array(*span_columns))))
     return F.transform(spans, lambda span: span.dropFields("precedence", "entity"))

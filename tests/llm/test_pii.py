@@ -75,7 +75,7 @@ def test_disclosing_terms_equal_counting_by_hand(spark):
         joint = [text for text in with_term if entity in entities[text]]
         prior = sum(entity in entities[text] for text in texts) / len(texts)
         mutual = math.log(len(joint) / len(with_term) / prior)
-        return len(set(joint)) >= 3 and mutual >= 0.9 * -math.log(prior)
+        return len(set(joint)) >= 2 and mutual >= 0.9 * -math.log(prior)
 
     found, verdicts = by_id(sanitise(documents(spark, texts))), set()
     for doc_id, text in enumerate(texts):
@@ -99,6 +99,15 @@ def test_terms_are_generalised_or_removed_and_other_texts_are_left_alone(spark,
     ]
 
 
+def test_values_that_run_into_one_another_are_still_masked(spark):
+    card, no_card = "4111111111111111", "4111111111111112"
+    texts = [f"+1 (202) 555-0100 {card} 192.0.2.1 x", f"{card} or {no_card}"]
+    found = by_id(sanitise(documents(spark, texts)))
+    assert [found[i]["text"] for i in (0, 1)] == ["[PHONE] [CARD] [IP] x", f"[CARD] or {no_card}"]
+    kinds = [[span["kind"] for span in found[i]["pii"]] for i in (0, 1)]
+    assert kinds == [["embedded", "embedded", "ip"], ["card"]]
+
+
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     texts = ["call +1 202 555 0100", "call +1 202 555 0100", "a@b.example", None]
     docs = with_clashing_columns(documents(spark, texts, ids=[1, 1, None, 1]), "pii", "copies")
