@@ -9,11 +9,9 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -74,7 +72,7 @@ ALLOW_LIST = (
     r"^(iVBORw0KGgo|/9j/|R0lGOD)",  # an inline PNG, JPEG or GIF image
     r"(?i:example|sample|placeholder|changeme|dummy|xxxxxx)",
     r"(?i:abcdefgh)|01234567",  # an alphabet
-    r"^(?:[A-Z]?[a-z]{3,}+|[0-9]{1,4}+(?![0-9])|[/_-])++$",  # a name or path made of words
+    r"^(?:[A-Za-z][a-z]{2,}+|[0-9]{1,4}+(?![0-9])|[/_-])++$",  # a name or path of words
 )
 
 
@@ -90,7 +88,7 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 
 
 def find_secrets(encoded: bytes, allowed: Sequence[re.Pattern[str]]) -> list[Span]:
-    """The secrets of one UTF-8 text. A random string inside a known shape is not repeated."""
+    """The secrets of one UTF-8 text. Spans of different kinds may overlap."""
     text = encoded.decode(errors="replace")
     spans = [
         Span(*match.span(), kind)
@@ -98,12 +96,8 @@ def find_secrets(encoded: bytes, allowed: Sequence[re.Pattern[str]]) -> list[Spa
         for match in shape.pattern.finditer(text)
         if len(match[shape.group]) >= shape.min_length
     ]
-    spans.sort(key=lambda span: span.start)
-    starts = [span.start for span in spans]
-    covered_until = list(accumulate((span.end for span in spans), max, initial=0))
     for match in CANDIDATE.finditer(text):
-        is_new = covered_until[bisect_right(starts, match.start())] < match.end(1)
-        if is_new and looks_random(match[1]) and not any(a.search(match[1]) for a in allowed):
+        if looks_random(match[1]) and not any(pattern.search(match[1]) for pattern in allowed):
             spans.append(Span(*match.span(), ENTROPY_KIND))
     return sorted(spans, key=lambda span: span.start)
 

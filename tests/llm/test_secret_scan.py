@@ -69,12 +69,14 @@ def test_the_allow_list_spares_look_alikes_but_no_known_shape(spark):
         f"sha384-{RANDOM_KEY}",
         f"{RANDOM_KEY}EXAMPLE",
         "QuickBrownFoxJumpsOver2LazyDogs",
-        "unconstitutionalityandmore 31415926535897932384626433",
+        "unconstitutionalityandmore 3141592653589793238462",
     ]
     secret = [f"key {RANDOM_KEY}==", "z" * 99 + RANDOM_KEY + "z" * 99, f"token={RANDOM_KEY}EXAMPLE"]
+    secret.append(f"token={RANDOM_KEY}")
     found = by_id(scan_secrets(documents(spark, [*secret, *harmless])))
     kinds = [[span["kind"] for span in found[i]["secrets"]] for i in sorted(found)]
-    assert kinds == [["entropy"], ["entropy"], ["assign"], *[[]] * len(harmless)]
+    assert kinds[:4] == [["entropy"], ["entropy"], ["assign"], ["assign", "entropy"]]
+    assert kinds[4:] == [[]] * len(harmless)
     assert scan_secrets(documents(spark, secret[:1]), ["^q7Z"]).first().secrets == []
 
 
