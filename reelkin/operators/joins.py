@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -17,6 +18,7 @@ ROWS_PER_SALT = 1_000_000
 # Bounds the broadcast of hot keys. Keys beyond it are joined unsalted, and each of them
 # holds less than a hundred-thousandth of the rows.
 MAX_SALTED_KEYS = 100_000
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
@@ -76,8 +78,9 @@ class Lookup:
         return salted.join(repeated.drop("_salts"), [self._key, "_salt"], how).drop("_salt")
 
     def _salted(self, facts: DataFrame) -> DataFrame:
+        hashable = [name for name, kind in self._facts.dtypes if not _UNHASHABLE.search(kind)]
         # The partition number also parts rows that are copies of one another.
-        salt = hash_slot(F.col("_salts"), F.spark_partition_id(), *self._facts.columns)
+        salt = hash_slot(F.col("_salts"), F.spark_partition_id(), *hashable)
         return self._with_salts(facts).withColumn("_salt", salt).drop("_salts")
 
     def _laid_out(self) -> DataFrame:

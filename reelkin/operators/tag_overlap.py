@@ -8,6 +8,9 @@ the fewer tags can follow it, and the fewer candidates it keeps.
 
 Under any later tag a pair's overlap comes out too low, which never displaces a true neighbor.
 
+The fewer tags follow, the lower the overlap that a tag can bring. So each video searches its rare
+tags first, and then only those common ones that could still improve its list.
+
 A video's place under a tag is a few numbers. Its set of tags travels apart, once per task.
 """
 
@@ -34,6 +37,7 @@ from reelkin.workspace import checkpoint, checkpoint_measured, scratch_table
 
 _BLOCKS_PER_TILE = 16
 _PAIRS_PER_STEP = 2**16
+_FIRST_CEILING = 2 / 3
 
 
 def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384) -> DataFrame:
@@ -41,48 +45,67 @@ def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384)
 
     A tag's videos and candidates are split by hash into blocks of about ``block_rows``.
     """
-    tiles, sides = tiled(catalog, k, block_rows)
-    schema = "id string, neighbor_id string, shared int, overlap double"
-    pairs = (
-        map_tiles(partial(_best_in_tile, k=k), schema, tiles, **sides)
-        .repartition("id")
-        .groupBy("id", "neighbor_id")
-        .agg(F.max("shared").alias("shared"), F.max("overlap").alias("overlap"))
-    )
-    return rank_neighbors(pairs, k, by="overlap")
-
-
-def tiled(catalog: DataFrame, k: int, block_rows: int) -> tuple[int, dict[str, DataFrame]]:
-    """The number of tiles, and the ``videos``, ``candidates`` and tag ``sets`` sent to them."""
-    members = scratch_table(_members(catalog))
-    candidates = checkpoint(top_per_group(members, ["tag", "size", "rest"], ["id"], k + 1))
-    grid, measured = checkpoint_measured(
-        candidates.groupBy("tag", "holders").agg(
-            F.ceil(F.col("holders") / block_rows).alias("lanes"),
-            F.ceil(F.count("*") / block_rows).alias("parts"),
-        ),
-        placements=F.sum(F.expr("holders * parts")),
-    )
-    to_fit = math.ceil((measured["placements"] or 0) / block_rows / _BLOCKS_PER_TILE)
-    tiles = max(to_fit, catalog.sparkSession.sparkContext.defaultParallelism)
-
-    def placed(rows: DataFrame, lane: Column, part: Column) -> DataFrame:
-        sized = lookup(rows, grid.drop("holders"), "tag")
+    index = TagIndex(catalog, k, block_rows)
+    ceiling = (F.col("commoner") + 1) / F.col("size")
+    first = checkpoint(_best(index.search(index.members.where(ceiling > _FIRST_CEILING)), k))
+    floors = first.where(F.col("rank") == k).selectExpr("id", "overlap AS floor")
+    others = index.members.where(ceiling <= _FIRST_CEILING).join(floors, "id", "left")
+    further = index.search(others.where(ceiling >= F.zeroifnull("floor")))
+    return _best(further.unionByName(first.drop("rank")), k)
+
+
+class TagIndex:
+    """The candidates under every shared tag, in blocks that are hashed to tiles."""
+
+    def __init__(self, catalog: DataFrame, k: int, block_rows: int) -> None:
+        self._k = k
+        self.members = scratch_table(_members(catalog))
+        alike = ["tag", "size", "rest"]
+        self._candidates = checkpoint(top_per_group(self.members, alike, ["id"], k + 1))
+        self._grid, measured = checkpoint_measured(
+            self._candidates.groupBy("tag", "holders").agg(
+                F.ceil(F.col("holders") / block_rows).alias("lanes"),
+                F.ceil(F.count("*") / block_rows).alias("parts"),
+            ),
+            placements=F.sum(F.expr("holders * parts")),
+        )
+        to_fit = math.ceil((measured["placements"] or 0) / block_rows / _BLOCKS_PER_TILE)
+        self._tiles = max(to_fit, catalog.sparkSession.sparkContext.defaultParallelism)
+
+    def search(self, members: DataFrame) -> DataFrame:
+        """The best candidates that some of the ``members`` find in each block of their tag."""
+        schema = "id string, neighbor_id string, shared int, overlap double"
+        kernel = partial(_best_in_tile, k=self._k)
+        return map_tiles(kernel, schema, self._tiles, **self.addressed(members))
+
+    def addressed(self, members: DataFrame) -> dict[str, DataFrame]:
+        """The ``videos``, ``candidates`` and tag ``sets`` that a search sends to its tiles."""
+        lanes, parts = F.col("lanes"), F.col("parts")
+        videos = self._placed(members, hash_slot(lanes, "id"), every_slot(parts))
+        offered = self._placed(self._candidates, every_slot(lanes), hash_slot(parts, "id"))
+        commonest_first = F.sort_array(F.collect_list(F.struct("commoner", "tag")))["tag"]
+        sets = self.members.groupBy("id").agg(commonest_first.alias("tags"))
+        visits = videos.union(offered).groupBy("id").agg(F.collect_set("tile").alias("tile"))
+        sent = sets.join(visits, "id").withColumn("tile", F.explode("tile"))
+        return {"videos": videos, "candidates": offered, "sets": sent}
+
+    def _placed(self, rows: DataFrame, lane: Column, part: Column) -> DataFrame:
         block = F.concat_ws(":", "lane", "part", "tag").alias("block")
         return (
-            sized.withColumn("lane", lane)
+            lookup(rows, self._grid.drop("holders"), "tag")
+            .withColumn("lane", lane)
             .withColumn("part", part)
-            .select(hash_slot(tiles, block).alias("tile"), block, "id", "size", "commoner")
+            .select(hash_slot(self._tiles, block).alias("tile"), block, "id", "size", "commoner")
         )
 
-    lanes, parts = F.col("lanes"), F.col("parts")
-    videos = placed(members, hash_slot(lanes, "id"), every_slot(parts))
-    offered = placed(candidates, every_slot(lanes), hash_slot(parts, "id"))
-    commonest_first = F.sort_array(F.collect_list(F.struct("commoner", "tag")))["tag"]
-    sets = members.groupBy("id").agg(commonest_first.alias("tags"))
-    visits = videos.union(offered).groupBy("id").agg(F.collect_set("tile").alias("tile"))
-    sent = sets.join(visits, "id").withColumn("tile", F.explode("tile"))
-    return tiles, {"videos": videos, "candidates": offered, "sets": sent}
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    pairs = (
+        found.repartition("id")
+        .groupBy("id", "neighbor_id")
+        .agg(F.max("shared").alias("shared"), F.max("overlap").alias("overlap"))
+    )
+    return rank_neighbors(pairs, k, by="overlap")
 
 
 def _members(catalog: DataFrame) -> DataFrame:
@@ -154,7 +177,7 @@ def _best_in_block(left: _Side, right: _Side, block: int, k: int) -> Iterator[tu
     left_start, left_stop = left.block_start[block : block + 2]
     columns = slice(*right.block_start[block : block + 2])
     width = columns.stop - columns.start
-    if not width:
+    if not width or left_start == left_stop:
         return
     held_tag, holder = right.postings(columns.start, columns.stop)
     by_tag = np.argsort(held_tag)

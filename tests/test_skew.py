@@ -50,6 +50,11 @@ def test_salting_changes_no_query(spark, odd_dir, salted_joins, query, statement
     assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
 
 
+def test_a_salted_lookup_carries_columns_that_cannot_be_hashed(spark, salted_joins):
+    facts = spark.range(20).selectExpr("1 AS key", "struct(map(id, id)) AS nested")
+    assert lookup(facts, spark.range(3).toDF("key"), "key").count() == 20
+
+
 def test_copies_of_one_row_reach_every_partition(unadapted, salted_joins, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     copies = unadapted.range(6400, numPartitions=64).select((F.col("id") * 0).alias("key"))
@@ -143,7 +148,8 @@ def test_doubling_a_tag_list_doubles_what_is_sent(spark):
     def sent(tags):
         same_list = f"sequence(1, {tags})::array<string> AS tags"
         videos = spark.range(10).selectExpr("string(id)", same_list)
-        _, sides = tag_overlap.tiled(videos, k=20, block_rows=16_384)
+        index = tag_overlap.TagIndex(videos, k=20, block_rows=16_384)
+        sides = index.addressed(index.members)
         return sides["videos"].count() + sides["sets"].select(F.explode("tags")).count()
 
     assert sent(2000) == 2 * sent(1000)
