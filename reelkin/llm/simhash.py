@@ -1,9 +1,9 @@
 """Near-duplicate documents, by SimHash fingerprints and a self-join of their binary trie.
 
 The join walks pairs of trie nodes downwards together, adds up the bits in which their paths
-differ, and drops a pair as soon as that exceeds the budget. With a budget of ``k``, two linked
-fingerprints agree on at least one of ``k + 1`` blocks of bits. So there is one trie per block,
-rotated to start with it, and the walk begins below that block with each node paired with itself.
+differ, and drops a pair as soon as that exceeds the budget. Near the root nearly all pairs would
+survive. But two linked fingerprints spend at most half the budget in one of their halves, so the
+walk is made twice, with either half on top, and the top half gets only half the budget.
 
 Spark walks on while a pair of nodes is too large for a task, and tasks finish the small pairs.
 Copies enter the trie once, and tasks emit spanning trees instead of all the pairs they find.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,11 @@ from reelkin.workspace import scratch_table
 
 BITS = 64
 HASH_SEED = 42
+_HALF = BITS // 2
+_LEAST_DEPTH = 6
 _BITS_PER_STEP = 2
 _PAIRS_PER_STEP = 2**16
-_PAIR_KEY = ("rotation", "depth", "low", "high")
+_PAIR_KEY = ("trie", "depth", "low", "high")
 
 
 def group_near_duplicates(
@@ -104,13 +106,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, task_rows: int) ->
     """
     if not 0 <= max_distance < BITS or task_rows < 2:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1} and task_rows at least 2")
-    depth = BITS // (max_distance + 1)
-    turn = f"rotation * {depth}"
-    members = (
-        distinct.select("id", every_slot(max_distance + 1).alias("rotation"))
-        .withColumn("path", F.expr(f"shiftleft(id, {turn}) | shiftrightunsigned(id, 64 - {turn})"))
-        .withColumn("partner", _node(depth))
-    )
+    depth = min(_HALF, max(_LEAST_DEPTH, (4 * distinct.count() // task_rows).bit_length()))
+    members = _first_pairs(distinct, depth, max_distance)
     small_pairs = []
     while True:
         members = members.withColumn("pair", _pair(depth))
@@ -129,8 +126,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, task_rows: int) ->
         members = (
             marked.where("both_nodes_exist")
             .withColumn("branch", every_slot(2**step))
-            .selectExpr("id", "rotation", "path", f"shiftleft(partner, {step}) | branch AS partner")
-            .where(F.bit_count(_node(depth).bitwiseXOR(F.col("partner"))) <= max_distance)
+            .selectExpr("id", "trie", "path", f"shiftleft(partner, {step}) | branch AS partner")
+            .where(_within_budget(depth, max_distance))
         )
 
     unsigned_order = F.col("path").bitwiseXOR(-(2**63))
@@ -151,9 +148,30 @@ def _node(depth: int) -> Column:
     return F.shiftrightunsigned("path", BITS - depth)
 
 
+def _within_budget(depth: int, budget: int) -> Column:
+    errors = F.shiftleft(_node(depth).bitwiseXOR(F.col("partner")), BITS - depth)
+    in_top_half = F.bit_count(F.shiftrightunsigned(errors, _HALF))
+    return (F.bit_count(errors) <= budget) & (in_top_half <= budget // 2)
+
+
+def _first_pairs(distinct: DataFrame, depth: int, budget: int) -> DataFrame:
+    """Take the dense top levels in one step: a node pairs with all that lie a few flips away."""
+    flips = [
+        f"{sum(1 << bit for bit in bits)}L"
+        for errors in range(budget // 2 + 1)
+        for bits in combinations(range(depth), errors)
+    ]
+    swapped = f"shiftleft(id, {_HALF}) | shiftrightunsigned(id, {_HALF})"
+    return (
+        distinct.selectExpr("id", f"posexplode(array(id, {swapped})) AS (trie, path)")
+        .withColumn("partner", F.expr(f"explode(array({', '.join(flips)}))"))
+        .withColumn("partner", _node(depth).bitwiseXOR(F.col("partner")))
+    )
+
+
 def _pair(depth: int) -> Column:
     return F.struct(
-        "rotation",
+        "trie",
         F.lit(depth).alias("depth"),
         F.least(_node(depth), "partner").alias("low"),
         F.greatest(_node(depth), "partner").alias("high"),
@@ -165,7 +183,8 @@ def _finish_pairs(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa
         node_bounds = np.append(group_starts(rows, [*_PAIR_KEY, "partner"]), len(rows))
         first = np.searchsorted(node_bounds, group_starts(rows, _PAIR_KEY))
         last = np.append(first[1:], len(node_bounds) - 1) - 1
-        pairs = node_bounds[np.stack([first, first + 1, last, last + 1])]
+        both_nodes_exist = (first < last) | np.equal(rows["low"], rows["high"])[node_bounds[first]]
+        pairs = node_bounds[np.stack([first, first + 1, last, last + 1])][:, both_nodes_exist]
         forest = Forest(len(rows))
         for left, right in _walk(np.asarray(rows["path"]).view(np.uint64), pairs, budget):
             forest.link(left, right)
@@ -186,7 +205,9 @@ def _walk(paths: np.ndarray, pairs: np.ndarray, budget: int) -> Iterator[np.ndar
         pairs = pending.pop()
         first_a, first_b = paths[pairs[0]], paths[pairs[2]]
         undecided = _fill_down((first_a ^ paths[pairs[1] - 1]) | (first_b ^ paths[pairs[3] - 1]))
-        within_budget = np.bitwise_count((first_a ^ first_b) & ~undecided) <= budget
+        errors = (first_a ^ first_b) & ~undecided
+        in_top_half = np.bitwise_count(errors >> _HALF)
+        within_budget = (np.bitwise_count(errors) <= budget) & (in_top_half <= budget // 2)
         yield pairs[::2, within_budget & (undecided == 0)]
 
         inner = within_budget & (undecided > 0)

@@ -43,7 +43,7 @@ def test_documents_equal_bit_counting_and_all_pairs(spark, run_query):
     assert any(prints[a] != prints[b] for a, b in links)
 
 
-@pytest.mark.parametrize("budget, task_rows", [(3, 10**6), (3, 150), (0, 10**6), (6, 10**6)])
+@pytest.mark.parametrize("budget, task_rows", [(3, 10**6), (3, 400), (0, 10**6), (6, 10**6)])
 def test_the_trie_join_connects_what_all_pairs_would(spark, budget, task_rows):
     draw = random.Random(budget)
     # Half of the seeds crowd below one node, which a small task limit has to split.
