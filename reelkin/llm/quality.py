@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.frames import stowed
 from reelkin.llm.tasks import map_texts
+from reelkin.workspace import write_table
 
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
@@ -109,6 +110,11 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     return measured.select("row.*", *Measurements._fields, failed.alias("failed_rules"))
 
 
+def store_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Write the ledger by ``doc_id``, without the texts, as a new table and read it back."""
+    return write_table(build_ledger(docs.select("doc_id", "text")).drop("text"), path)
+
+
 def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows that ``policy`` keeps, with their columns unchanged."""
     return build_ledger(docs.select(stowed(docs), "text")).where(policy.keeps()).select("row.*")

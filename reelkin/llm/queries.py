@@ -25,7 +25,7 @@ from reelkin.llm.toxicity import score_toxicity
 from reelkin.llm.toxicity_training import fit_toxicity
 from reelkin.llm.warc import Archive
 from reelkin.sources.tables import table_path
-from reelkin.workspace import fresh_folder
+from reelkin.workspace import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -91,9 +91,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_vectors(read_corpus_table(spark, data_dir, "embeddings"), MIN_COSINE)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measurements and failed rules, and whether the standard policy keeps it."""
-    return quality.build_ledger(read_corpus_table(spark, data_dir)).select(
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the quality ledger, and read from it which documents the standard policy keeps."""
+    path = output_folder(spark, "quality-ledger", output_dir)
+    return quality.store_ledger(read_corpus_table(spark, data_dir), path).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -126,7 +129,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive every page, in ``output_dir`` if given, and list the records as they read back."""
-    archive = Archive(spark, output_dir or fresh_folder(spark, "archive"))
+    archive = Archive(spark, output_folder(spark, "archive", output_dir))
     archive.write(read_corpus_table(spark, data_dir, "pages"))
     return archive.read().select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
