@@ -92,7 +92,7 @@ def tiled(queries: DataFrame, candidates: DataFrame, grid: Grid) -> tuple[DataFr
         part = hash_slot(F.least("slices", "partner.slices"), "feature")
         entry = own.drop("slices").columns
         rows = met.select(row, column, part, *entry).toDF(*_TILE, *entry)
-        return rows.repartition(min(2 * side**2, _TASKS_PER_CORE * cores), *_TILE)
+        return rows.repartition(min(side**2, _TASKS_PER_CORE * cores), *_TILE)
 
     theirs = F.col("partner.block")
     return addressed(left, right, block, theirs), addressed(right, left, theirs, block)
