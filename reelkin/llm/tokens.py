@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelkin.llm.tasks import bundled, map_texts
-from reelkin.operators.arrays import chunks, to_lists
+from reelkin.llm.tasks import arrow_type, bundled
+from reelkin.operators.arrays import chunks, positions_in, to_lists
 
 ID_BYTES = 4
 _CACHE_BYTES = 40 * 2**20
 _BUNDLE_BYTES = 8 * 2**20
+_OUTPUT_BYTES = 2**20
 _WORDS_PER_CALL = 256
 _PROBE = "It's  a probe,\n with\t12 Words - ünïcode\r\ntoo. ".encode()
 
@@ -39,17 +40,25 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
         raise ValueError("capacity must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    piece_bytes = capacity * ID_BYTES
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, ids binary"
+    row = arrow_type(schema)
 
-    def cut(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
         # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
         encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
-        for encoded in encoder.encode(texts):
+        encodings = encoder.encode(text.as_py() or b"" for text in batch["text"])
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encodings):
             ids = encoded + struct.pack("<I", end_id)
-            yield [ids[part] for part in chunks(len(ids), piece_bytes)]
+            for number, part in enumerate(chunks(len(ids), capacity * ID_BYTES)):
+                yield doc_id, number, ids[part]
 
-    pieces = F.posexplode(map_texts(cut, "array<binary>")).alias("piece", "ids")
-    return docs.select("doc_id", pieces).selectExpr(
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = chain.from_iterable(map(pieces_of, batches))
+        for bundle in bundled(pieces, lambda piece: len(piece[-1]), _OUTPUT_BYTES):
+            yield pa.RecordBatch.from_struct_array(pa.array(bundle, row))
+
+    texts = docs.select("doc_id", F.col("text").cast("binary"))
+    return texts.mapInArrow(cut, schema).selectExpr(
         "doc_id",
         "piece",
         f"piece * {capacity}L AS start",
@@ -93,20 +102,29 @@ class Encoder:
 
     def _by_words(self, texts: list[bytes]) -> list[bytes]:
         words = pc.ascii_split_whitespace([text.decode(errors="replace") for text in texts])
-        known = len(self._words)
-        # The known words come first, so they keep their numbers and new words follow them.
-        numbered = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        new = numbered.dictionary[known:]
-        added = [self._each(new[part].to_pylist()) for part in chunks(len(new), _WORDS_PER_CALL)]
-        ids = pa.concat_arrays([self._ids, *added])
-        # Common words come early, so the latest arrivals are the ones to forget.
-        kept = len(ids) * _CACHE_BYTES // (ids.nbytes + numbered.dictionary.nbytes)
-        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
+        numbered = words.values.dictionary_encode()
+        ids = self._look_up(numbered.dictionary)
+        pa.default_memory_pool().release_unused()
         return [
             np.asarray(ids.take(numbers.values).flatten(), "<u4").tobytes()
-            for numbers in pa.ListArray.from_arrays(words.offsets, numbered.indices[known:])
+            for numbers in pa.ListArray.from_arrays(words.offsets, numbered.indices)
         ]
 
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        # Searching the few wanted words for the cached ones spares a hash table of the whole cache.
+        wanted_as = positions_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        added = [self._each(new[part].to_pylist()) for part in chunks(len(new), _WORDS_PER_CALL)]
+        words, ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *added])
+        # Common words come early, so the latest arrivals are the ones to forget.
+        kept = len(words) * _CACHE_BYTES // (words.nbytes + ids.nbytes)
+        self._words, self._ids = words[:kept], ids[:kept]
+        return ids.take(places)
+
     def _each(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
