@@ -74,12 +74,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, one with its smallest ``doc_id``, unchanged."""
     groups = group_near_duplicates(docs, shingle_words, max_distance)
+    identity = F.concat_ws(":", "doc_id", "text_hash").alias("identity")
     keepers = (
         groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("group_id")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("identity"))
+        .agg(F.min(identity).alias("identity"))
     )
-    rows = docs.select(stowed(docs), F.struct("doc_id", _text_hash()).alias("identity"))
+    rows = docs.select(stowed(docs), "doc_id", _text_hash()).select("row", identity)
     unrepeated = greatest_per_key(rows, ["identity"], ["identity"])
     return unrepeated.join(keepers, "identity", "left_semi").select("row.*")
 
