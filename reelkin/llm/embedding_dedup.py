@@ -25,19 +25,13 @@ from pyspark.sql import functions as F
 from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.llm.frames import attach
 from reelkin.llm.tasks import Forest, group_starts, whole_groups
-from reelkin.operators.arrays import (
-    chunks,
-    list_lengths,
-    paired_dots,
-    row_dots,
-    to_matrix,
-    to_vectors,
-)
+from reelkin.operators.arrays import chunks, list_lengths, row_dots, to_matrix, to_vectors
 from reelkin.operators.graph import connected_groups
 from reelkin.workspace import scratch_table
 
 _TILE_KEY = ("list_id", "low", "high")
 _SCORES_PER_STEP = 2**22
+_UNSPLIT_ROWS = 256
 
 Pivots = dict[int, np.ndarray]
 
@@ -50,7 +44,7 @@ class PivotIndex:
         described_by: How many nearest pivots describe a vector.
         posted_to: In the lists of how many of them it is posted.
         min_shared: How many pivots two descriptions must share for the pair to be verified.
-        block_rows: About how many vectors of one list a task takes from each of two blocks.
+        block_rows: About how many vectors a block of a long list may hold.
         max_sample_values: Pivots come from a sample of four times the square root of the number of
             vectors, but of at most this many numbers. That bounds their broadcast.
     """
@@ -58,7 +52,7 @@ class PivotIndex:
     described_by: int = 12
     posted_to: int = 4
     min_shared: int = 4
-    block_rows: int = 1024
+    block_rows: int = 8192
     max_sample_values: int = 2**23
 
     def __post_init__(self) -> None:
@@ -179,15 +173,11 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     postings = postings.withColumn(
         "list", F.struct("label", F.size("embedding").alias("length"), "pivot")
     )
+    # More blocks share out the work of a list, but each is another copy of it to send.
+    blocks = f"ceil(greatest(sqrt(count / {_UNSPLIT_ROWS}), count / {index.block_rows})) AS blocks"
+    lengths = postings.groupBy("list").count().where("count > 1")
     lists = scratch_table(
-        postings.groupBy("list")
-        .count()
-        .where("count > 1")
-        .select(
-            "list",
-            F.monotonically_increasing_id().alias("list_id"),
-            F.ceil(F.col("count") / index.block_rows).alias("blocks"),
-        )
+        lengths.selectExpr("list", "monotonically_increasing_id() AS list_id", blocks)
     )
     return (
         attach(postings, lists, "list")
@@ -205,36 +195,39 @@ def _search_tiles(
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         copies = np.asarray(rows["copies"])
         for start, stop in pairwise([*group_starts(rows, _TILE_KEY), len(rows)]):
-            left, right = _candidates(rows[start:stop], index)
-            if not len(left):
-                continue
-            units = _units(to_matrix(rows["embedding"][start:stop]))
-            is_close = paired_dots(units, left, units, right) >= threshold
-            left, right = left[is_close], right[is_close]
-            np.add.at(links, start + left, copies[start + right])
-            np.add.at(links, start + right, copies[start + left])
             forest = Forest(stop - start)
-            forest.link(left, right)
+            for left, right in _close_pairs(rows[start:stop], threshold, index):
+                np.add.at(links, start + left, copies[start + right])
+                np.add.at(links, start + right, copies[start + left])
+                forest.link(left, right)
             roots[start:stop] = start + forest.roots
         found = {"id": rows["id"], "root": rows["id"].take(roots), "links": links}
         yield pa.record_batch(found).filter(links > 0)
 
 
-def _candidates(tile: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows in a tile that share enough pivots and meet in no lower-numbered list."""
+def _close_pairs(
+    tile: pa.RecordBatch, threshold: float, index: PivotIndex
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked pairs of rows in a tile. A pair counts in the lowest-numbered list it meets in."""
     block, pivots = np.asarray(tile["block"]), to_matrix(tile["pivots"])
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+    askers, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     present, local = np.unique(pivots, return_inverse=True)
-
-    def shared(first: int, counted: np.ndarray | bool) -> np.ndarray:
-        inverted = np.zeros((len(present), len(right)), np.uint16)
-        inverted[local[right, :first], np.arange(len(right))[:, None]] = counted
-        return sum(inverted[pivot] for pivot in local[left, :first].T)
-
-    is_lower = pivots[right, : index.posted_to] < tile["pivot"][0].as_py()
-    is_due = (left[:, None] < right) & (shared(index.posted_to, is_lower) == 0)
-    at_left, at_right = np.nonzero(is_due & (shared(index.described_by, True) >= index.min_shared))
-    return left[at_left], right[at_right]
+    is_posted = np.arange(index.described_by) < index.posted_to
+    describes, in_lower_list = np.zeros((2, len(present), len(right)), bool)
+    columns = np.arange(len(right))[:, None]
+    describes[local[right], columns] = True
+    in_lower_list[local[right], columns] = is_posted & (pivots[right] < tile["pivot"][0].as_py())
+    units = _units(to_matrix(tile["embedding"]))
+
+    for part in chunks(len(askers), _SCORES_PER_STEP // max(1, len(right))):
+        left = askers[part]
+        shared = describes[local[left]].sum(axis=1, dtype=np.uint16)
+        met_before = in_lower_list[local[left][:, is_posted]].any(axis=1)
+        is_candidate = (shared >= index.min_shared) & ~met_before & (left[:, None] < right)
+        rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
+        is_close = units[left[rows]] @ units[right[columns]].T >= threshold
+        row, column = np.nonzero(is_candidate[np.ix_(rows, columns)] & is_close)
+        yield left[rows][row], right[columns][column]
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:

@@ -39,7 +39,7 @@ def test_recall_of_pairs_just_above_the_threshold_and_no_link_just_below(spark):
     assert counts.sum() >= 0.99 * linked.sum() > 0
 
 
-@pytest.mark.parametrize("block_rows", [1024, 40])
+@pytest.mark.parametrize("block_rows", [8192, 40])
 def test_a_hot_group_of_near_and_exact_copies_equals_all_pairs(spark, block_rows):
     random = np.random.default_rng(2)
     others = random.normal(size=(600, 32))
