@@ -31,7 +31,6 @@ from reelkin.workspace import scratch_table
 
 _TILE_KEY = ("list_id", "low", "high")
 _SCORES_PER_STEP = 2**22
-_UNSPLIT_ROWS = 256
 
 Pivots = dict[int, np.ndarray]
 
@@ -173,8 +172,10 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     postings = postings.withColumn(
         "list", F.struct("label", F.size("embedding").alias("length"), "pivot")
     )
-    # More blocks share out the work of a list, but each is another copy of it to send.
-    blocks = f"ceil(greatest(sqrt(count / {_UNSPLIT_ROWS}), count / {index.block_rows})) AS blocks"
+    # More blocks share out the work of a list, but each is another copy of it to send. So a list
+    # of the usual length is split only to fit a task.
+    usual = 2 * math.isqrt(described.count()) + 1
+    blocks = f"ceil(greatest(sqrt(count / {usual}), count / {index.block_rows})) AS blocks"
     lengths = postings.groupBy("list").count().where("count > 1")
     lists = scratch_table(
         lengths.selectExpr("list", "monotonically_increasing_id() AS list_id", blocks)
