@@ -122,7 +122,7 @@ def sanitise(
     if not 0 < max_disclosure <= 1:
         raise ValueError("max_disclosure must be above 0 and at most 1")
     text = F.col("text")
-    key = F.unhex(F.md5(text)).alias("key")
+    key = F.unhex(F.sha2(text, 256)).alias("key")
     hinted = reduce(or_, [text.rlike(identifier.hint) for identifier in IDENTIFIERS.values()])
     suspect = F.coalesce(text.rlike("[0-9@]") & hinted, F.lit(False))
 
