@@ -28,8 +28,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sanitise the texts that hold personal data and recount their characters. All rows stay."""
-    return sanitise_texts(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Sanitise the texts that hold personal data. ``n_chars`` follows, and all rows stay."""
+    length = F.zeroifnull(F.length("text"))
+    cleaned = sanitise_texts(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return cleaned.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
