@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.slots import hash_slot
 from reelkin.llm.frames import let, named, running_sums, stowed
+from reelkin.operators.indexing import dense_index
+from reelkin.operators.joins import lookup
 from reelkin.workspace import scratch_table
 
 # Counts further than this many standard deviations from the mean are below double precision.
@@ -35,21 +37,23 @@ def shuffle_into_shards(
         rows: Any rows.
         shards: The number of shards.
         seed: Chooses the permutation.
-        key: A column with few repeats, which spreads the rows over the input blocks.
+        key: A narrow column that spreads the rows over the input blocks. It may be skewed.
         block_rows: About how many rows are permuted together, before and after the exchange.
     """
     if shards < 1 or block_rows < 1:
         raise ValueError("shards and block_rows must be positive")
     total = rows.count()
     halvings = (max(total - 1, 0) // block_rows).bit_length()
-    content = F.xxhash64(*(named(name).cast("string") for name in rows.columns))
+    # A hash skips nulls, so their places are hashed too. Rows that tie could swap on a retry.
+    cells = [named(name).cast("string") for name in rows.columns]
     blocked = rows.select(
         stowed(rows, without=["shard", "slot"]),
         hash_slot(2**halvings, F.lit(seed), named(key)).alias("block"),
-        F.xxhash64(F.lit(seed), content).alias("first_draw"),
+        F.xxhash64(F.lit(seed), *cells, *map(F.isnull, cells)).alias("first_draw"),
     )
+    blocked, sizes = _evened_out(blocked, 2**halvings, 2 * block_rows)
     matrix = scratch_table(
-        communication_matrix(blocked.groupBy("block").count(), halvings, shards, seed).select(
+        communication_matrix(sizes, halvings, shards, seed).select(
             "block", running_sums(F.col("counts")).alias("ends")
         )
     )
@@ -143,6 +147,24 @@ def hypergeometric(good: Column, population: Column, draws: Column, salt: Column
     return F.aggregate(F.sequence(lowest, highest), start, consider)["pick"]
 
 
+def _evened_out(blocked: DataFrame, blocks: int, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of blocks beyond ``max_rows`` out to all blocks, and count each block's rows.
+
+    No hash parts copies of one row, so the dealt rows are numbered. Which copy gets which number
+    changes nothing in the result.
+    """
+    sizes = scratch_table(blocked.groupBy("block").count())
+    crowded = sizes.where(F.col("count") > max_rows).select("block")
+    if crowded.isEmpty():
+        return blocked, sizes
+    crowded = scratch_table(crowded)
+    surplus = lookup(blocked, crowded, "block", "left_semi")
+    pinned = scratch_table(surplus.withColumn("copy", F.monotonically_increasing_id()))
+    dealt = dense_index(pinned, ["first_draw", "copy"]).withColumn("block", F.col("idx") % blocks)
+    evened = lookup(blocked, crowded, "block", "left_anti").unionByName(dealt.drop("copy", "idx"))
+    return evened, evened.groupBy("block").count()
+
+
 def _draw_from_urn(colours: Column, draws: Column, salt: Column) -> Column:
     """A multivariate hypergeometric draw: how many of each colour are among ``draws`` items."""
 

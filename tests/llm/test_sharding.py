@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.llm import queries
+from reelkin.llm import queries, sharding
 from reelkin.llm.sharding import (
     communication_matrix,
     hypergeometric,
@@ -18,7 +18,7 @@ from reelkin.llm.sharding import (
     write_shards,
 )
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, with_clashing_columns
-from tests.tables import frame, records
+from tests.tables import frame, records, tuples
 
 
 def assert_exact_layout(rows, shards):
@@ -90,6 +90,34 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, count):
     assert_exact_layout(rows, 8)
 
 
+def test_a_hot_key_and_a_much_repeated_row_crowd_no_block(spark, monkeypatch):
+    block_sizes = []
+
+    def watched(sizes, *others):
+        block_sizes.extend(row["count"] for row in records(sizes))
+        return communication_matrix(sizes, *others)
+
+    monkeypatch.setattr(sharding, "communication_matrix", watched)
+    # A third of the rows have no id, and another third are one and the same row.
+    rows = spark.range(6000).selectExpr(
+        "array(id, NULL, -1)[int(id % 3)] AS doc_id", "if(id % 3 = 2, '', string(id)) AS text"
+    )
+    placed = shuffle_into_shards(rows, 8, block_rows=200).toArrow()
+    assert sum(block_sizes) == 6000 and max(block_sizes) <= 400
+    assert_exact_layout(records(placed), 8)
+    assert tuples(placed.select(rows.columns)) == tuples(rows)
+    assert tuples(shuffle_into_shards(rows.repartition(5), 8, block_rows=200)) == tuples(placed)
+
+
+def test_rows_that_differ_only_in_where_a_null_is_do_not_tie(spark):
+    rows = [(i, *cells) for i in range(50) for cells in (("a", None), (None, "a"))]
+    forwards, backwards = (
+        frame(spark, "doc_id bigint, lang string, source string", ordered).coalesce(1)
+        for ordered in (rows, rows[::-1])
+    )
+    assert tuples(shuffle_into_shards(forwards, 4)) == tuples(shuffle_into_shards(backwards, 4))
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(100).toDF("doc_id"), 2), str(tmp_path / "out"))
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
