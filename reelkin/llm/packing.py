@@ -4,6 +4,7 @@ Pieces are dealt at random into groups of bounded size, so that every group has
 of lengths. A group is packed by best-fit decreasing and then improved by local search: two
 underfull bins move a piece, or exchange one for one or two for one, whenever that shifts tokens
 to the fuller bin. Each such step raises the sum of squared fills and drains the emptiest bins.
+The bins that stay underfull are dealt into fewer groups, where the search goes on among them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate, combinations_with_replacement
 
 import pyarrow as pa
@@ -22,14 +24,15 @@ from reelkin.llm.frames import stowed
 from reelkin.workspace import scratch_table
 
 _TASKS_PER_CORE = 8
+_PLACE_COLUMNS = ("number", "length", "sequence_id", "offset", "room")
 
 
 def pack(pieces: DataFrame, capacity: int, group_pieces: int = 16_000) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` in that sequence to rows with a ``length``.
 
     Every row is placed once, so a repeated row is placed again, and an empty input gives an empty
-    result. A length that is null or not from 1 to ``capacity`` is an error. Packing in groups of
-    about ``group_pieces`` costs about one partly filled sequence per group.
+    result. A length that is null or not from 1 to ``capacity`` is an error. A task packs about
+    ``group_pieces`` pieces at a time.
     """
     length = F.col("length")
     checked = F.when(length.between(1, capacity), length).otherwise(
@@ -43,19 +46,8 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 16_000) -> DataFr
             checked.alias("length"),
         )
     )
-    partial = numbered.where(length < capacity).select("number", "length")
-    groups = partial.count() // group_pieces + 1
-
-    def place_group(group: pa.Table) -> pa.Table:
-        return _place(group.sort_by("number"), capacity)
-
-    tasks = min(groups, _TASKS_PER_CORE * pieces.sparkSession.sparkContext.defaultParallelism)
-    places = (
-        partial.withColumn("group", hash_slot(groups, "number").cast("int"))
-        .repartitionById(tasks, "group")
-        .groupBy("group")
-        .applyInArrow(place_group, "number bigint, sequence_id bigint, offset bigint")
-    )
+    short = numbered.where(length < capacity).select("number", "length")
+    places = _place_in_passes(short, capacity, group_pieces)
     return numbered.join(places, "number", "left").select(
         "row.*",
         F.coalesce("sequence_id", "number").alias("sequence_id"),
@@ -184,16 +176,50 @@ def _raised(totals: int, room: int) -> int:
     return raised
 
 
+def _place_in_passes(short: DataFrame, capacity: int, group_pieces: int) -> DataFrame:
+    """``(number, sequence_id, offset)`` for pieces that are shorter than a sequence.
+
+    Underfull bins meet again while they fit into half as many groups as before, so all later
+    passes together handle no more pieces than the first.
+    """
+
+    def place_group(group: pa.Table) -> pa.Table:
+        return _place(group.sort_by("number"), capacity)
+
+    most_tasks = _TASKS_PER_CORE * short.sparkSession.sparkContext.defaultParallelism
+    movable = short.withColumn("sequence_id", F.lit(None).cast("long"))
+    groups, settled = movable.count() // group_pieces + 1, []
+    while True:
+        group = hash_slot(groups, F.lit(len(settled)), F.coalesce("sequence_id", "number"))
+        placed = scratch_table(
+            movable.withColumn("group", group.cast("int"))
+            .repartitionById(min(groups, most_tasks), "group")
+            .groupBy("group")
+            .applyInArrow(place_group, ", ".join(f"{name} bigint" for name in _PLACE_COLUMNS))
+        )
+        movable = placed.where("room > 0").select("number", "length", "sequence_id")
+        groups_before, groups = groups, movable.count() // group_pieces + 1
+        if 2 * groups > groups_before:
+            return reduce(DataFrame.union, settled, placed).drop("length", "room")
+        settled.append(placed.where("room = 0"))
+
+
 def _place(group: pa.Table, capacity: int) -> pa.Table:
-    """Pack one group. A sequence takes the number of its first piece as its id."""
-    lengths = group["length"].to_pylist()
-    waiting = defaultdict(list)
-    for number, length in zip(group["number"].to_pylist(), lengths):
-        waiting[length].append(number)
-    placed = {"number": [], "sequence_id": [], "offset": []}
-    for contents in improve(best_fit_decreasing(lengths, capacity), capacity):
+    """Improve one group's bins, which best fit makes if the pieces are in none yet.
+
+    A sequence takes the number of its first piece as its id.
+    """
+    waiting, bins = defaultdict(list), defaultdict(list)
+    for piece in group.to_pylist():
+        waiting[piece["length"]].append(piece["number"])
+        bins[piece["sequence_id"]].append(piece["length"])
+    fitted = best_fit_decreasing(bins.pop(None, []), capacity)
+    placed = {name: [] for name in _PLACE_COLUMNS}
+    for contents in improve([*fitted, *bins.values()], capacity):
         numbers = [waiting[length].pop() for length in contents]
         placed["number"] += numbers
+        placed["length"] += contents
         placed["sequence_id"] += numbers[:1] * len(numbers)
         placed["offset"] += accumulate(contents[:-1], initial=0)
+        placed["room"] += [capacity - sum(contents)] * len(numbers)
     return pa.table(placed)

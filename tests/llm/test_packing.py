@@ -94,6 +94,16 @@ def test_many_groups_with_ties_and_clashing_columns(spark):
     assert rows[0]["number"] == "mine"
 
 
+@pytest.mark.parametrize("group_pieces", [100, 500])
+def test_the_leftovers_of_all_groups_are_swapped_down_to_the_lower_bound(spark, group_pieces):
+    lengths = random.Random(2).choices(range(1, 25), k=6000)
+    pieces = frame(spark, "length bigint", [(length,) for length in lengths])
+    rows = records(pack(pieces, 100, group_pieces))
+    assert sorted(row["length"] for row in rows) == sorted(lengths)
+    fills = sequence_fills(rows)
+    assert max(fills) == 100 and len(fills) == -(-sum(lengths) // 100)
+
+
 def test_assembled_sequences_hold_every_row_repeats_included(spark):
     docs = documents(spark, ["a b", "a b", None], ids=[1, 1, None])
     (sequence,) = records(assemble(pack(queries.token_pieces(docs), 4096)))
