@@ -11,20 +11,25 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import greatest_per_key
 from reelkin.sources.files import Location
+from reelkin.workspace import checkpoint_measured
 
 MAX_LAYERS = 32
 MAX_POINT_LOOKUPS = 1000
 # Spark hands a list of up to this many values to Parquet as single comparisons.
 _VALUES_PER_LIST = 10
+_HASH_ENTRY_BYTES = 32
+
+_Narrow = Callable[[DataFrame], DataFrame]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -40,6 +45,10 @@ class Version:
 _NOTHING = Version(0, [], StructType().jsonValue(), {})
 
 
+def _all_rows(layer: DataFrame) -> DataFrame:
+    return layer
+
+
 class KeyedStore:
     """The table at ``path``, with one row per value of the ``key`` columns."""
 
@@ -73,25 +82,32 @@ class KeyedStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect the result."""
-        chosen = self.latest() if version is None else self._load(version)
-        if not chosen.layers:
-            raise FileNotFoundError(f"nothing has been published to {self._root.path}")
-        merged = self._merged(chosen.layers, chosen.schema)
-        return merged.where("NOT _deleted").drop("_version", "_deleted")
+        return self._live_rows(self.latest() if version is None else self._load(version))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows with the keys of ``rows``, to join them with.
 
         Files are sorted by key, so Parquet reads only the pages that hold the wanted values of
-        the first key column. Beyond ``MAX_POINT_LOOKUPS`` values it reads their whole range, which
-        stays cheap for keys that start with a time or a counter.
+        the first key column. Beyond ``MAX_POINT_LOOKUPS`` values it reads their whole range, and
+        the other rows are dropped before the layers are merged: within the scan, unless the values
+        are too large to broadcast.
         """
         leading = F.col(self.key[0])
-        values = rows.select(leading).distinct().limit(MAX_POINT_LOOKUPS + 1).toArrow()[0]
+        distinct = rows.select(leading.alias("_wanted")).distinct()
+        values = distinct.limit(MAX_POINT_LOOKUPS + 1).toArrow()[0]
         if len(values) <= MAX_POINT_LOOKUPS:
             return self.read().where(_one_of(leading, values.to_pylist()))
-        (extremes,) = rows.agg(F.array(F.min(leading), F.max(leading))).toArrow()[0].to_pylist()
-        return self.read().where(leading.between(*extremes))
+
+        size = F.expr(f"sum(octet_length(string(_wanted)) + {_HASH_ENTRY_BYTES})")
+        distinct, measured = checkpoint_measured(distinct, size=size)
+        wanted = broadcast_if_small(distinct, measured["size"])
+        (extremes,) = distinct.agg(F.min("_wanted"), F.max("_wanted")).toArrow().to_pylist()
+
+        def narrow(layer: DataFrame) -> DataFrame:
+            in_range = layer.where(leading.between(*extremes.values()))
+            return in_range.join(wanted, leading == F.col("_wanted"), "left_semi")
+
+        return self._live_rows(self.latest(), narrow)
 
     def count(self) -> int:
         """The number of rows, 0 for an absent store."""
@@ -189,14 +205,22 @@ class KeyedStore:
             kept, merged = [], self._merged(layers, schema).where("NOT _deleted")
         return [*kept, self._write(merged.repartitionByRange(*self.key))]
 
-    def _merged(self, layers: Sequence[str], schema: dict[str, Any]) -> DataFrame:
+    def _live_rows(self, version: Version, narrow: _Narrow = _all_rows) -> DataFrame:
+        if not version.layers:
+            raise FileNotFoundError(f"nothing has been published to {self._root.path}")
+        merged = self._merged(version.layers, version.schema, narrow)
+        return merged.where("NOT _deleted").drop("_version", "_deleted")
+
+    def _merged(
+        self, layers: Sequence[str], schema: dict[str, Any], narrow: _Narrow = _all_rows
+    ) -> DataFrame:
         """The newest row of every key. The first, usually largest, layer is only filtered."""
         stored = StructType.fromJson(schema).add("_version", "long").add("_deleted", "boolean")
         first, *later = [f"{self._root.path}/{layer}" for layer in layers]
-        base = self.spark.read.load(first, schema=stored, **self._storage)
+        base = narrow(self.spark.read.load(first, schema=stored, **self._storage))
         if not later:
             return base
-        changes = self.spark.read.load(later, schema=stored, **self._storage)
+        changes = narrow(self.spark.read.load(later, schema=stored, **self._storage))
         newest = greatest_per_key(changes, self.key, ["_version"]) if len(later) > 1 else changes
         return newest.unionByName(base.join(changes, self.key, "left_anti"))
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from reelkin.operators import joins
 from reelkin.sources import keyed_store
 from reelkin.sources.keyed_store import KeyedStore
 from tests.tables import frame, tuples
@@ -88,6 +89,19 @@ def test_reading_around_some_keys_gives_their_newest_rows(spark, store, monkeypa
     assert tuples(store.read_around(documents(spark))) == []
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_many_scattered_keys_merge_only_their_own_rows(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    store.upsert(spark.range(70_000).selectExpr("'old' AS title", "id"))
+    changes = spark.range(0, 70_000, 3).selectExpr("'new' AS title", "id")
+    store.upsert(changes, delete=spark.range(1, 70_000, 3))
+    wanted = range(0, 80_000, 35)
+    assert len(wanted) > keyed_store.MAX_POINT_LOOKUPS
+    around = store.read_around(spark.range(wanted.start, wanted.stop, wanted.step))
+    stored = [key for key in wanted if key < 70_000 and key % 3 != 1]
+    assert tuples(around) == tuples([("old" if key % 3 else "new", key) for key in stored])
+
+
 def test_replace_starts_afresh(spark, store):
     store.upsert(documents(spark, a="old"))
     store.replace(documents(spark, b="new"), {"reason": "rebuild"})
