@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.indexing import dense_index
 from reelkin.operators.joins import Lookup
+from reelkin.workspace import scratch_table
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,6 +38,12 @@ def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return Lookup(rows, key).join(table, how, size=sys.maxsize)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``idx``, which counts from 0 in the given order. A long tie is spread over many tasks."""
+    pinned = scratch_table(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    return dense_index(pinned, [*order, "_copy"]).drop("_copy")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it inside array lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.llm.frames import WORD, attach, stowed
+from reelkin.llm.frames import WORD, attach, numbered, stowed
 from reelkin.operators.indexing import dense_index
 from reelkin.workspace import scratch_table
 
@@ -30,7 +30,8 @@ class Mix:
         sizes: ``doc_id``, ``origin``, ``size`` and a seeded ``draw`` per document. ``origin``
             wraps the source in a struct, so that the null source joins like any other.
         sources: Per ``origin``, its ``source_size``, ``target`` and ``whole_epochs``, and the
-            ``cutoff``: documents whose draw is at most this are repeated once more.
+            ``cutoff``: documents whose draw is below it are repeated once more, and so are
+            ``ties_taken`` of the ``ties`` whose draw equals it.
         seed: The seed of the draws.
     """
 
@@ -40,21 +41,32 @@ class Mix:
 
     def ledger(self) -> DataFrame:
         """One row per document, with its ``repeats`` and the words ``taken`` from it."""
-        return attach(self.sizes, self.sources, "origin").select(
+        return self._with_repeats(self.sizes).select(
             "doc_id",
             "size",
             "source_size",
             "target",
-            (F.col("size") * _repeats()).alias("taken"),
-            _repeats().alias("repeats"),
+            F.expr("size * repeats AS taken"),
+            "repeats",
             "origin.source",
         )
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every row of the planned ``docs``, unchanged, as often as it is due."""
         drawn = docs.select(stowed(docs), _origin(), _draw(self.seed))
-        copies = F.explode(F.array_repeat(F.lit(0), _repeats()))
-        return attach(drawn, self.sources, "origin").select("row", copies).select("row.*")
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats")))
+        return self._with_repeats(drawn).select("row", copies).select("row.*")
+
+    def _with_repeats(self, drawn: DataFrame) -> DataFrame:
+        """Add ``repeats``. Repeated rows share a draw, so those at a cutoff are counted off."""
+        rows = attach(drawn, self.sources, "origin").withColumn("idx", F.lit(0))
+        if not self.sources.where("ties > 1").isEmpty():
+            is_tied = F.expr("draw <=> cutoff AND ties > 1")
+            content = F.xxhash64(F.struct(*drawn.columns).cast("string"))
+            tied = numbered(rows.where(is_tied), ["origin", content])
+            rows = rows.where(~is_tied).unionByName(tied)
+        once_more = "draw < cutoff OR draw = cutoff AND idx % ties < ties_taken"
+        return rows.withColumn("repeats", F.expr(f"int(whole_epochs + if({once_more}, 1, 0))"))
 
 
 def plan_mix(
@@ -67,9 +79,9 @@ def plan_mix(
     cannot supply the budget, every source stops at its cap.
 
     Every document is repeated for its source's whole epochs. For the fractional epoch, documents
-    are taken in a seeded order until the target is met, to within half a document. Rows equal in
-    ``doc_id`` and ``text`` are taken or left together. A null text has size 0. The plan does not
-    depend on partitioning or row order.
+    are taken in a seeded order until the target is met, to within half a document. Each copy of a
+    repeated row counts as a document. A null text has size 0. The plan does not depend on
+    partitioning or row order.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("budget must not be negative and max_epochs must be positive")
@@ -104,10 +116,6 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
 
 
-def _repeats() -> Column:
-    return F.expr("int(whole_epochs + if(draw <= cutoff, 1, 0))")
-
-
 def _water_level(supply: DataFrame, budget: float) -> float:
     """The words per unit of weight at which the clamped targets use up the budget.
 
@@ -142,7 +150,7 @@ def _cutoffs(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         in_range = F.shiftright("draw", ignored_bits).alias("range")
         search = scratch_table(
             candidates.groupBy("origin", in_range)
-            .agg(F.sum("size").alias("words"))
+            .agg(F.sum("size").alias("words"), F.count("*").alias("ties"))
             .join(search.select("origin", "missing"), "origin")
             .withColumn("missing", F.col("missing") - earlier)
             .where("missing > 0 AND missing <= words")
@@ -151,4 +159,5 @@ def _cutoffs(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             followed = search.select(F.struct("origin", "range").alias("at"))
             placed = sizes.withColumn("at", F.struct("origin", in_range))
             candidates = attach(placed, followed, "at")
-    return search.selectExpr("origin", "if(2 * missing >= words, range, range - 1) AS cutoff")
+    ties_taken = "bigint(round(missing * ties / words)) AS ties_taken"
+    return search.selectExpr("origin", "range AS cutoff", "ties", ties_taken)

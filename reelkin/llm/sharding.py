@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.slots import hash_slot
-from reelkin.llm.frames import let, named, running_sums, stowed
-from reelkin.operators.indexing import dense_index
+from reelkin.llm.frames import let, named, numbered, running_sums, stowed
 from reelkin.operators.joins import lookup
 from reelkin.workspace import scratch_table
 
@@ -159,9 +158,8 @@ def _evened_out(blocked: DataFrame, blocks: int, max_rows: int) -> tuple[DataFra
         return blocked, sizes
     crowded = scratch_table(crowded)
     surplus = lookup(blocked, crowded, "block", "left_semi")
-    pinned = scratch_table(surplus.withColumn("copy", F.monotonically_increasing_id()))
-    dealt = dense_index(pinned, ["first_draw", "copy"]).withColumn("block", F.col("idx") % blocks)
-    evened = lookup(blocked, crowded, "block", "left_anti").unionByName(dealt.drop("copy", "idx"))
+    dealt = numbered(surplus, ["first_draw"]).withColumn("block", F.col("idx") % blocks)
+    evened = lookup(blocked, crowded, "block", "left_anti").unionByName(dealt.drop("idx"))
     return evened, evened.groupBy("block").count()
 
 

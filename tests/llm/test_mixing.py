@@ -65,6 +65,18 @@ def test_the_sample_follows_the_ledger_with_repeats_and_clashing_columns(spark,
     assert Counter(source for _, source in due.elements()) == {"x": 33, "y": 9, None: 18}
 
 
+def test_a_much_repeated_row_is_taken_only_as_often_as_the_target_needs(spark):
+    texts, sources = ["a b"] * 600 + ["c d"] * 400, ["x"] * 600 + [None] * 400
+    docs = documents(spark, texts, ids=[1] * 600 + [None] * 400, sources=sources)
+    docs = with_clashing_columns(docs, "idx", "ties").selectExpr("*", "map(1, 2) AS m")
+    weights = frame(spark, WEIGHTS, [("x", 7.0), (None, 3.0)])
+    mix = plan_mix(docs, weights, budget=1.0, max_epochs=2)
+    repeats = Counter(tuples(mix.ledger().select("source", "repeats")))
+    assert repeats == {("x", 1): 500, ("x", 2): 100, (None, 0): 100, (None, 1): 300}
+    sampled = Counter(row["source"] for row in records(mix.sample(docs.repartition(5))))
+    assert sampled == {"x": 700, None: 300}
+
+
 def test_a_budget_beyond_the_caps_stops_at_them(spark):
     docs = documents(spark, ["a b", "c"], sources=["x", "y"])
     mix = plan_mix(docs, frame(spark, WEIGHTS, [("x", 1.0), ("y", 9.0)]), budget=10, max_epochs=3)
