@@ -7,6 +7,10 @@ address does. Following C-sanitisation (Sánchez and Batet, 2016), a term ``t``
 
 of the information in a protected entity ``e``, with all probabilities counted over the corpus.
 A term that reaches the threshold is generalised, or removed if its general form reaches it too.
+
+Every entity is measured, also one that occurs once. By plain counts, each one-off word of its text
+would disclose it. So counts are discounted unless the two meet in several texts, or the term is
+tied to the entity: it is a word of its value, or it is written like a name and stands near it.
 """
 
 from __future__ import annotations
@@ -20,10 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.frames import attach, let, stowed
-from reelkin.llm.spans import located_matches, redact
+from reelkin.llm.spans import excerpts, located_matches, redact
 from reelkin.workspace import scratch_table
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
+# A term that starts with a capital, or with a letter of a script that has no case.
+NAME = r"(?<![\p{L}\p{M}\p{N}])[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}\p{N}]*"
+NEAR_CODE_POINTS = 64
 TERM_KIND = "term"
 EMBEDDED_KIND = "embedded"
 REMOVED = "[REMOVED]"
@@ -115,8 +122,9 @@ def sanitise(
     Args:
         docs: Rows with a ``text``.
         max_disclosure: The share of an entity's information from which a term is replaced.
-        min_support: In how many different texts a term must meet an entity to count as evidence.
-            Without this, every word that occurs once would seem to identify its neighbors.
+        min_support: In how many different texts a term must meet an entity for plain counts to
+            hold. Below that, this many of their joint documents are put down to chance, unless
+            the term is tied to the entity.
         generalise: Maps a lower-case term to a broader one, or to null if it has none.
     """
     if not 0 < max_disclosure <= 1:
@@ -199,35 +207,59 @@ def _in_order(*span_columns: str) -> Column:
     return F.transform(spans, lambda span: span.dropFields("precedence", "entity"))
 
 
+def _words(text: Column, pattern: str = TERM) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _terms(written: Column, generalise: Callable[[Column], Column]) -> Column:
+    """The distinct lower-case forms of some words, and the general forms of those."""
+    terms = F.array_distinct(F.transform(written, lambda term: F.lower(term)))
+    return let(terms, lambda own: F.array_union(own, F.transform(own, lambda t: generalise(t))))
+
+
 def _each_term(generalise: Callable[[Column], Column]) -> Column:
     """One row for each distinct lower-case term of a text and for each of their general forms."""
-    written = F.regexp_extract_all("text", F.lit(TERM), 0)
-    terms = F.array_distinct(F.transform(written, lambda term: F.lower(term)))
-    both = let(terms, lambda own: F.array_union(own, F.transform(own, lambda t: generalise(t))))
-    return F.explode(both).alias("term")
+    return F.explode(_terms(_words(F.col("text")), generalise)).alias("term")
 
 
-def _recurring_entities(texts: DataFrame, min_support: int) -> DataFrame:
-    """``(key, entity, entity_docs)`` for the entities that enough different texts hold.
+def _mentions(texts: DataFrame) -> DataFrame:
+    """``(key, entity, cohort, entity_docs)`` for every entity of every text.
 
-    Entities that occur in exactly the same texts, such as those of a copied address list, are
-    disclosed by the same terms. One of them stands for all.
+    Entities that occur in exactly the same texts, such as those of an address list, have the same
+    counts with any term. They form a cohort, which is measured once.
     """
     entity = F.explode(F.array_distinct("identifiers.entity")).alias("entity")
     mentions = texts.select("key", "copies", entity)
-    representatives = (
-        mentions.groupBy("entity")
-        .agg(
-            F.count("*").alias("support"),
-            F.sum("copies").alias("entity_docs"),
-            F.sum(F.xxhash64("key").cast("decimal(28)")).alias("text_set"),
-        )
-        .where(F.col("support") >= min_support)
-        .groupBy("text_set", "support", "entity_docs")
-        .agg(F.min("entity").alias("entity"))
-        .select("entity", "entity_docs")
+    text_set = F.sum(F.xxhash64("key").cast("decimal(28)")).alias("text_set")
+    cohorts = mentions.groupBy("entity").agg(
+        F.struct(text_set, F.count("*").alias("support")).alias("cohort"),
+        F.sum("copies").alias("entity_docs"),
+    )
+    return attach(mentions.drop("copies"), cohorts, "entity")
+
+
+def _tied_terms(texts: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+    """``(key, entity, term)``: the words of a value and the names near it that masking leaves."""
+    text, spans = F.col("text"), F.col("spans")
+
+    def tied(value: Column, around: Column) -> Column:
+        written = F.concat(_words(value), _words(value, r"\p{L}+"), _words(around, NAME))
+        return _terms(written, generalise)
+
+    ties = F.zip_with(excerpts(text, spans), excerpts(text, spans, NEAR_CODE_POINTS), tied)
+    unmasked = _terms(_words(redact(text, spans, lambda _: F.lit(" "))), generalise)
+    found = scratch_table(
+        texts.where(F.array_size("identifiers") > 0)
+        .withColumn("spans", F.sort_array("identifiers"))
+        .withColumn("ties", ties)
+        .withColumn("exposed", F.array_intersect(F.flatten("ties"), unmasked))
+        .select("key", "spans.entity", "ties", "exposed")
+    )
+    return (
+        found.select("key", F.inline(F.arrays_zip("entity", "ties")))
+        .select("key", "entity", F.explode("ties").alias("term"))
+        .join(found.select("key", F.explode("exposed").alias("term")), ["key", "term"])
     )
-    return attach(mentions.drop("copies"), representatives, "entity")
 
 
 def _disclosing_terms(
@@ -241,34 +273,40 @@ def _disclosing_terms(
     corpus_docs = max(docs.count(), 1)
 
     def discloses(joint_docs: str) -> Column:
-        # PMI >= threshold * IC, without logarithms. An entity in every document has no IC.
+        # PMI >= threshold * IC, without logarithms.
         prior = F.col("entity_docs") / corpus_docs
-        posterior = F.col(joint_docs) / F.col("term_docs")
-        return (prior < 1) & (posterior >= F.pow(prior, 1 - max_disclosure))
-
-    mentions = scratch_table(_recurring_entities(texts, min_support))
+        return F.col(joint_docs) / F.col("term_docs") >= F.pow(prior, 1 - max_disclosure)
+
+    # An entity in every document has no IC.
+    mentions = scratch_table(_mentions(texts).where(F.col("entity_docs") < corpus_docs))
+    ties = (
+        _tied_terms(texts, generalise)
+        .join(mentions, ["key", "entity"])
+        .select("key", "cohort", "term", F.lit(True).alias("tied"))
+        .distinct()
+    )
     commonest = mentions.groupBy("key").agg(F.max("entity_docs").alias("entity_docs"))
     nearby = texts.join(commonest, "key").select(
         "key", "copies", "entity_docs", _each_term(generalise)
     )
     frequencies = (
-        docs.select(_each_term(generalise))
-        .groupBy("term")
-        .agg(F.count("*").alias("term_docs"))
-        .where(F.col("term_docs") >= min_support)
+        docs.select(_each_term(generalise)).groupBy("term").agg(F.count("*").alias("term_docs"))
     )
     # Before any term meets any entity: a term that is too common to disclose even the commonest
     # entity of its text, were it in all of that entity's documents, can disclose none of them.
     rare = attach(nearby, frequencies, "term").where(discloses("entity_docs")).drop("entity_docs")
     meetings = scratch_table(
-        rare.join(mentions, "key")
+        rare.join(mentions.drop("entity").distinct(), "key")
         .where(discloses("entity_docs"))
-        .withColumn("pair", F.struct("entity", "term"))
+        .join(ties, ["key", "cohort", "term"], "left")
+        .withColumn("pair", F.struct("cohort", "term"))
     )
+    is_trusted = (F.count("*") >= min_support) | (F.count("tied") > 0)
+    by_chance = F.when(is_trusted, 0).otherwise(min_support)
     disclosing = (
         meetings.groupBy("pair", "entity_docs", "term_docs")
-        .agg(F.count("*").alias("support"), F.sum("copies").alias("joint_docs"))
-        .where((F.col("support") >= min_support) & discloses("joint_docs"))
+        .agg((F.sum("copies") - by_chance).alias("joint_docs"))
+        .where(discloses("joint_docs"))
     )
     risky = attach(meetings.select("key", "pair"), disclosing.select("pair"), "pair")
     return scratch_table(risky.select("key", "pair.term").distinct())

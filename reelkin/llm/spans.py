@@ -32,6 +32,18 @@ def located_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_all)
 
 
+def excerpts(text: Column, spans: Column, margin: int = 0) -> Column:
+    """The text of each span, with up to ``margin`` code points on either side."""
+
+    def excerpt(wide: Column, span: Column) -> Column:
+        start = F.greatest(span["start"] - margin, F.lit(0))
+        cut = F.substring(wide, 4 * start + 1, 4 * (span["end"] + margin - start))
+        return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), cut), "UTF-32")
+
+    encoded = F.encode(text, "UTF-32")
+    return let(encoded, lambda wide: F.transform(spans, lambda span: excerpt(wide, span)))
+
+
 def placeholder(span: Column) -> Column:
     """A span's kind in capitals and square brackets."""
     return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))

@@ -94,7 +94,26 @@ def test_terms_are_generalised_or_removed_and_other_texts_are_left_alone(spark,
     found = by_id(sanitise(documents(spark, [*private, *copied, *clean])))
     assert [found[doc_id]["text"] for doc_id in sorted(found)] == [
         *(f"ka… [REMOVED], née {word}: [EMAIL] 😀" for word in ("one", "two", "six")),
-        *["Quill wrote from [IP]"] * 5,
+        *["[REMOVED] wrote from [IP]"] * 5,
+        *clean,
+    ]
+
+
+def test_an_entity_of_one_text_is_measured_and_chance_words_stay(spark):
+    # The names, addresses and numbers are made up for the test.
+    filler = prose(0, 20)
+    cases = {
+        f"ulvarn {filler} Oddity {filler} ulvarn02@mail.example": (
+            f"[REMOVED] {filler} Oddity {filler} [EMAIL]"
+        ),
+        "😀 Call Tardel on +1 202 555 0100 forthwith": "😀 Call ta… on [PHONE] forthwith",
+    }
+    copied = [f"wexley {filler} 192.0.2.7"] * 100
+    clean = [f"Call on {filler} {seed}" for seed in range(200)]
+    found = by_id(sanitise(documents(spark, [*cases, *copied, *clean])))
+    assert [found[doc_id]["text"] for doc_id in sorted(found)] == [
+        *cases.values(),
+        *[f"[REMOVED] {filler} [IP]"] * 100,
         *clean,
     ]
 
