@@ -117,13 +117,10 @@ def quality_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place after a uniform shuffle into shards of equal row counts."""
     encoded = F.coalesce("text", F.lit("")).cast("binary")
-    digests = read_corpus_table(spark, data_dir).select(
-        "doc_id",
-        (F.length(encoded).cast("long") + 1).alias("size"),
-        F.crc32(encoded).alias("text_crc32"),
-    )
-    return shuffle_into_shards(digests, SHARDS).selectExpr(
-        *digests.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    digests = {"size": F.length(encoded).cast("long") + 1, "text_crc32": F.crc32(encoded)}
+    sharded = shuffle_into_shards(read_corpus_table(spark, data_dir), SHARDS)
+    return sharded.withColumns(digests).selectExpr(
+        "doc_id", *digests, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -81,6 +81,16 @@ def test_odd_texts_keep_their_sizes_and_checksums(spark, run_query):
         assert expected.items() <= found[doc_id].items()
 
 
+def test_sizes_and_checksums_are_those_of_the_shuffled_texts(spark, run_query, monkeypatch):
+    def damaging(rows, shards):
+        # The damage is made up for the test.
+        return shuffle_into_shards(rows, shards).withColumn("text", F.expr("text || '!'"))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", damaging)
+    (row,) = records(run_query(queries.shuffled_shards, documents=documents(spark, ["one"])))
+    assert (row["size"], row["text_crc32"]) == (5, zlib.crc32(b"one!"))
+
+
 @pytest.mark.parametrize("count", [0, 3, 30])
 def test_repeated_rows_null_ids_and_clashing_columns(spark, count):
     docs = documents(spark, ["same"] * count, ids=[None, 1, 1] * (count // 3))
