@@ -53,7 +53,9 @@ def fit_toxicity(
     sample = scratch_table(greatest_per_key(labelled, ["doc_id"], ["text"]))
     if sample.isEmpty():
         return start
-    model = replace(start, severities={**_learn_entries(sample), **start.severities})
+    learned = _learn_entries(sample)
+    severities = {**_words_of_stems(sample, learned), **learned, **start.severities}
+    model = replace(start, severities=severities)
     ordinary = frozenset([*start.ordinary_words, *_ordinary_words(sample, model)])
     model = replace(model, ordinary_words=ordinary)
     return replace(model, weights=_fit_weights(sample, model))
@@ -79,18 +81,34 @@ def _learn_entries(sample: DataFrame) -> dict[str, float]:
     return picked
 
 
-def _nominees(sample: DataFrame) -> DataFrame:
-    """The clearest few entries of each toxic text, with their uses and the texts that name them."""
+def _words_of_stems(sample: DataFrame, severities: dict[str, float]) -> dict[str, float]:
+    """Every word of a toxic text that a picked stem stands for, with the severity of that stem.
+
+    A stem matches letter for letter. Beside it, its whole words catch their misspellings.
+    """
+    stems = [entry for entry in severities if entry.endswith(WILDCARD)]
+    covered = _uses(sample).where(F.col("toxic") & F.col("entry").isin(stems))
+    shortest_stems = covered.groupBy("word").agg(F.min("entry"))
+    return {word: severities[stem] for word, stem in shortest_stems.collect()}
+
+
+def _uses(sample: DataFrame) -> DataFrame:
+    """``(doc_id, toxic, word, entry)``: each distinct word of a text as itself and as its stems."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     stems = [
         F.when(F.length("word") > length, F.concat(F.substring("word", 1, length), F.lit(WILDCARD)))
         for length in STEM_LENGTHS
     ]
-    uses = (
+    return (
         sample.select("doc_id", "toxic", F.explode(words).alias("word"))
-        .select("doc_id", "toxic", F.explode(F.array("word", *stems)).alias("entry"))
+        .withColumn("entry", F.explode(F.array("word", *stems)))
         .where("entry IS NOT NULL")
     )
+
+
+def _nominees(sample: DataFrame) -> DataFrame:
+    """The clearest few entries of each toxic text, with their uses and the texts that name them."""
+    uses = _uses(sample).drop("word")
     telling = scratch_table(
         uses.groupBy("entry")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
