@@ -1,8 +1,8 @@
 """Find credentials in texts, by their known shapes and by sliding-window entropy.
 
 The shapes catch assignments, access keys and long hexadecimal strings. Keys of no known shape
-give themselves away by looking random: a window slides over every candidate string, and the
-string is a secret if some window's Shannon entropy reaches the bar of its character class.
+give themselves away by looking random: a window slides over every run of a character class in a
+candidate string, which is a secret if some window's Shannon entropy reaches the bar of that class.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ class Shape(NamedTuple):
 class CharacterClass(NamedTuple):
     """An alphabet that keys are written in, and the entropy in bits that marks one as random."""
 
-    members: re.Pattern[str]
+    run: re.Pattern[str]
+    mix: re.Pattern[str]  # the kinds of characters that a run has to hold
     window: int
     min_entropy: float
 
@@ -58,12 +59,16 @@ SHAPES = {
 }
 ENTROPY_KIND = "entropy"
 CANDIDATE = re.compile(r"([A-Za-z0-9+/_-]{20,})={0,2}")
-# A candidate belongs to the first class that it fits. Each bar lies a little below the entropy
-# that a random window of the class has. Plain numbers and strings without a digit fit none.
+_DIGIT_AND_LETTER = re.compile(r"(?=.*\d)(?=.*\D)")
+_DIGIT_AND_BOTH_CASES = re.compile(r"(?=.*\d)(?=.*[a-z])(?=.*[A-Z])")
+# Each bar lies a little below the entropy that a random window of the class has. Plain numbers
+# and runs without a digit fit no class.
 CHARACTER_CLASSES = (
-    CharacterClass(re.compile(r"(?=.*\d)(?=.*\D)(?:[0-9a-f]+|[0-9A-F]+)"), 20, 3.0),
-    CharacterClass(re.compile(r"(?=.*\d)(?=.*\D)(?:[0-9a-z]+|[0-9A-Z]+)"), 20, 3.6),
-    CharacterClass(re.compile(r"(?=.*\d)(?=.*[a-z])(?=.*[A-Z]).+"), 20, 3.8),
+    CharacterClass(re.compile(r"[0-9a-f]+"), _DIGIT_AND_LETTER, 20, 3.0),
+    CharacterClass(re.compile(r"[0-9A-F]+"), _DIGIT_AND_LETTER, 20, 3.0),
+    CharacterClass(re.compile(r"[0-9a-z]+"), _DIGIT_AND_LETTER, 20, 3.6),
+    CharacterClass(re.compile(r"[0-9A-Z]+"), _DIGIT_AND_LETTER, 20, 3.6),
+    CharacterClass(re.compile(r".+"), _DIGIT_AND_BOTH_CASES, 20, 3.8),
 )
 # Strings that look random but are no secrets. A candidate is spared if it holds a match.
 ALLOW_LIST = (
@@ -103,11 +108,15 @@ def find_secrets(encoded: bytes, allowed: Sequence[re.Pattern[str]]) -> list[Spa
 
 
 def looks_random(candidate: str) -> bool:
-    """Whether some window of a string reaches the entropy bar of its character class."""
-    for members, window, min_entropy in CHARACTER_CLASSES:
-        if members.fullmatch(candidate):
-            return any(entropy >= min_entropy for entropy in window_entropies(candidate, window))
-    return False
+    """Whether a window in some run of a character class reaches the entropy bar of that class."""
+    return any(
+        entropy >= min_entropy
+        for run, mix, window, min_entropy in CHARACTER_CLASSES
+        if mix.match(candidate)
+        for characters in run.findall(candidate)
+        if len(characters) >= window and mix.match(characters)
+        for entropy in window_entropies(characters, window)
+    )
 
 
 def window_entropies(characters: str, window: int) -> Iterator[float]:

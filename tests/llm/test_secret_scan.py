@@ -63,6 +63,17 @@ def test_random_keys_of_every_class_are_found(alphabet):
     assert sum(map(looks_random, keys)) >= 0.95 * len(keys)
 
 
+def test_a_key_of_one_case_is_found_behind_a_prefix_and_inside_a_path(spark):
+    # The keys are made up for the test.
+    keys = [RANDOM_KEY.lower(), "3f9a3c7e1f9b2a7c1e0d3b"]
+    keys += [key.upper() for key in keys]
+    texts = [form.format(key) for key in keys for form in ("key-{}", "/hooks/{}/run", "Live_{}")]
+    harmless = ["/builds/2024-01-30/x86_64/quick-brown-fox", "order-3141592653589793238462"]
+    found = by_id(scan_secrets(documents(spark, [*texts, *harmless])))
+    expected = [[{"start": 0, "end": len(text), "kind": "entropy"}] for text in texts]
+    assert [found[i]["secrets"] for i in sorted(found)] == [*expected, [], []]
+
+
 def test_the_allow_list_spares_look_alikes_but_no_known_shape(spark):
     harmless = [
         "123e4567-E89b-12d3-A456-42661417f0c9",
