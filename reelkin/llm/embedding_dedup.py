@@ -3,7 +3,9 @@
 Close vectors see a set of reference points, the pivots, in nearly the same order. So a vector is
 described by its nearest pivots, nearest first, and is posted to the inverted lists of the first
 few. Two vectors in a list are candidates if their descriptions share enough pivots, and a
-candidate pair is linked if its exact cosine reaches the threshold.
+candidate pair is linked if its exact cosine reaches the threshold. The more the pivots crowd
+together, the less two close vectors agree on them. So each run measures the recall of its index,
+and widens it as far as needed.
 
 Equal vectors enter the index once. A long list is cut into blocks that meet pairwise in tiles,
 and a tile emits link counts and a spanning tree instead of its pairs.
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -31,13 +33,15 @@ from reelkin.workspace import scratch_table
 
 _TILE_KEY = ("list_id", "low", "high")
 _SCORES_PER_STEP = 2**22
+_FLAGS_PER_STEP = 2**26
+_RECALL_PROBES = 4096
 
 Pivots = dict[int, np.ndarray]
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. The defaults find over 99% of the pairs at a cosine of 0.98.
+    """The shape that the index starts from, and the recall that it is widened to.
 
     Attributes:
         described_by: How many nearest pivots describe a vector.
@@ -46,6 +50,7 @@ class PivotIndex:
         block_rows: About how many vectors a block of a long list may hold.
         max_sample_values: Pivots come from a sample of four times the square root of the number of
             vectors, but of at most this many numbers. That bounds their broadcast.
+        min_recall: The share of trial pairs right at the threshold that the index has to find.
     """
 
     described_by: int = 12
@@ -53,10 +58,13 @@ class PivotIndex:
     min_shared: int = 4
     block_rows: int = 8192
     max_sample_values: int = 2**23
+    min_recall: float = 0.99
 
     def __post_init__(self) -> None:
         if not (0 < self.posted_to <= self.described_by and self.min_shared <= self.described_by):
             raise ValueError("posted_to and min_shared must be from 1 to described_by")
+        if not 0 <= self.min_recall <= 1:
+            raise ValueError("min_recall must be from 0 to 1")
 
 
 def group_near_vectors(
@@ -86,6 +94,7 @@ def group_near_vectors(
         )
     )
     pivots = choose_pivots(distinct, threshold, index)
+    index = widen_to_recall(index, pivots, _probes(distinct, index), threshold)
     found = scratch_table(
         _tiles(_describe(distinct, pivots, index), index)
         .repartition(*_TILE_KEY)
@@ -133,6 +142,68 @@ def choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> P
     return pivots
 
 
+def widen_to_recall(
+    index: PivotIndex, pivots: Pivots, probes: pa.Array | pa.ChunkedArray, threshold: float
+) -> PivotIndex:
+    """Raise ``posted_to`` and ``described_by`` until every length reaches ``min_recall``.
+
+    Whether a pair is found depends only on its two vectors and the pivots. True links can be too
+    rare to sample, so each of the ``probes`` gets two partners as far off as a link can be: one
+    in a random direction, and one in a direction in which the vectors differ among themselves.
+    """
+    random = np.random.default_rng(0)
+    for length, _, units in _units_by_length(probes):
+        points = pivots.get(length, ())
+        noise = random.normal(size=units.shape)
+        for directions in (noise, np.roll(units, 1, axis=0) + 1e-6 * noise):
+            # Once a vector is in every list, no pair can be missed.
+            while index.posted_to < len(points):
+                partners = _turned(units, directions, threshold)
+                if _recall(units, partners, points, index) >= index.min_recall:
+                    break
+                posted_to = math.ceil(1.25 * index.posted_to)
+                described_by = math.ceil(index.described_by * posted_to / index.posted_to)
+                index = replace(index, posted_to=posted_to, described_by=described_by)
+    return index
+
+
+def _probes(distinct: DataFrame, index: PivotIndex) -> pa.ChunkedArray:
+    """A bounded sample of the vectors, drawn independently of the pivots."""
+    count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    wanted = min(_RECALL_PROBES, index.max_sample_values // (4 * (longest or 1)) + 1)
+    draw = F.xxhash64(F.lit("probe"), "id")
+    drawn = distinct.where(hash_slot(max(count, 1), draw) < 2 * wanted)
+    return drawn.orderBy(draw, "id").limit(wanted).select("embedding").toArrow()["embedding"]
+
+
+def _turned(units: np.ndarray, directions: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector turned towards its direction, until it is at ``cosine`` from itself."""
+    aside = _units(directions - units * row_dots(directions, units)[:, None])
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+
+def _recall(left: np.ndarray, right: np.ndarray, points: np.ndarray, index: PivotIndex) -> float:
+    """The share of the pairs of unit vectors that the index would verify."""
+    descriptions = [_nearest_pivots(side, points, index.described_by) for side in (left, right)]
+
+    def shared(first: int) -> np.ndarray:
+        both = np.sort(np.hstack([numbers[:, :first] for numbers in descriptions]), axis=1)
+        return (both[:, 1:] == both[:, :-1]).sum(axis=1)
+
+    return np.mean((shared(index.posted_to) > 0) & (shared(index.described_by) >= index.min_shared))
+
+
+def _nearest_pivots(units: np.ndarray, points: np.ndarray, wanted: int) -> np.ndarray:
+    numbers = np.tile(np.arange(wanted, dtype=np.int32), (len(units), 1))
+    taken = min(wanted, len(points))
+    for part in chunks(len(units), _SCORES_PER_STEP // len(points) + 1):
+        distances = -(units[part] @ points.T)
+        best = np.argpartition(distances, taken - 1, axis=1)[:, :taken]
+        order = np.take_along_axis(distances, best, axis=1).argsort(axis=1)
+        numbers[part, :taken] = np.take_along_axis(best, order, axis=1)
+    return numbers
+
+
 def _identity() -> Column:
     """A digest of a row's label and vector, or null if the row cannot link."""
     finite = "forall(embedding, value -> nvl(abs(value) < double('Infinity'), false))"
@@ -152,15 +223,8 @@ def _describe(distinct: DataFrame, pivots: Pivots, index: PivotIndex) -> DataFra
     def nearest(embeddings: pa.Array) -> pa.Array:
         numbers = np.tile(np.arange(index.described_by, dtype=np.int32), (len(embeddings), 1))
         for length, places, units in _units_by_length(embeddings):
-            if length not in shared.value:
-                continue
-            points = shared.value[length]
-            taken = min(index.described_by, len(points))
-            for part in chunks(len(units), _SCORES_PER_STEP // len(points) + 1):
-                distances = -(units[part] @ points.T)
-                best = np.argpartition(distances, taken - 1, axis=1)[:, :taken]
-                order = np.take_along_axis(distances, best, axis=1).argsort(axis=1)
-                numbers[places[part], :taken] = np.take_along_axis(best, order, axis=1)
+            if length in shared.value:
+                numbers[places] = _nearest_pivots(units, shared.value[length], index.described_by)
         return to_vectors(numbers)
 
     return scratch_table(distinct.withColumn("pivots", nearest("embedding")))
@@ -220,7 +284,8 @@ def _close_pairs(
     in_lower_list[local[right], columns] = is_posted & (pivots[right] < tile["pivot"][0].as_py())
     units = _units(to_matrix(tile["embedding"]))
 
-    for part in chunks(len(askers), _SCORES_PER_STEP // max(1, len(right))):
+    pairs_per_step = min(_SCORES_PER_STEP, _FLAGS_PER_STEP // index.described_by)
+    for part in chunks(len(askers), pairs_per_step // max(1, len(right)) + 1):
         left = askers[part]
         shared = describes[local[left]].sum(axis=1, dtype=np.uint16)
         met_before = in_lower_list[local[left][:, is_posted]].any(axis=1)

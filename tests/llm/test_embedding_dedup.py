@@ -39,6 +39,16 @@ def test_recall_of_pairs_just_above_the_threshold_and_no_link_just_below(spark):
     assert counts.sum() >= 0.99 * linked.sum() > 0
 
 
+def test_recall_holds_where_all_vectors_lie_in_one_cluster(spark):
+    random = np.random.default_rng(3)
+    seeds = turned(np.ones((2500, 64)), np.sqrt(0.88), random)
+    vectors = np.vstack([seeds, turned(seeds, 0.9801, random)])
+    found, linked = search(spark, vectors, np.zeros(len(vectors), int))
+    counts = np.array([row["n_links"] for row in found])
+    assert (counts <= linked.sum(axis=1)).all()
+    assert counts.sum() >= 0.99 * linked.sum() > 0
+
+
 @pytest.mark.parametrize("block_rows", [8192, 40])
 def test_a_hot_group_of_near_and_exact_copies_equals_all_pairs(spark, block_rows):
     random = np.random.default_rng(2)
