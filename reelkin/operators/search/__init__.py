@@ -22,7 +22,13 @@ reach
 """
 
 from reelkin.operators.search.histogram import score_histogram
-from reelkin.operators.search.matching import close_pairs, matcher, nearest_others, top_matches
+from reelkin.operators.search.matching import (
+    close_pairs,
+    matcher,
+    nearest_others,
+    neighborhoods,
+    top_matches,
+)
 from reelkin.operators.search.space import COSINE, DOT, ROUNDED_COSINE, Metric
 from reelkin.operators.search.vector_set import DEFAULT_SIZING, Sizing, VectorSet
 
@@ -37,6 +43,7 @@ __all__ = [
     "close_pairs",
     "matcher",
     "nearest_others",
+    "neighborhoods",
     "score_histogram",
     "top_matches",
 ]

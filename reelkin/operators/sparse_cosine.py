@@ -1,38 +1,38 @@
 """Exact nearest neighbors by cosine among sparse vectors, given as ``(id, feature, weight)`` rows.
 
 Joining on the feature would shuffle every pair of ids that share one. Instead, the ids of either
-side are hashed into blocks, and each pair of blocks is a tile of a grid. A tile receives only the
-entries of its two blocks whose features occur in both, multiplies them out and emits each query's
-best. So the shuffle grows with the entries times the side of the grid, and not with the products.
+side are hashed into blocks, and each pair of blocks is a tile of a grid. A tile keeps its block of
+queries and their best neighbors so far. The candidates' entries that share a feature with that
+block stream past in parcels, so their blocks need not fit in memory, and can be few.
 
-An id with very many entries is a block of its own. Where two such ids meet, their tile is sliced
-by feature, and Spark adds up the slices.
+A query with very many entries is sliced by feature over several blocks, and Spark adds up the
+slices.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.slots import hash_slot
+from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.functions.vectors import SCORE_SCALE, narrow, round_score
-from reelkin.operators.arrays import positions_in, rounded_steps, runs, spans
+from reelkin.operators.arrays import positions_in, rounded_steps, run_places, runs, spans
 from reelkin.operators.joins import lookup
+from reelkin.operators.parcels import to_parcels, unpack_parts
 from reelkin.operators.ranking import rank_neighbors
+from reelkin.operators.tiles import Batches, gather, stream_tiles
 from reelkin.workspace import checkpoint, scratch_table
 
-_TILE = ("row_block", "column_block", "slice")
 _PRODUCTS_PER_STEP = 2**17
 # Counting into an array beats sorting while it has at most this many cells per product.
 _DENSE_SPAN = 4
-_TASKS_PER_CORE = 64
+_MIN_BLOCK_ENTRIES = 2**15
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,25 @@ def sparse_neighbors(
     features with the query. Zero vectors are left out, and ties go to the lowest id.
     """
 
-    def multiply(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_multiply_tile(left, right, k)))
-
-    left, right = tiled(queries, candidates, grid)
+    def multiply(left: Batches, right: Batches) -> Batches:
+        if (entries := gather(left)) is None:
+            return
+        block = _QueryBlock(entries)
+        del entries
+        leaders = _Leaders(len(block.ids), k)
+        for bundle in unpack_parts(right):
+            for sums in block.multiply(bundle, leaders.floor):
+                sliced = block.is_sliced[np.asarray(sums["query"])]
+                if sliced.any():
+                    yield block.named(sums.filter(sliced))
+                leaders.offer(sums.filter(~sliced))
+        if leaders.settle():
+            yield block.named(leaders.best)
+
+    left, right, tiles = tiled(queries, candidates, grid)
     id_type = queries.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, neighbor_id {id_type}, norms double, dot double, shared bigint"
-    sums = left.groupBy(*_TILE).cogroup(right.groupBy(*_TILE)).applyInArrow(multiply, schema)
+    sums = stream_tiles(multiply, schema, tiles, left=left, right=right)
     pairs = (
         sums.repartition("id")
         .groupBy("id", "neighbor_id")
@@ -67,35 +79,41 @@ def sparse_neighbors(
     return rank_neighbors(pairs.toDF("id", "neighbor_id", "score", "shared"), k)
 
 
-def tiled(queries: DataFrame, candidates: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
-    """The entries of both sides, each once for every tile in which it has something to multiply."""
+def tiled(
+    queries: DataFrame, candidates: DataFrame, grid: Grid
+) -> tuple[DataFrame, DataFrame, int]:
+    """The queries' entries and the candidates' parcels by ``tile``, and the number of tiles."""
     left = _measured(queries, grid)
     right = left if candidates is queries else _measured(candidates, grid)
-    products, entries = (
+    products, asked, offered = (
         left.selectExpr("feature", "1 AS a", "0 AS b")
         .union(right.selectExpr("feature", "0 AS a", "1 AS b"))
         .groupBy("feature")
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-        .selectExpr("zeroifnull(sum(double(a) * b))", "greatest(sum(a), sum(b), 0)")
+        .selectExpr(*(f"zeroifnull(sum({term}))" for term in ("double(a) * b", "a", "b")))
         .first()
     )
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    to_compute = math.sqrt(max(cores, products / grid.tile_products))
-    side = math.ceil(max(to_compute, entries / grid.block_entries))
-    own_block = -1 - F.shiftrightunsigned(F.xxhash64("id"), 1)
-    block = F.when(F.col("slices") > 1, own_block).otherwise(hash_slot(side, "id"))
-
-    def addressed(own: DataFrame, other: DataFrame, row: Column, column: Column) -> DataFrame:
-        partner = F.struct(block.alias("block"), "slices")
-        partners = other.groupBy("feature").agg(F.collect_set(partner).alias("partners"))
-        met = lookup(own, partners, "feature").withColumn("partner", F.explode("partners"))
-        part = hash_slot(F.least("slices", "partner.slices"), "feature")
-        entry = own.drop("slices").columns
-        rows = met.select(row, column, part, *entry).toDF(*_TILE, *entry)
-        return rows.repartition(min(side**2, _TASKS_PER_CORE * cores), *_TILE)
-
-    theirs = F.col("partner.block")
-    return addressed(left, right, block, theirs), addressed(right, left, theirs, block)
+    tasks = max(cores, products / grid.tile_products)
+    to_occupy = min(cores, asked // _MIN_BLOCK_ENTRIES)
+    rows = math.ceil(max(math.sqrt(tasks), to_occupy, asked / grid.block_entries))
+    columns = max(1, round(tasks / rows))
+    bundles = columns * math.ceil(max(cores, 2 * offered / grid.block_entries) / columns)
+
+    own_slice = hash_slot(F.col("slices"), "feature")
+    placed = left.withColumn("tile", (hash_slot(rows, "id") + own_slice) % rows * columns)
+    repeated = placed.withColumn("column", every_slot(columns))
+    held = repeated.withColumn("tile", F.col("tile") + F.col("column")).drop("column")
+
+    first_tiles = F.sort_array(F.collect_set(F.col("tile").cast("int"))).alias("tiles")
+    met = lookup(right, placed.groupBy("feature").agg(first_tiles), "feature")
+    part = F.col("part")
+    bundled = (
+        met.withColumn("part", hash_slot(bundles, "id").cast("int"))
+        .repartitionById(bundles, ((part + own_slice) % bundles).cast("int"))
+        .withColumn("tiles", F.transform("tiles", lambda first: first + part % columns))
+    )
+    return held, to_parcels(bundled.drop("slices")), rows * columns
 
 
 def _measured(entries: DataFrame, grid: Grid) -> DataFrame:
@@ -108,30 +126,88 @@ def _measured(entries: DataFrame, grid: Grid) -> DataFrame:
     return scratch_table(lookup(entries, sizes.where("norm > 0"), "id"))
 
 
-def _multiply_tile(left: pa.Table, right: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    left, features = left.sort_by("id"), pc.unique(right["feature"])
-    ids = pc.unique(pa.chunked_array([*left["id"].chunks, *right["id"].chunks])).sort()
-    row, column = positions_in(left["id"], ids), positions_in(right["id"], ids)
-    norm = np.empty(len(ids))
-    norm[row], norm[column] = left["norm"], right["norm"]
-
-    held, wanted = positions_in(right["feature"], features), positions_in(left["feature"], features)
-    by_feature, holders = np.argsort(held), np.bincount(held)
-    start, size = (np.cumsum(holders) - holders)[wanted], holders[wanted]
-    own_weight, their_weight = np.asarray(left["weight"]), np.asarray(right["weight"])
-    step = np.cumsum(np.bincount(row, size)) // _PRODUCTS_PER_STEP
-    for part in runs(step[row]):
-        taken = by_feature[spans(start[part], size[part])]
-        cells = np.repeat(row[part] * len(ids), size[part]) + column[taken]
-        products = np.repeat(own_weight[part], size[part]) * their_weight[taken]
-        cells, dots, shared = _sum_by_cell(cells, products)
-        query, other = np.divmod(cells, len(ids))
-        norms = norm[query] * norm[other]
-        kept = _among_best(query, np.where(query == other, -2, dots / norms), k) & (query != other)
-        yield pa.record_batch(
-            [ids.take(query[kept]), ids.take(other[kept]), norms[kept], dots[kept], shared[kept]],
-            ["id", "neighbor_id", "norms", "dot", "shared"],
-        )
+class _QueryBlock:
+    """A tile's queries, numbered from 0, with their entries lined up by feature."""
+
+    def __init__(self, entries: pa.Table) -> None:
+        self.ids, self._features = pc.unique(entries["id"]), pc.unique(entries["feature"])
+        query = positions_in(entries["id"], self.ids).astype(np.int32)
+        self._norms, self.is_sliced = np.empty(len(self.ids)), np.empty(len(self.ids), dtype=bool)
+        self._norms[query] = entries["norm"]
+        self.is_sliced[query] = pc.greater(entries["slices"], 1)
+        feature = positions_in(entries["feature"], self._features)
+        by_feature = np.argsort(feature)
+        self._starts = np.append(0, np.cumsum(np.bincount(feature)))
+        self._query, self._weight = query[by_feature], np.asarray(entries["weight"])[by_feature]
+
+    def multiply(self, candidates: pa.Table, floor: np.ndarray) -> Batches:
+        """Yield the sums of the pairs with whole ``candidates`` that come near a query's floor."""
+        ids = pc.unique(candidates["id"])
+        owner, itself = positions_in(candidates["id"], ids), positions_in(ids, self.ids)
+        norm, weight = np.empty(len(ids)), np.asarray(candidates["weight"])
+        norm[owner] = candidates["norm"]
+        feature = positions_in(candidates["feature"], self._features)
+        size, by_owner = np.diff(self._starts)[feature], np.argsort(owner)
+        step = np.cumsum(np.bincount(owner, size)) // _PRODUCTS_PER_STEP
+        for part in runs(step[owner[by_owner]]):
+            rows = by_owner[part]
+            taken = spans(self._starts[feature[rows]], size[rows])
+            cells = np.repeat(owner[rows] * len(self.ids), size[rows]) + self._query[taken]
+            products = np.repeat(weight[rows], size[rows]) * self._weight[taken]
+            cells, dots, shared = _sum_by_cell(cells, products)
+            other, query = np.divmod(cells, len(self.ids))
+            norms = self._norms[query] * norm[other]
+            near = dots / norms * SCORE_SCALE >= floor[query] - 1
+            kept = np.flatnonzero(near & (query != itself[other]))
+            yield pa.record_batch(
+                [query[kept], ids.take(other[kept]), norms[kept], dots[kept], shared[kept]],
+                ["query", "neighbor_id", "norms", "dot", "shared"],
+            )
+
+    def named(self, sums: pa.RecordBatch) -> pa.RecordBatch:
+        """Replace the number of each query with its ``id``."""
+        return sums.set_column(0, "id", self.ids.take(sums["query"]))
+
+
+class _Leaders:
+    """Each query's ``k`` ``best`` sums so far, and the rounded ``floor`` of every full list."""
+
+    def __init__(self, queries: int, k: int) -> None:
+        self.best: pa.RecordBatch | None = None
+        self.floor = np.full(queries, -np.inf)
+        self._k, self._last = k, np.zeros(queries, dtype=np.int64)
+        self._offers: list[pa.RecordBatch] = []
+        self._offered = 0
+
+    def offer(self, sums: pa.RecordBatch) -> None:
+        """Queue the pairs that beat the last entry of their list, or tie with it and win."""
+        query, steps = np.asarray(sums["query"]), _steps(sums)
+        wins, tied = steps > self.floor[query], steps == self.floor[query]
+        if tied.any():
+            last = self.best["neighbor_id"].take(self._last[query[tied]])
+            wins[tied] = pc.less(sums["neighbor_id"].filter(tied), last)
+        self._offers.append(sums.filter(wins))
+        self._offered += np.count_nonzero(wins)
+        if 2 * self._offered > len(self.floor) * self._k:
+            self.settle()
+
+    def settle(self) -> bool:
+        """Merge the queued pairs into the lists, and tell whether there are any lists."""
+        if self._offered:
+            sums = pa.concat_batches(self._offers + ([self.best] if self.best else []))
+            self.best, self._offers, self._offered = None, [], 0
+            query, steps = np.asarray(sums["query"]), _steps(sums)
+            neighbor = positions_in(sums["neighbor_id"], pc.unique(sums["neighbor_id"]).sort())
+            order = np.lexsort((neighbor, -steps, query))
+            spare = self._k - 1 - run_places(query[order])
+            kept, last = order[spare >= 0], np.flatnonzero(spare[spare >= 0] == 0)
+            full = query[kept[last]]
+            self.best, self.floor[full], self._last[full] = sums.take(kept), steps[kept[last]], last
+        return self.best is not None
+
+
+def _steps(sums: pa.RecordBatch) -> np.ndarray:
+    return rounded_steps(np.asarray(sums["dot"]) / np.asarray(sums["norms"]))
 
 
 def _sum_by_cell(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -143,16 +219,3 @@ def _sum_by_cell(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, .
     counts = np.bincount(cells - first)
     filled = np.flatnonzero(counts)
     return filled + first, np.bincount(cells - first, products)[filled], counts[filled]
-
-
-def _among_best(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Mark the ``k`` best rounded scores in each run of ``rows``. The earliest win ties."""
-    best = np.zeros(len(rows), dtype=bool)
-    for run in runs(rows):
-        places = np.arange(run.start, run.stop)
-        if len(places) > k:
-            cut = np.partition(scores[run], -k)[-k]
-            close = places[scores[run] >= cut - 2 / SCORE_SCALE]
-            places = close[np.argsort(-rounded_steps(scores[close]), kind="stable")[:k]]
-        best[places] = True
-    return best

@@ -38,6 +38,7 @@ from reelkin.workspace import checkpoint, checkpoint_measured, scratch_table
 _BLOCKS_PER_TILE = 16
 _PAIRS_PER_STEP = 2**16
 _FIRST_CEILING = 2 / 3
+_FINDS_PER_TASK = 2**19
 
 
 def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384) -> DataFrame:
@@ -47,11 +48,11 @@ def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384)
     """
     index = TagIndex(catalog, k, block_rows)
     ceiling = (F.col("commoner") + 1) / F.col("size")
-    first = checkpoint(_best(index.search(index.members.where(ceiling > _FIRST_CEILING)), k))
+    first = checkpoint(index.best(index.search(index.members.where(ceiling > _FIRST_CEILING))))
     floors = first.where(F.col("rank") == k).selectExpr("id", "overlap AS floor")
     others = index.members.where(ceiling <= _FIRST_CEILING).join(floors, "id", "left")
     further = index.search(others.where(ceiling >= F.zeroifnull("floor")))
-    return _best(further.unionByName(first.drop("rank")), k)
+    return index.best(further.unionByName(first.drop("rank")))
 
 
 class TagIndex:
@@ -69,8 +70,10 @@ class TagIndex:
             ),
             placements=F.sum(F.expr("holders * parts")),
         )
-        to_fit = math.ceil((measured["placements"] or 0) / block_rows / _BLOCKS_PER_TILE)
-        self._tiles = max(to_fit, catalog.sparkSession.sparkContext.defaultParallelism)
+        placements = measured["placements"] or 0
+        cores = catalog.sparkSession.sparkContext.defaultParallelism
+        self._tiles = max(math.ceil(placements / block_rows / _BLOCKS_PER_TILE), cores)
+        self._merge_tasks = max(math.ceil(placements * k / _FINDS_PER_TASK), cores)
 
     def search(self, members: DataFrame) -> DataFrame:
         """The best candidates that some of the ``members`` find in each block of their tag."""
@@ -78,6 +81,15 @@ class TagIndex:
         kernel = partial(_best_in_tile, k=self._k)
         return map_tiles(kernel, schema, self._tiles, **self.addressed(members))
 
+    def best(self, found: DataFrame) -> DataFrame:
+        """Merge what searches have ``found`` into ranked lists, a bounded number in each task."""
+        pairs = (
+            found.repartition(self._merge_tasks, "id")
+            .groupBy("id", "neighbor_id")
+            .agg(F.max("shared").alias("shared"), F.max("overlap").alias("overlap"))
+        )
+        return rank_neighbors(pairs, self._k, by="overlap")
+
     def addressed(self, members: DataFrame) -> dict[str, DataFrame]:
         """The ``videos``, ``candidates`` and tag ``sets`` that a search sends to its tiles."""
         lanes, parts = F.col("lanes"), F.col("parts")
@@ -99,15 +111,6 @@ class TagIndex:
         )
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    pairs = (
-        found.repartition("id")
-        .groupBy("id", "neighbor_id")
-        .agg(F.max("shared").alias("shared"), F.max("overlap").alias("overlap"))
-    )
-    return rank_neighbors(pairs, k, by="overlap")
-
-
 def _members(catalog: DataFrame) -> DataFrame:
     """One row per video and shared tag, which goes by a number.
 

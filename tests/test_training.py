@@ -1,6 +1,9 @@
 """Fitting rating models: exact solves against NumPy, and learned ones against held-out ratings."""
 
+import subprocess
+import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -109,6 +112,20 @@ def test_a_fit_equals_plain_alternation_from_the_same_start(odd, block_ratings):
     assert_same_rows(alternation.fit(settings).sides(), expected, 1e-6)
 
 
+def test_a_fit_can_be_the_first_job_of_an_application(odd_dir):
+    program = """
+import sys
+from reelkin.models.als import AlsSettings, fit_als
+from reelkin.queries.data_folder import DataFolder
+from reelkin.session import build_session
+
+data = DataFolder(build_session(settings={"spark.master": "local[1]"}), sys.argv[1])
+assert fit_als(data.usable_ratings(), AlsSettings(rank=5, iterations=1)).users.count()
+"""
+    command = [sys.executable, "-c", program, odd_dir]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+
 def test_a_split_id_gets_the_confidence_weighted_solution(odd):
     pairs = odd.usable_ratings().groupBy(*PAIR).count().withColumnRenamed("count", "rating")
     model = Alternation(pairs, block_ratings=80).fit(AlsSettings(3, iterations=1, implicit=True))
