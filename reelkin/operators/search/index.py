@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -207,14 +208,10 @@ class CandidateIndex:
             joined = rows.join(floors, "id", "left")
             return joined.withColumn("floor", F.coalesce("to_beat", "floor")).drop("to_beat")
 
-        basis = self.atlas.cells.basis
-        if basis is None or not self.metric.cosine or reach < math.inf:
+        if self.atlas.cells.basis is None or not self.metric.cosine or reach < math.inf:
             elsewhere = F.array_except(self.promising_shards(reach), "shards")
             return self.visit(informed(queries), elsewhere)
 
-        def shorten(_, vectors):
-            return to_vectors(sketch(directions(vectors), basis))
-
         def scout(scouts, shard, _):
             vectors, floor = to_matrix(scouts["features"]), np.asarray(scouts["floor"]).copy()
             for part in chunks(len(vectors), CHUNK_ROWS):
@@ -224,15 +221,9 @@ class CandidateIndex:
             goal = pa.repeat(shard.table["goal"][0], len(lucky))
             yield from lucky.append_column("goal", goal).to_batches()
 
-        sketches = self._per_query(shorten, "array<float>")
-        sketched = replace(
-            self,
-            candidates=replace(self.candidates, width=basis.shape[1] + 1),
-            rows=self.rows.withColumns({"features": sketches, "goal": F.col("shard")}),
-            atlas=replace(self.atlas, cells=replace(self.atlas.cells, basis=None)),
-        )
+        sketched = self._sketched
         to_beat = F.col("to_beat") - float32_slack(self.candidates.width)
-        scouts = queries.withColumn("features", sketches)
+        scouts = self._as_sketches(queries)
         sent = sketched.visit_others(scouts, floors.withColumn("to_beat", to_beat), reach)
         found = sketched.scan(sent, scout, f"{queries.select('id').schema.toDDL()}, goal bigint")
         goals = found.groupBy("id").agg(F.collect_list("goal").alias("shards"))
@@ -282,6 +273,25 @@ class CandidateIndex:
 
         return stream_tiles(kernel, schema, max(1, int(lanes.sum())), **sides)
 
+    @cached_property
+    def _sketched(self) -> CandidateIndex:
+        """This index with sketches for vectors. Each names its shard as the ``goal`` of a visit."""
+        cells = self.atlas.cells
+        return replace(
+            self,
+            candidates=replace(self.candidates, width=cells.basis.shape[1] + 1),
+            rows=self._as_sketches(self.rows).withColumn("goal", F.col("shard")),
+            atlas=replace(self.atlas, cells=replace(cells, basis=None)),
+        )
+
+    def _as_sketches(self, rows: DataFrame) -> DataFrame:
+        """Shorten ``features`` in a stage of its own: chained Python steps each take a worker."""
+
+        def shorten(atlas, vectors):
+            return to_vectors(sketch(directions(vectors), atlas.cells.basis))
+
+        return checkpoint(rows.withColumn("features", self._per_query(shorten, "array<float>")))
+
     def _lanes(self, demand: np.ndarray, query_weight: float) -> np.ndarray:
         """Tiles per shard: enough to fit in memory, and to use all cores if the work merits it."""
         width, total = self.candidates.width, max(1, int(demand.sum()))
