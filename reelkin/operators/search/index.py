@@ -58,10 +58,15 @@ class Atlas:
 
     def home_shards(self, vectors: np.ndarray) -> np.ndarray:
         """For each query, the shard around its best cell."""
-        return self.main_shard[self.outlook(vectors)[1].argmin(axis=0)]
+        lags = (self.outlook(vectors[part])[1] for part in self.cells.steps(len(vectors)))
+        return self.main_shard[np.concatenate([lag.argmin(axis=0) for lag in lags])]
 
     def promising_shards(self, vectors: np.ndarray, floor: np.ndarray, reach: float) -> pa.Array:
         """For each query, the shards with a cell that may attain its floor."""
+        parts = self.cells.steps(len(vectors))
+        return pa.concat_arrays([self._route(vectors[part], floor[part], reach) for part in parts])
+
+    def _route(self, vectors: np.ndarray, floor: np.ndarray, reach: float) -> pa.Array:
         metric = self.cells.metric
         center_scores, lag = self.outlook(vectors)
         extent = (narrowed_norms(self.cells.centers) + self.radius).max()
