@@ -340,9 +340,12 @@ def _place(cells: Cells) -> Column:
     """The ``cell`` of a candidate's ``features`` and its ``distance`` to the center."""
 
     def place(features: pa.Array) -> pa.Array:
-        sketches = sketch(cells.metric.points(to_matrix(features)), cells.basis)
-        cell = cells.nearest(sketches)
-        fields = {"cell": cell, "distance": cells.distances(sketches, cell)}
-        return pa.record_batch(fields).to_struct_array()
+        vectors = to_matrix(features)
+        cell, distance = np.empty(len(vectors), dtype=np.int64), np.empty(len(vectors))
+        for part in chunks(len(vectors), CHUNK_ROWS // 4):
+            sketches = sketch(cells.metric.points(vectors[part]), cells.basis)
+            cell[part] = cells.nearest(sketches)
+            distance[part] = cells.distances(sketches, cell[part])
+        return pa.record_batch({"cell": cell, "distance": distance}).to_struct_array()
 
     return F.arrow_udf(place, "cell bigint, distance double")("features")
