@@ -11,17 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import fingerprint
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import Lookup, lookup
 from reelkin.operators.ranking import explode_ranked, top_per_group
 from reelkin.operators.search.index import CandidateIndex, Visits, sample_of
 from reelkin.operators.search.kernel import best_in_tile, pairs_in_tile
 from reelkin.operators.search.space import ROUNDED_COSINE, Metric, float32_slack
 from reelkin.operators.search.vector_set import DEFAULT_SIZING, Sizing, VectorSet
-from reelkin.workspace import checkpoint, checkpoint_counted
+from reelkin.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 _LIST_SAMPLE = 2048
 _PAIR_SAMPLE = 8192
 _EXCLUSIONS_PER_QUERY_ROW = 32
+_CUT_OVERHEAD_BYTES = 96
 
 
 def top_matches(
@@ -210,10 +211,20 @@ def _deepest_look(probes: VectorSet, k: int | Column, exclusions: DataFrame | No
 
 
 def _without_surplus_copies(candidates: VectorSet, depth: int) -> VectorSet:
-    """Keep the lowest ``depth`` ids of every vector. Ties go by id, so no list needs the rest."""
-    hashes = dict(zip(["_hash_a", "_hash_b"], fingerprint("features")))
-    first = top_per_group(candidates.rows.withColumns(hashes), list(hashes), ["id"], depth)
-    return VectorSet.of(first.select(*candidates.rows.columns))
+    """Keep the lowest ``depth`` ids of every vector. Ties go by id, so no list needs the rest.
+
+    Only ids and fingerprints are shuffled, to find where the surplus of each large group starts.
+    """
+    hashed = candidates.rows.withColumn("_hash", F.struct(*fingerprint("features")))
+    ranked = top_per_group(hashed.select("_hash", "id"), ["_hash"], ["id"], depth + 1)
+    cuts, seen = checkpoint_measured(
+        ranked.where(F.col("rank") > depth).selectExpr("_hash", "id AS _cut"),
+        size=F.sum(F.octet_length(F.col("_cut").cast("string")) + _CUT_OVERHEAD_BYTES),
+    )
+    if not seen["size"]:
+        return candidates
+    marked = Lookup(hashed, "_hash").join(cuts, "left", seen["size"])
+    return VectorSet.of(marked.where("(id >= _cut) IS NOT TRUE").select(*candidates.rows.columns))
 
 
 def _with_shards(exclusions: DataFrame, index: CandidateIndex) -> DataFrame:
