@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,17 +21,20 @@ _PARCEL_BYTES = 2**22
 _BATCH_ROWS = 4096
 
 
-def to_parcels(rows: DataFrame) -> DataFrame:
+def to_parcels(
+    rows: DataFrame, address: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+) -> DataFrame:
     """Return ``(tile, part, parcel)``, carrying each row to every one of its ``tiles``.
 
     A parcel holds rows of one ``part``, in the order of their ``id``, without ``tiles``
-    and ``part``. Rows that have no ``part`` give parcels that have none.
+    and ``part``. Rows that have no ``part`` give parcels that have none. Rows that name their
+    tiles in a shorter form need an ``address`` that replaces it with ``tiles`` in a batch.
     """
     if "part" not in rows.columns:
-        return to_parcels(rows.withColumn("part", F.lit(0))).drop("part")
+        return to_parcels(rows.withColumn("part", F.lit(0)), address).drop("part")
 
     def wrap(batches: Batches) -> Batches:
-        for table in _buffered(batches):
+        for table in _buffered(map(address, batches) if address else batches):
             table = table.combine_chunks()
             order = np.asarray(pc.sort_indices(table, [("part", "ascending"), ("id", "ascending")]))
             for part in runs(np.asarray(table["part"])[order]):

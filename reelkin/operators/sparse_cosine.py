@@ -13,16 +13,25 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.functions.vectors import SCORE_SCALE, narrow, round_score
-from reelkin.operators.arrays import positions_in, rounded_steps, run_places, runs, spans
+from reelkin.operators.arrays import (
+    positions_in,
+    rounded_steps,
+    run_places,
+    runs,
+    spans,
+    to_lists,
+    to_matrix,
+)
 from reelkin.operators.joins import lookup
 from reelkin.operators.parcels import to_parcels, unpack_parts
 from reelkin.operators.ranking import rank_neighbors
@@ -33,6 +42,7 @@ _PRODUCTS_PER_STEP = 2**17
 # Counting into an array beats sorting while it has at most this many cells per product.
 _DENSE_SPAN = 4
 _MIN_BLOCK_ENTRIES = 2**15
+_WORD_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -101,19 +111,35 @@ def tiled(
     bundles = columns * math.ceil(max(cores, 2 * offered / grid.block_entries) / columns)
 
     own_slice = hash_slot(F.col("slices"), "feature")
-    placed = left.withColumn("tile", (hash_slot(rows, "id") + own_slice) % rows * columns)
+    placed = left.withColumn("row", (hash_slot(rows, "id") + own_slice) % rows)
     repeated = placed.withColumn("column", every_slot(columns))
-    held = repeated.withColumn("tile", F.col("tile") + F.col("column")).drop("column")
+    held = repeated.selectExpr(*left.columns, f"row * {columns} + column AS tile")
 
-    first_tiles = F.sort_array(F.collect_set(F.col("tile").cast("int"))).alias("tiles")
-    met = lookup(right, placed.groupBy("feature").agg(first_tiles), "feature")
-    part = F.col("part")
+    met = lookup(right, placed.groupBy("feature").agg(_row_bits(rows).alias("rows")), "feature")
     bundled = (
         met.withColumn("part", hash_slot(bundles, "id").cast("int"))
-        .repartitionById(bundles, ((part + own_slice) % bundles).cast("int"))
-        .withColumn("tiles", F.transform("tiles", lambda first: first + part % columns))
+        .repartitionById(bundles, ((F.col("part") + own_slice) % bundles).cast("int"))
+        .drop("slices")
+        # A parcel then holds whole candidates, and names the id and norm of each only once.
+        .sortWithinPartitions("part", "id")
     )
-    return held, to_parcels(bundled.drop("slices")), rows * columns
+    return held, to_parcels(bundled, partial(_with_tiles, columns=columns)), rows * columns
+
+
+def _row_bits(rows: int) -> Column:
+    """Aggregate ``row`` into one bit for each of the grid's ``rows``."""
+    bit = f"shiftleft(1L, int(row % {_WORD_BITS}))"
+    words = range(math.ceil(rows / _WORD_BITS))
+    return F.array(*[F.expr(f"bit_or(if(row div {_WORD_BITS} = {n}, {bit}, 0L))") for n in words])
+
+
+def _with_tiles(entries: pa.RecordBatch, columns: int) -> pa.RecordBatch:
+    """Replace the bits of ``rows`` with the ``tiles`` of those rows in the column of ``part``."""
+    words = np.ascontiguousarray(to_matrix(entries["rows"]), dtype="<i8")
+    entry, row = np.nonzero(np.unpackbits(words.view(np.uint8), axis=1, bitorder="little"))
+    tiles = (row * columns + np.asarray(entries["part"])[entry] % columns).astype(np.int32)
+    lengths = np.bincount(entry, minlength=len(entries))
+    return entries.drop_columns("rows").append_column("tiles", to_lists(tiles, lengths))
 
 
 def _measured(entries: DataFrame, grid: Grid) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sparse candidates stream past blocks of queries."""
 
 from reelkin.operators.co_rating import co_rated_neighbors
-from reelkin.operators.sparse_cosine import Grid, sparse_neighbors
+from reelkin.operators.sparse_cosine import Grid, sparse_neighbors, tiled
 from tests.costs import shuffled_bytes
 from tests.tables import tuples
 
@@ -25,3 +25,19 @@ def test_ties_go_to_the_lowest_ids_whichever_bundle_brings_them(spark):
     entries = spark.range(600).selectExpr("string(id)", "'word' AS feature", "1 AS weight")
     lists = sparse_neighbors(entries.where("id = '1'"), entries, 3, Grid(block_entries=40))
     assert tuples(lists.select("rank", "neighbor_id")) == [(1, "0"), (2, "10"), (3, "100")]
+
+
+def test_an_entry_bound_for_many_tiles_is_packed_without_moving_a_list_of_them(spark):
+    entries = spark.range(60_000).selectExpr("id div 20 AS id", "id % 997 AS feature", "1 AS weight")
+
+    def moved(block_entries):
+        _, parcels, _ = tiled(entries, entries, Grid(block_entries=block_entries))
+        return shuffled_bytes(spark, parcels.count)
+
+    assert moved(500) - moved(60_000) < 60_000 * 30
+
+
+def test_a_grid_of_more_rows_than_a_word_has_bits_loses_no_neighbor(spark):
+    entries = spark.range(2800).selectExpr("id div 4 AS id", "id % 311 AS feature", "id AS weight")
+    lists = sparse_neighbors(entries, entries.where("id < 20"), 3, Grid(block_entries=40))
+    assert tuples(lists) == tuples(sparse_neighbors(entries, entries.where("id < 20"), 3))
