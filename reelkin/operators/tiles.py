@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelkin.operators.arrays import runs, to_matrix
+from reelkin.workspace import use_small_batches
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,6 +50,7 @@ def stream_tiles(
     to fit a task. A side with a column ``part`` arrives in the order of that column.
     """
     layout, rows = _shuffled(sides, tiles)
+    use_small_batches(rows.sparkSession)
 
     def by_side(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
 _SPLIT_BYTES = 32 * 2**20
 
 
@@ -93,6 +95,16 @@ def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _SPLIT_BYTES else rows
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand wide rows to Python a few megabytes at a time, unless the session says else.
+
+    By default a batch of wide rows grows to 64 MB, and a worker holds two while it reads the next.
+    Plans run later than they are built, so the setting stays for the rest of the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
