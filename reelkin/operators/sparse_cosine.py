@@ -42,6 +42,8 @@ _PRODUCTS_PER_STEP = 2**17
 # Counting into an array beats sorting while it has at most this many cells per product.
 _DENSE_SPAN = 4
 _MIN_BLOCK_ENTRIES = 2**15
+# Every part is looked up among all features of a block, which a much smaller one would not repay.
+_PARTS_PER_BLOCK = 8
 _WORD_BITS = 64
 
 
@@ -109,6 +111,8 @@ def tiled(
     rows = math.ceil(max(math.sqrt(tasks), to_occupy, asked / grid.block_entries))
     columns = max(1, round(tasks / rows))
     bundles = columns * math.ceil(max(cores, 2 * offered / grid.block_entries) / columns)
+    part_entries = max(_MIN_BLOCK_ENTRIES, asked / rows / _PARTS_PER_BLOCK)
+    parts = bundles * max(1, math.ceil(offered / part_entries / bundles))
 
     own_slice = hash_slot(F.col("slices"), "feature")
     placed = left.withColumn("row", (hash_slot(rows, "id") + own_slice) % rows)
@@ -117,7 +121,7 @@ def tiled(
 
     met = lookup(right, placed.groupBy("feature").agg(_row_bits(rows).alias("rows")), "feature")
     bundled = (
-        met.withColumn("part", hash_slot(bundles, "id").cast("int"))
+        met.withColumn("part", hash_slot(parts, "id").cast("int"))
         .repartitionById(bundles, ((F.col("part") + own_slice) % bundles).cast("int"))
         .drop("slices")
         # A parcel then holds whole candidates, and names the id and norm of each only once.

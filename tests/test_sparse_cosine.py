@@ -1,6 +1,7 @@
 """Sparse candidates stream past blocks of queries."""
 
 from reelkin.operators.co_rating import co_rated_neighbors
+from reelkin.operators.parcels import unpack_parts
 from reelkin.operators.sparse_cosine import Grid, sparse_neighbors, tiled
 from tests.costs import shuffled_bytes
 from tests.tables import tuples
@@ -41,3 +42,11 @@ def test_a_grid_of_more_rows_than_a_word_has_bits_loses_no_neighbor(spark):
     entries = spark.range(2800).selectExpr("id div 4 AS id", "id % 311 AS feature", "id AS weight")
     lists = sparse_neighbors(entries, entries.where("id < 20"), 3, Grid(block_entries=40))
     assert tuples(lists) == tuples(sparse_neighbors(entries, entries.where("id < 20"), 3))
+
+
+def test_a_few_queries_meet_many_candidates_in_small_parts(spark):
+    count = 60_000 * spark.sparkContext.defaultParallelism
+    entries = spark.range(count).selectExpr("id div 5 AS id", "id % 5 AS feature", "1 AS weight")
+    _, parcels, _ = tiled(entries.where("id = 0"), entries, Grid())
+    sizes = [len(part) for part in unpack_parts(parcels.toArrow().sort_by("part").to_batches())]
+    assert sum(sizes) == count and max(sizes) < 40_000
