@@ -19,6 +19,7 @@ from reelkin.operators.tiles import Batches
 _BUFFER_BYTES = 2**23
 _PARCEL_BYTES = 2**22
 _BATCH_ROWS = 4096
+_BATCH_BYTES = 5 * 2**20
 
 
 def to_parcels(
@@ -66,14 +67,18 @@ def unpack(batches: Batches) -> Iterator[pa.Table]:
     return (_opened(parcel) for batch in batches for parcel in batch["parcel"])
 
 
-def unpack_batches(batches: Batches) -> Batches:
-    """The rows of all parcels, in batches of one size but for the last."""
+def unpack_batches(batches: Batches, row_bytes: int = 0) -> Batches:
+    """The rows of all parcels, in batches of one size but for the last.
+
+    Given their ``row_bytes``, wide rows come in shorter batches.
+    """
+    size = min(_BATCH_ROWS, _BATCH_BYTES // max(1, row_bytes) + 1)
     waiting, count = [], 0
     for rows in unpack(batches):
         while len(rows):
-            waiting.append(rows[: _BATCH_ROWS - count])
+            waiting.append(rows[: size - count])
             rows, count = rows[len(waiting[-1]) :], count + len(waiting[-1])
-            if count == _BATCH_ROWS:
+            if count == size:
                 whole, waiting, count = pa.concat_tables(waiting).combine_chunks(), [], 0
                 yield from whole.to_batches()
     if waiting:

@@ -16,7 +16,7 @@ from reelkin.functions.slots import hash_slot, slot_value
 from reelkin.functions.vectors import l2_norm
 from reelkin.operators.arrays import chunks, narrowed_norms, spans, to_lists, to_matrix, to_vectors
 from reelkin.operators.indexing import dense_index
-from reelkin.operators.parcels import to_parcels, unpack_batches
+from reelkin.operators.parcels import to_parcels, unpack, unpack_batches
 from reelkin.operators.search.kernel import Screen, Shard
 from reelkin.operators.search.space import (
     CHUNK_ROWS,
@@ -267,13 +267,17 @@ class CandidateIndex:
         tiles = F.zip_with("shards", F.array_repeat(F.xxhash64("id"), F.size("shards")), query_tile)
         sides["queries"] = to_parcels(visits.rows.withColumn("tiles", tiles).drop("shards"))
         metric, cells = self.metric, self.atlas.cells if self.atlas else None
+        vector_bytes = self.candidates.vector_bytes
 
         def kernel(candidates, queries, excluded=()):
-            if held := gather_vectors(unpack_batches(candidates)):
+            arriving = (batch for parcel in unpack(candidates) for batch in parcel.to_batches())
+            if held := gather_vectors(arriving):
+                # The search works in NumPy, which cannot reuse what Arrow's pool keeps.
+                pa.default_memory_pool().release_unused()
                 rows, matrix = held
                 shard = Shard(rows.append_column("features", to_vectors(matrix)), metric, cells)
                 barred = gather(excluded)
-                for batch in unpack_batches(queries):
+                for batch in unpack_batches(queries, vector_bytes):
                     yield from search(pa.table(batch), shard, barred)
 
         return stream_tiles(kernel, schema, max(1, int(lanes.sum())), **sides)

@@ -78,3 +78,16 @@ def test_queries_pass_a_shard_batch_by_batch(spark):
     sizes = index.scan(index.visit_only_shard(queries.rows, queries.count), count, "held bigint")
     most, total = sizes.selectExpr("max(held)", "sum(held)").first()
     assert most <= 10_000 and total == 25_000
+
+
+def test_wide_queries_pass_a_shard_in_shorter_batches(spark):
+    matrix = np.random.default_rng(0).normal(size=(4500, 300))
+    candidates, queries = as_set(spark, matrix[:10]), as_set(spark, matrix)
+    index = CandidateIndex.build(candidates, queries.count, ROUNDED_COSINE, Sizing())
+
+    def count(batch, *_):
+        yield pa.record_batch({"held": [len(batch)]})
+
+    sizes = index.scan(index.visit_only_shard(queries.rows, queries.count), count, "held bigint")
+    most, total = sizes.selectExpr("max(held)", "sum(held)").first()
+    assert most * matrix[0].nbytes < 6 * 10**6 and total == 4500

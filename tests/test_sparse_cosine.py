@@ -29,7 +29,9 @@ def test_ties_go_to_the_lowest_ids_whichever_bundle_brings_them(spark):
 
 
 def test_an_entry_bound_for_many_tiles_is_packed_without_moving_a_list_of_them(spark):
-    entries = spark.range(60_000).selectExpr("id div 20 AS id", "id % 997 AS feature", "1 AS weight")
+    entries = spark.range(60_000).selectExpr(
+        "id div 20 AS id", "id % 997 AS feature", "1 AS weight"
+    )
 
     def moved(block_entries):
         _, parcels, _ = tiled(entries, entries, Grid(block_entries=block_entries))
