@@ -16,8 +16,9 @@ from reelkin.functions.slots import hash_slot, slot_value
 from reelkin.functions.vectors import l2_norm
 from reelkin.operators.arrays import chunks, narrowed_norms, spans, to_lists, to_matrix, to_vectors
 from reelkin.operators.indexing import dense_index
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.parcels import to_parcels, unpack, unpack_batches
-from reelkin.operators.search.kernel import Screen, Shard
+from reelkin.operators.search.kernel import Screen, Shard, pair_ends_in_tile
 from reelkin.operators.search.space import (
     CHUNK_ROWS,
     Cells,
@@ -28,7 +29,7 @@ from reelkin.operators.search.space import (
 )
 from reelkin.operators.search.vector_set import Sizing, VectorSet
 from reelkin.operators.tiles import gather, gather_vectors, stream_tiles
-from reelkin.workspace import checkpoint
+from reelkin.workspace import checkpoint, checkpoint_measured
 
 # These two bound everything that a search collects, or sends along with its tasks.
 MAX_CELLS = 4096
@@ -40,6 +41,7 @@ _PAIR_OVERHEAD = 60
 _MIN_TASK_WORK = 5 * 10**8
 _MIN_TASK_QUERIES = 1024
 _MAX_CANDIDATES_PER_QUERY = 16
+_ROUTE_OVERHEAD_BYTES = 48
 
 
 @dataclass(frozen=True)
@@ -236,6 +238,42 @@ class CandidateIndex:
         routes = self.visit(goals, F.col("shards"))
         return replace(routes, rows=informed(queries.drop("shards").join(routes.rows, "id")))
 
+    def for_pairs(
+        self, queries: DataFrame, threshold: float, reach: float
+    ) -> tuple[CandidateIndex, Visits]:
+        """The part of this index and the visits that may give pairs at a ``threshold``.
+
+        Few vectors have a close partner, and sketches tell which may. So whole shards are held
+        only as sketches, and a vector is loaded only if its sketch is at one end of a pair.
+        """
+        if self.atlas.cells.basis is None or not self.metric.cosine or reach < math.inf:
+            return self, self.visit(queries, self.promising_shards(reach))
+
+        sketched, floor = self._sketched, threshold - float32_slack(self.candidates.width)
+        scouts = self._as_sketches(queries).withColumn("floor", F.lit(floor))
+        found = sketched.scan(
+            sketched.visit(scouts, sketched.promising_shards(reach)),
+            lambda tile, shard, _: pair_ends_in_tile(tile, shard, floor, reach),
+            f"id {self.candidates.id_type}, goal bigint",
+        )
+        route_bytes = F.octet_length(F.col("id").cast("string")) + 8 * F.size("goals")
+        ends, seen = checkpoint_measured(
+            found.groupBy("id").agg(
+                F.collect_set("goal").alias("goals"), F.bool_or(F.isnull("goal")).alias("sought")
+            ),
+            size=F.zeroifnull(F.sum(route_bytes + _ROUTE_OVERHEAD_BYTES)),
+            sought=F.count_if("sought"),
+        )
+        routes = broadcast_if_small(ends.where("size(goals) > 0").drop("sought"), seen["size"])
+        sought = broadcast_if_small(ends.where("sought").select("id"), seen["size"])
+        seeking = queries.join(routes, "id").withColumnRenamed("goals", "shards")
+        narrowed = replace(
+            self,
+            candidates=replace(self.candidates, count=seen["sought"]),
+            rows=self.rows.join(sought, "id", "left_semi"),
+        )
+        return narrowed, self.visit(seeking, F.col("shards"))
+
     def scan(
         self,
         visits: Visits,

@@ -248,18 +248,41 @@ def pairs_in_tile(
 ) -> Iterator[pa.RecordBatch]:
     """Yield ``(id, neighbor_id, score)`` for the pairs, lower id first, that reach a threshold."""
     ids, vectors = queries["id"].combine_chunks(), to_matrix(queries["features"])
+    for rows, positions in _ascending_contenders(ids, vectors, shard, threshold, reach):
+        involved, places = np.unique(rows, return_inverse=True)
+        scores = shard.scores(vectors[involved], places, positions)
+        pairs = [ids.take(rows), shard.ids.take(positions), scores]
+        batch = pa.record_batch(pairs, ["id", "neighbor_id", "score"])
+        yield batch.filter(scores >= threshold)
+
+
+def pair_ends_in_tile(
+    queries: pa.Table, shard: Shard, threshold: float, reach: float
+) -> Iterator[pa.RecordBatch]:
+    """Yield ``(id, goal)`` for both ends of the pairs that may reach a threshold.
+
+    A query comes with the shard's ``goal``, and a candidate with none.
+    """
+    ids, vectors = queries["id"].combine_chunks(), to_matrix(queries["features"])
+    seeking, sought = np.zeros(len(ids), dtype=bool), np.zeros(len(shard.ids), dtype=bool)
+    for rows, positions in _ascending_contenders(ids, vectors, shard, threshold, reach):
+        seeking[rows] = sought[positions] = True
+    lower, upper, goal = ids.filter(seeking), shard.ids.filter(sought), shard.table["goal"][0]
+    yield pa.record_batch({"id": lower, "goal": pa.repeat(goal, len(lower))})
+    yield pa.record_batch({"id": upper, "goal": pa.nulls(len(upper), goal.type)})
+
+
+def _ascending_contenders(
+    ids: pa.Array, vectors: np.ndarray, shard: Shard, threshold: float, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The query rows and candidate positions that pass the screen with the lower id first."""
     id_order = np.asarray(pc.rank(pa.concat_arrays([ids, shard.ids]), tiebreaker="dense"))
     for part in chunks(len(ids), CHUNK_ROWS):
         floor = np.full(part.stop - part.start, threshold, dtype=np.float64)
         for rows, positions, _ in Screen(shard, vectors[part], floor).contenders(reach):
             ascending = id_order[rows + part.start] < id_order[positions + len(ids)]
             if ascending.any():
-                rows, positions = rows[ascending] + part.start, positions[ascending]
-                involved, places = np.unique(rows, return_inverse=True)
-                scores = shard.scores(vectors[involved], places, positions)
-                pairs = [ids.take(rows), shard.ids.take(positions), scores]
-                batch = pa.record_batch(pairs, ["id", "neighbor_id", "score"])
-                yield batch.filter(scores >= threshold)
+                yield rows[ascending] + part.start, positions[ascending]
 
 
 def _batches(chosen: np.ndarray) -> Iterator[np.ndarray]:

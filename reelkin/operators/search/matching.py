@@ -130,10 +130,10 @@ def close_pairs(
 
     def find(probes: VectorSet, reach: float) -> DataFrame:
         if index.shards == 1:
-            visits = index.visit_only_shard(probes.rows, probes.count)
+            searched, visits = index, index.visit_only_shard(probes.rows, probes.count)
         else:
-            visits = index.visit(probes.rows, index.promising_shards(reach))
-        return index.scan(
+            searched, visits = index.for_pairs(probes.rows, threshold, reach)
+        return searched.scan(
             visits, lambda tile, shard, _: pairs_in_tile(tile, shard, threshold, reach), schema
         )
 
