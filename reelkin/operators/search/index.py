@@ -63,6 +63,13 @@ class Atlas:
         lags = (self.outlook(vectors[part])[1] for part in self.cells.steps(len(vectors)))
         return self.main_shard[np.concatenate([lag.argmin(axis=0) for lag in lags])]
 
+    def lags(self, vectors: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """For each query, how far its ``cell`` lags behind its best one."""
+        lags = np.empty(len(vectors), dtype=np.float32)
+        for part in self.cells.steps(len(vectors)):
+            lags[part] = np.take_along_axis(self.outlook(vectors[part])[1], cell[None, part], 0)
+        return lags
+
     def promising_shards(self, vectors: np.ndarray, floor: np.ndarray, reach: float) -> pa.Array:
         """For each query, the shards with a cell that may attain its floor."""
         parts = self.cells.steps(len(vectors))
@@ -186,7 +193,7 @@ class CandidateIndex:
         """How far ``cell`` lags behind the best cell for a query's ``features``."""
 
         def compute(atlas, vectors, cell):
-            return pa.array(atlas.outlook(vectors)[1][cell, np.arange(len(cell))])
+            return pa.array(atlas.lags(vectors, cell))
 
         return self._per_query(compute, "float", "cell")
 
@@ -246,7 +253,7 @@ class CandidateIndex:
         Few vectors have a close partner, and sketches tell which may. So whole shards are held
         only as sketches, and a vector is loaded only if its sketch is at one end of a pair.
         """
-        if self.atlas.cells.basis is None or not self.metric.cosine or reach < math.inf:
+        if self.atlas.cells.basis is None or not self.metric.cosine:
             return self, self.visit(queries, self.promising_shards(reach))
 
         sketched, floor = self._sketched, threshold - float32_slack(self.candidates.width)

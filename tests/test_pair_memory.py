@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
-from reelkin.operators.search import Sizing, close_pairs
-from reelkin.operators.search.index import CandidateIndex
+from reelkin.operators.search import ROUNDED_COSINE, Sizing, close_pairs
+from reelkin.operators.search.index import Atlas, CandidateIndex
+from reelkin.operators.search.space import Cells, directions
+from tests.costs import peak_bytes
 from tests.tables import tuples
 from tests.test_costs import as_set
 
@@ -47,3 +49,26 @@ def test_an_exact_search_loads_no_vector_that_is_far_from_all_others(spark, load
     found = close_pairs(as_set(spark, matrix), 0.95, sizing=SEVERAL_SHARDS)
     assert sorted(tuples(found)) == true_pairs(matrix)
     assert max(loaded) <= 2 * copies
+
+
+def test_an_approximate_search_loads_no_more_and_keeps_all_equal_vectors(spark, loaded):
+    matrix = with_copies(500)
+    found = set(tuples(close_pairs(as_set(spark, matrix), 0.95, recall=0.9, sizing=SEVERAL_SHARDS)))
+    truth = set(true_pairs(matrix))
+    assert {pair for pair in truth if pair[2] == 1} <= found <= truth
+    assert 0.9 * len(truth) <= len(found) < len(truth)
+    assert max(loaded) <= 1000
+
+
+def test_lags_take_the_same_room_among_many_cells():
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(1024, 8)).astype(np.float32)
+
+    def room(count):
+        cells = Cells(ROUNDED_COSINE, None, directions(random.normal(size=(count, 8))))
+        atlas, cell = Atlas(cells, *np.zeros((4, count))), random.integers(count, size=1024)
+        expected = atlas.outlook(vectors)[1][cell, np.arange(1024)]
+        np.testing.assert_allclose(atlas.lags(vectors, cell), expected, atol=1e-6)
+        return peak_bytes(lambda: atlas.lags(vectors, cell))
+
+    assert room(2000) < 1.2 * room(200)
