@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.slots import every_slot, hash_slot
 from reelkin.operators.arrays import chunks, list_lengths, positions_in, spans
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import Lookup, lookup
 from reelkin.operators.ranking import rank_neighbors, top_per_group
 from reelkin.operators.tags import tag_set
 from reelkin.operators.tiles import map_tiles
@@ -39,6 +39,9 @@ _BLOCKS_PER_TILE = 16
 _PAIRS_PER_STEP = 2**16
 _FIRST_CEILING = 2 / 3
 _FINDS_PER_TASK = 2**19
+_FINDS_PER_BATCH = 2**16
+_MEMBERS_PER_TASK = 2**19
+_GRID_ROW_BYTES = 48
 
 
 def overlap_neighbors(catalog: DataFrame, k: int = 20, block_rows: int = 16_384) -> DataFrame:
@@ -60,16 +63,20 @@ class TagIndex:
 
     def __init__(self, catalog: DataFrame, k: int, block_rows: int) -> None:
         self._k = k
-        self.members = scratch_table(_members(catalog))
-        alike = ["tag", "size", "rest"]
-        self._candidates = checkpoint(top_per_group(self.members, alike, ["id"], k + 1))
+        members, tasks = _members(catalog)
+        self.members = scratch_table(members)
+        # The first cut sorts a whole partition, and a file split holds millions of these rows.
+        dealt, alike = self.members.repartition(tasks, "id"), ["tag", "size", "rest"]
+        self._candidates = checkpoint(top_per_group(dealt, alike, ["id"], k + 1))
         self._grid, measured = checkpoint_measured(
             self._candidates.groupBy("tag", "holders").agg(
                 F.ceil(F.col("holders") / block_rows).alias("lanes"),
                 F.ceil(F.count("*") / block_rows).alias("parts"),
             ),
             placements=F.sum(F.expr("holders * parts")),
+            tags=F.count("*"),
         )
+        self._grid_bytes = measured["tags"] * _GRID_ROW_BYTES
         placements = measured["placements"] or 0
         cores = catalog.sparkSession.sparkContext.defaultParallelism
         self._tiles = max(math.ceil(placements / block_rows / _BLOCKS_PER_TILE), cores)
@@ -104,15 +111,16 @@ class TagIndex:
     def _placed(self, rows: DataFrame, lane: Column, part: Column) -> DataFrame:
         block = F.concat_ws(":", "lane", "part", "tag").alias("block")
         return (
-            lookup(rows, self._grid.drop("holders"), "tag")
+            Lookup(rows, "tag")
+            .join(self._grid.drop("holders"), size=self._grid_bytes)
             .withColumn("lane", lane)
             .withColumn("part", part)
             .select(hash_slot(self._tiles, block).alias("tile"), block, "id", "size", "commoner")
         )
 
 
-def _members(catalog: DataFrame) -> DataFrame:
-    """One row per video and shared tag, which goes by a number.
+def _members(catalog: DataFrame) -> tuple[DataFrame, int]:
+    """One row per video and shared tag, which goes by a number, and how many tasks sort them.
 
     ``commoner`` counts the video's more common tags, and ``rest`` is a 128-bit hash of them.
     """
@@ -120,9 +128,13 @@ def _members(catalog: DataFrame) -> DataFrame:
     postings = sets.select("id", F.size("tags").alias("size"), F.explode("tags").alias("name"))
     shared_tags = postings.groupBy("name").agg(F.count("*").alias("holders")).where("holders > 1")
     numbered = scratch_table(shared_tags.withColumn("tag", F.monotonically_increasing_id()))
+    count = numbered.agg(F.sum("holders")).first()[0] or 0
+    cores = catalog.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / _MEMBERS_PER_TASK), cores)
+    dealt = lookup(postings, numbered, "name").repartition(tasks, "id")
     so_far = Window.partitionBy("id").orderBy(F.desc("holders"), "tag")
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "tag")).over(so_far) for seed in (1, 2)]
-    return lookup(postings, numbered, "name").select(
+    members = dealt.select(
         "tag",
         "holders",
         "id",
@@ -130,6 +142,7 @@ def _members(catalog: DataFrame) -> DataFrame:
         (F.row_number().over(so_far) - 1).alias("commoner"),
         F.struct(*hashes).alias("rest"),
     )
+    return members, tasks
 
 
 @dataclass(frozen=True)
@@ -169,13 +182,26 @@ def _best_in_tile(
     ids = sets["id"].combine_chunks()
     blocks = pc.unique(pa.concat_tables([videos, candidates])["block"]).sort()
     left, right = (_Side.encode(rows, blocks, sets) for rows in (videos, candidates))
-    found = [best for block in range(len(blocks)) for best in _best_in_block(left, right, block, k)]
-    if found:
+    steps = (best for block in range(len(blocks)) for best in _best_in_block(left, right, block, k))
+    for found in _bundled(steps):
         video, neighbor, shared, overlap = map(np.concatenate, zip(*found))
         columns = [ids.take(video), ids.take(neighbor), shared.astype(np.int32), overlap]
         yield pa.record_batch(columns, ["id", "neighbor_id", "shared", "overlap"])
 
 
+def _bundled(steps: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """The finds of consecutive steps, a batch's worth at a time."""
+    waiting, count = [], 0
+    for found in steps:
+        waiting.append(found)
+        count += len(found[0])
+        if count >= _FINDS_PER_BATCH:
+            yield waiting
+            waiting, count = [], 0
+    if waiting:
+        yield waiting
+
+
 def _best_in_block(left: _Side, right: _Side, block: int, k: int) -> Iterator[tuple]:
     left_start, left_stop = left.block_start[block : block + 2]
     columns = slice(*right.block_start[block : block + 2])

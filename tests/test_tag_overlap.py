@@ -1,6 +1,10 @@
 """The finds under all tags are merged in tasks of bounded size."""
 
-from reelkin.operators import tag_overlap
+import numpy as np
+import pyarrow as pa
+
+from reelkin.operators import joins, tag_overlap
+from tests.costs import peak_bytes, shuffled_bytes, stages_of
 
 
 def test_twice_the_videos_are_merged_in_twice_the_tasks(spark, monkeypatch):
@@ -12,3 +16,39 @@ def test_twice_the_videos_are_merged_in_twice_the_tasks(spark, monkeypatch):
         return tag_overlap.overlap_neighbors(videos).rdd.getNumPartitions()
 
     assert (tasks(50 * cores), tasks(100 * cores)) == (cores, 2 * cores)
+
+
+def test_twice_the_tags_are_sorted_in_twice_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tag_overlap, "_MEMBERS_PER_TASK", 100, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+
+    def widest_stages(count):
+        videos = spark.range(count).selectExpr("string(id)", "array(string(id % 5)) AS tags")
+        stages = stages_of(spark, lambda: tag_overlap.TagIndex(videos, k=20, block_rows=16_384))
+        return sorted(stage.numCompleteTasks() for stage in stages)[-2:]
+
+    assert widest_stages(300 * cores) == [3 * cores] * 2
+    assert widest_stages(600 * cores) == [6 * cores] * 2
+
+
+def test_the_videos_of_a_common_tag_are_placed_without_gathering_them(spark, monkeypatch):
+    videos = spark.range(5000).selectExpr("string(id)", "array('common', string(id % 5)) AS tags")
+    index = tag_overlap.TagIndex(videos, k=20, block_rows=16_384)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "UNSALTED_BYTES", 1000)
+
+    def place():
+        assert len(index.addressed(index.members)["videos"].collect()) == 10_000
+
+    assert shuffled_bytes(spark, place) == 0
+
+
+def test_a_tile_hands_on_its_finds_without_keeping_them_all():
+    number = np.arange(40_000)
+    ids, tag, sizes = number.astype(str), number // 100, []
+    sets = pa.table({"id": ids, "tags": tag[:, None].tolist()})
+    rows = pa.table({"block": tag.astype(str), "id": ids, "size": tag * 0 + 1, "commoner": tag * 0})
+    batches = tag_overlap._best_in_tile(rows, rows, sets, k=20)
+    peak = peak_bytes(lambda: sizes.extend(map(len, batches)))
+    assert sum(sizes) == 800_000
+    assert peak < 32 * sum(sizes)
