@@ -26,10 +26,10 @@ def decode_entries(documents: DataFrame) -> DataFrame:
     )
 
 
-def links(documents: DataFrame) -> DataFrame:
-    """The distinct ``(id, neighbor_id)`` pairs between two different stored documents."""
+def links(documents: DataFrame, *carried: Column | str) -> DataFrame:
+    """The distinct ``(id, *carried, neighbor_id)`` between two different stored documents."""
     stored = documents.select(F.col("id").alias("neighbor_id"))
-    mentions = _mentions(documents).select("id", "neighbor_id")
+    mentions = _mentions(documents, *carried).drop("rank")
     return lookup(mentions, stored, "neighbor_id", "left_semi").select(*mentions.columns)
 
 
@@ -108,7 +108,10 @@ def explain(documents: DataFrame) -> DataFrame:
 
 def rescore(documents: DataFrame, vectors: VectorSet) -> DataFrame:
     """Score and rank the stored links under ``vectors``, dropping those without both ends."""
-    measured = score_pairs(links(documents), {"id": vectors, "neighbor_id": vectors}, ["id"])
+    # The more targets two lists share, the likelier they are to have the same lowest hash.
+    lowest = F.array_min(F.transform(_targets(), lambda target: F.xxhash64(target)))
+    pairs, ends = links(documents, lowest.alias("circle")), {"id": vectors, "neighbor_id": vectors}
+    measured = score_pairs(pairs, ends, ["id"], circle="circle").drop("circle")
     scored = measured.where("cosine IS NOT NULL").withColumn("score", round_score("cosine"))
     return rank_neighbors(scored).select(*scored.drop("cosine").columns, "rank")
 
@@ -149,7 +152,7 @@ def _targets() -> Column:
     return F.transform("sim", entry_target)
 
 
-def _mentions(documents: DataFrame, *carried: str) -> DataFrame:
+def _mentions(documents: DataFrame, *carried: Column | str) -> DataFrame:
     """Each document's distinct targets other than itself, with the first place they hold."""
     listed = on_all_cores(documents, "id").select("id", *carried, _targets().alias("targets"))
     others = F.array_except("targets", F.array("id", F.lit(None)))
